@@ -134,3 +134,41 @@ def fasta_index(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
         F.coalesce(F.col("linebases"), F.lit(0)).cast("int").alias("linebases"),
         F.coalesce(F.col("linewidth"), F.lit(0)).cast("int").alias("linewidth"),
     )
+
+
+def reference_chunks(lines: DataFrame, chunk: int = 4096, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """The genome as fixed-size pieces: contig, contig_idx, chunk (index),
+    seq (bases [chunk*size, (chunk+1)*size) of the contig, case kept).
+
+    Lines are cut at chunk edges and regrouped, so any position's base is one
+    equi-join away: (contig, pos div size), then a substring.
+    """
+    ref = reference_lines(lines, block_size)
+    ln = F.length("bases")
+    pieces = ref.withColumn(
+        "chunk", F.explode(F.sequence(F.expr(f"off div {chunk}"), F.expr(f"(off + length(bases) - 1) div {chunk}")))
+    ).withColumn("_from", F.greatest(F.col("off"), F.col("chunk") * chunk)).withColumn(
+        "_to", F.least(F.col("off") + ln, (F.col("chunk") + 1) * chunk)
+    )
+    pieces = pieces.select(
+        "contig", "contig_idx", "chunk", "_from",
+        F.substring(F.col("bases"), (F.col("_from") - F.col("off") + 1).cast("int"),
+                    (F.col("_to") - F.col("_from")).cast("int")).alias("_piece"),
+    )
+    return pieces.groupBy("contig", "contig_idx", "chunk").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("_from", "_piece"))), lambda x: x["_piece"]), ""
+        ).alias("seq")
+    )
+
+
+def base_at(sites: DataFrame, chunks: DataFrame, chunk: int = 4096, out_col: str = "ref_base",
+            pos_col: str = "pos") -> DataFrame:
+    """Add the genome base (case kept) at (contig, pos) of each site row;
+    null where the genome has no such position."""
+    c = chunks.select(F.col("contig").alias("_cc"), F.col("chunk").alias("_ck"), F.col("seq").alias("_cs"))
+    joined = sites.join(
+        c, (sites["contig"] == c["_cc"]) & (F.expr(f"`{pos_col}` div {chunk}") == c["_ck"]), "left"
+    )
+    base = F.substring(F.col("_cs"), (F.col(pos_col) % chunk + 1).cast("int"), 1)
+    return joined.withColumn(out_col, F.nullif(base, F.lit(""))).drop("_cc", "_ck", "_cs")
