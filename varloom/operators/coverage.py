@@ -59,40 +59,51 @@ def pileup(reads: DataFrame) -> DataFrame:
 
 
 def depth_runs(reads: DataFrame, block_size: int = DEPTH_BLOCK) -> DataFrame:
-    """Maximal runs of equal non-zero depth: sample, contig, start, end, depth."""
-    b = aligned_blocks(reads).select("sample", "contig", F.col("ref_start").alias("s"),
-                                     (F.col("ref_start") + F.col("len")).alias("e"))
-    events = b.select("sample", "contig", F.col("s").alias("pos"), F.lit(1).alias("delta"), F.lit(False).alias("edge"))
+    """Maximal runs of equal non-zero read depth: sample, contig, start, end, depth."""
+    b = aligned_blocks(reads).select("sample", "contig", F.col("ref_start").alias("start"),
+                                     (F.col("ref_start") + F.col("len")).alias("end"))
+    return interval_depth(b, ["sample", "contig"], block_size=block_size)
+
+
+def interval_depth(iv: DataFrame, group_cols, start: str = "start", end: str = "end",
+                   block_size: int = DEPTH_BLOCK) -> DataFrame:
+    """Maximal runs of equal non-zero coverage by the intervals [start, end) of
+    each group: group columns, start, end, depth (number of covering intervals).
+
+    Events (+1 at start, -1 at end, pre-aggregated per position) are summed in
+    position order by blocks; a run that crosses a block edge is cut there by a
+    zero event and stitched back by a second block-wise numbering.
+    """
+    g = list(group_cols)
+    b = iv.filter(F.col(end) > F.col(start)).select(*g, F.col(start).alias("s"), F.col(end).alias("e"))
+    events = b.select(*g, F.col("s").alias("pos"), F.lit(1).alias("delta"), F.lit(False).alias("edge"))
     events = events.unionByName(
-        b.select("sample", "contig", F.col("e").alias("pos"), F.lit(-1).alias("delta"), F.lit(False).alias("edge"))
+        b.select(*g, F.col("e").alias("pos"), F.lit(-1).alias("delta"), F.lit(False).alias("edge"))
     )
-    # zero events at the position-block edges that an aligned block crosses
+    # zero events at the position-block edges that an interval crosses
     crossing = b.filter(F.expr(f"s div {block_size} < (e - 1) div {block_size}")).select(
-        "sample", "contig",
-        F.explode(F.sequence(F.expr(f"s div {block_size} + 1"), F.expr(f"(e - 1) div {block_size}"))).alias("_k"),
+        *g, F.explode(F.sequence(F.expr(f"s div {block_size} + 1"), F.expr(f"(e - 1) div {block_size}"))).alias("_k"),
     )
     events = events.unionByName(
-        crossing.select("sample", "contig", (F.col("_k") * block_size).alias("pos"), F.lit(0).alias("delta"),
+        crossing.select(*g, (F.col("_k") * block_size).alias("pos"), F.lit(0).alias("delta"),
                         F.lit(True).alias("edge"))
     )
-    ev = events.groupBy("sample", "contig", "pos").agg(
+    ev = events.groupBy(*g, "pos").agg(
         F.sum("delta").alias("delta"), F.max("edge").alias("edge")
     ).filter((F.col("delta") != 0) | F.col("edge"))
     blk = F.expr(f"pos div {block_size}")
-    depth = running_totals(ev, "pos", {"depth": F.col("delta")}, group_cols=["sample", "contig"], block=blk,
-                           inclusive=True)
-    nxt = Window.partitionBy("sample", "contig", F.expr(f"pos div {block_size}")).orderBy("pos")
+    depth = running_totals(ev, "pos", {"depth": F.col("delta")}, group_cols=g, block=blk, inclusive=True)
+    nxt = Window.partitionBy(*g, F.expr(f"pos div {block_size}")).orderBy("pos")
     seg = depth.withColumn(
         "end", F.coalesce(F.lead("pos").over(nxt), (F.expr(f"pos div {block_size}") + 1) * block_size)
     ).filter(F.col("depth") > 0)
     # a segment that starts at a block edge with no change of depth continues the previous one
     seg = seg.withColumn("_cont", (F.col("edge") & (F.col("delta") == 0)).cast("int"))
-    seg = running_totals(seg, "pos", {"_run": 1 - F.col("_cont")}, group_cols=["sample", "contig"],
+    seg = running_totals(seg, "pos", {"_run": 1 - F.col("_cont")}, group_cols=g,
                          block=F.expr(f"pos div {block_size}"), inclusive=True)
-    return seg.groupBy("sample", "contig", "_run").agg(
+    return seg.groupBy(*g, "_run").agg(
         F.min("pos").alias("start"), F.max("end").alias("end"), F.first("depth").alias("depth")
-    ).select("sample", "contig", F.col("start").cast("bigint"), F.col("end").cast("bigint"),
-             F.col("depth").cast("bigint"))
+    ).select(*g, F.col("start").cast("bigint"), F.col("end").cast("bigint"), F.col("depth").cast("bigint"))
 
 
 def coverage_by_window(runs: DataFrame, windows: DataFrame, samples: DataFrame, window_kb: int) -> DataFrame:

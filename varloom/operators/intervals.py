@@ -119,22 +119,28 @@ def bin_overlap_join(left: DataFrame, right: DataFrame, bin_size: int, how: str
 
 
 def merge_intervals(intervals: DataFrame, group_cols, start="start", end="end", touch: bool = True,
-                    count_col: str | None = None) -> DataFrame:
+                    count_col: str | None = None, block_size: int = 1 << 20) -> DataFrame:
     """Merge overlapping (and, with `touch`, adjacent) intervals per group into
-    maximal ones: gaps-and-islands over the intervals sorted by start, where an
-    interval opens a new island when it starts after the running maximum end of
-    the earlier ones. The window is partitioned by the group (a sample/contig
-    pair or a contig), whose interval count is bounded by the contig length.
+    maximal ones: gaps-and-islands over intervals sorted by start, where an
+    interval opens a new island when it starts after the maximum end of all
+    earlier ones. Both the running maximum and the island numbering run by
+    position blocks (`ordered.running_max` / `running_totals`), so one hot
+    contig is spread over many tasks. Identical intervals are counted once
+    first, which also makes the order unique.
     """
+    from varloom.operators.ordered import running_max, running_totals
+
     g = list(group_cols)
-    order = Window.partitionBy(*g).orderBy(start, end)
-    prev_max_end = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = (prev_max_end.isNull()) | (
-        (F.col(start) > prev_max_end) if touch else (F.col(start) >= prev_max_end)
+    uniq = intervals.groupBy(*g, start, end).agg(F.count(F.lit(1)).alias("_k"))
+    blk = F.expr(f"`{start}` div {int(block_size)}")
+    with_max = running_max(uniq, [start, end], {"_prev_end": F.col(end)}, group_cols=g, block=blk)
+    opens = F.col("_prev_end").isNull() | (
+        (F.col(start) > F.col("_prev_end")) if touch else (F.col(start) >= F.col("_prev_end"))
     )
-    flagged = intervals.withColumn("_open", opens.cast("int"))
-    flagged = flagged.withColumn("_island", F.sum("_open").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    flagged = with_max.withColumn("_open", opens.cast("int"))
+    numbered = running_totals(flagged, [start, end], {"_island": F.col("_open")}, group_cols=g, block=blk,
+                              inclusive=True)
     aggs = [F.min(start).alias(start), F.max(end).alias(end)]
     if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    return flagged.groupBy(*g, "_island").agg(*aggs).drop("_island")
+        aggs.append(F.sum("_k").cast("bigint").alias(count_col))
+    return numbered.groupBy(*g, "_island").agg(*aggs).drop("_island")
