@@ -10,22 +10,24 @@ from varloom.operators import alignments as al
 from varloom.operators import calling, intervals
 from varloom.operators import coverage as cov
 from varloom.sources import fasta
+from varloom.jobs import common
 from varloom.tables import Tables
 
 
 def _chunks(spark: SparkSession, root: str) -> DataFrame:
-    return fasta.reference_chunks(Tables(spark, root).genome_fasta)
+    return common.chunks(spark, root)
 
 
 def genotype_likelihood(spark: SparkSession, root: str, heterozygosity: float = 0.01) -> DataFrame:
     """Diploid SNV likelihoods, GQ and GT for every covered position of each sample."""
-    return calling.genotype_likelihoods(cov.pileup(counted_reads(spark, root)), _chunks(spark, root),
-                                        heterozygosity)
+    calls = calling.genotype_likelihoods(cov.pileup(counted_reads(spark, root)), _chunks(spark, root),
+                                         heterozygosity)
+    return calls.drop("ad")
 
 
 def ref_confidence(spark: SparkSession, root: str, resolution: str = "bp", window_kb: int = 100) -> DataFrame:
     """Genomic-VCF records with reference confidence, per base ('bp') or banded."""
-    calls = genotype_likelihood(spark, root)
+    calls = calling.genotype_likelihoods(cov.pileup(counted_reads(spark, root)), _chunks(spark, root))
     windows = intervals.tile_windows(contigs(spark, root), window_kb)
     return calling.reference_confidence(calls, windows, window_kb, resolution)
 

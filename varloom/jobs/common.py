@@ -1,17 +1,41 @@
-"""Shared inputs of the jobs: parsed tables derived from the raw line tables."""
+"""Shared inputs of the jobs: parsed tables derived from the raw line tables.
+
+Reference tables (contig dictionary, sequence chunks) and finished alignments
+are stage outputs: they are checkpointed to the session's checkpoint folder
+(`spark.checkpoint.dir`), which cuts their lineage - later stages neither
+re-plan nor recompute them, and a lost executor only costs work since the
+checkpoint.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.operators import alignments as al
+from varloom.session import ensure_checkpoint_dir
 from varloom.sources import fasta, sam
 from varloom.tables import Tables
 
+_STAGE_OUTPUTS: dict[tuple, DataFrame] = {}
+
+
+def stage_output(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    """Checkpointed result of `build()` for this session and input folder."""
+    key = (spark.sparkContext.applicationId, root, name)
+    if key not in _STAGE_OUTPUTS:
+        ensure_checkpoint_dir(spark)
+        _STAGE_OUTPUTS[key] = build().checkpoint()
+    return _STAGE_OUTPUTS[key]
+
 
 def contigs(spark: SparkSession, root: str) -> DataFrame:
     """Genome dictionary: contig, contig_idx, length."""
-    return fasta.contig_lengths(Tables(spark, root).genome_fasta)
+    return stage_output(spark, root, "contigs", lambda: fasta.contig_lengths(Tables(spark, root).genome_fasta))
+
+
+def chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Genome sequence in fixed-size chunks (see `fasta.reference_chunks`)."""
+    return stage_output(spark, root, "chunks", lambda: fasta.reference_chunks(Tables(spark, root).genome_fasta))
 
 
 def alignments(spark: SparkSession, root: str) -> DataFrame:
@@ -25,5 +49,6 @@ def kept_alignments(spark: SparkSession, root: str, min_mapq: int = 20) -> DataF
 
 
 def marked_alignments(spark: SparkSession, root: str, min_mapq: int = 20) -> DataFrame:
-    """Kept records with their duplicate flag."""
-    return al.mark_duplicates(kept_alignments(spark, root, min_mapq))
+    """Kept records with their duplicate flag (the finished alignment table)."""
+    return stage_output(spark, root, f"marked_{min_mapq}",
+                        lambda: al.mark_duplicates(kept_alignments(spark, root, min_mapq)))

@@ -10,6 +10,7 @@ from varloom.operators import alignments as al
 from varloom.operators import gvcf as gv
 from varloom.operators import intervals, joint
 from varloom.sources import fasta, vcf
+from varloom.jobs import common
 from varloom.tables import Tables
 
 
@@ -90,7 +91,7 @@ def dict_order(spark: SparkSession, root: str) -> DataFrame:
 
 def gvcf_coverage_check(spark: SparkSession, root: str) -> DataFrame:
     """Overlaps and uncovered non-N bases per sample and contig."""
-    chunks = fasta.reference_chunks(Tables(spark, root).genome_fasta)
+    chunks = common.chunks(spark, root)
     return gv.coverage_check(genome_records(spark, root), contigs(spark, root), gvcf_samples(spark, root), chunks)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from varloom.operators import kmers
 from varloom.operators import reads as rd
 from varloom.sources import fasta, fastq, sam
+from varloom.jobs import common
 from varloom.tables import Tables
 
 
@@ -129,7 +130,7 @@ def distinct_kmers_estimate(spark: SparkSession, root: str, k: int = 21) -> Data
 
 def reference_kmer_counts(spark: SparkSession, root: str, k: int = 21, max_occ: int = 64) -> DataFrame:
     """Occurrences of every reference k-mer, with the repeat mark."""
-    chunks = fasta.reference_chunks(Tables(spark, root).genome_fasta)
+    chunks = common.chunks(spark, root)
     return kmers.reference_kmer_counts(chunks, k, max_occ)
 
 
@@ -148,6 +149,6 @@ def kmer_place(spark: SparkSession, root: str) -> DataFrame:
     """Best seed-and-vote placement with mapping quality for every read."""
     t = Tables(spark, root)
     reads = _read_table(t)
-    chunks = fasta.reference_chunks(t.genome_fasta)
+    chunks = common.chunks(spark, root)
     placed = kmers.place_reads(reads.select("read_id", "seq"), chunks)
     return reads.select("read_id", "sample", "file", "ordinal", "mate", "name").join(placed, "read_id").drop("read_id")

@@ -75,9 +75,14 @@ def genotype_likelihoods(pile: DataFrame, chunks: DataFrame, heterozygosity: flo
     # argmax with ties to the smaller index: max of (value, -index)
     best = F.array_max(F.transform(post, lambda v, i: F.struct(v.alias("v"), (-i).alias("ni"))))["ni"] * -1
     gt = F.element_at(F.array(F.lit("0/0"), F.lit("0/1"), F.lit("1/1")), best + 1)
+    def count_of(b):
+        return F.aggregate(F.col("_obs"), F.lit(0).cast("bigint"), lambda acc, o: acc + F.when(o["base"] == b, o["n"]).otherwise(0))
+
+    ad = F.when(F.col("alt").isNull(), F.array(count_of(F.col("ref")))).otherwise(
+        F.array(count_of(F.col("ref")), count_of(F.col("alt"))))
     return out.select(
         "sample", "contig", F.col("pos").cast("bigint").alias("pos"), "ref", "alt",
-        F.col("dp").cast("int").alias("dp"), "pl",
+        F.col("dp").cast("int").alias("dp"), "pl", ad.cast("array<int>").alias("ad"),
         F.least(F.lit(99), F.element_at(F.array_sort("pl"), 2)).cast("int").alias("gq"),
         gt.alias("gt"),
     )
@@ -103,7 +108,7 @@ def reference_confidence(calls: DataFrame, windows: DataFrame, window_kb: int,
     )
     recs = recs.select(
         "sample", "tile_id", "contig", "pos", (F.col("pos") + 1).alias("end"), "ref", alt_list.alias("alt"),
-        "gt", "gq", "dp", F.col("dp").alias("min_dp"), "pl",
+        "gt", "gq", "dp", F.col("dp").alias("min_dp"), "pl", F.concat("ad", F.array(F.lit(0))).alias("ad"),
     ).withColumn("is_block", F.col("gt") == "0/0")
     if resolution == "bp":
         return recs
@@ -123,5 +128,6 @@ def reference_confidence(calls: DataFrame, windows: DataFrame, window_kb: int,
         F.min("pos").alias("pos"), F.max("end").alias("end"), F.min_by("ref", "pos").alias("ref"),
         F.min_by("alt", "pos").alias("alt"), F.min_by("gt", "pos").alias("gt"), F.min("gq").alias("gq"),
         F.min_by("dp", "pos").alias("dp"), F.min("min_dp").alias("min_dp"), F.min_by("pl", "pos").alias("pl"),
+        F.min_by("ad", "pos").alias("ad"),
         F.first("is_block").alias("is_block"),
     ).drop("_grp")

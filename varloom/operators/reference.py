@@ -21,7 +21,7 @@ def seq_dictionary(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFra
     one row: the group is bounded by the contig length (at most 2^31-1 bases by
     the SAM/FASTA index conventions), not by the number of samples or reads.
     """
-    hdr = fasta.headers(lines, block_size)
+    hdr = fasta.headers(lines, block_size).drop("next_id")
     body = fasta.owned_lines(lines, block_size).filter(F.length("bases") > 0)
     per_header = body.groupBy("hdr_id").agg(
         F.array_join(
@@ -53,7 +53,7 @@ def fasta_anomalies(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFr
     the other lines against the first), both as aggregations over the contig
     table, so no window runs over a whole contig.
     """
-    hdr = fasta.headers(lines, block_size)
+    hdr = fasta.headers(lines, block_size).drop("next_id")
     body = fasta.owned_lines(lines, block_size)
     chars = F.length(F.regexp_replace(F.col("line"), r"[\r\n]+$", ""))
     seq_lines = body.filter(F.length("bases") > 0).withColumn("_cc", chars)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varloom.operators.ordered import DEFAULT_BLOCK, fill_forward, running_totals
+from varloom.operators.ordered import DEFAULT_BLOCK, running_totals
 
 
 
@@ -27,14 +27,19 @@ def stripped():
 
 
 def headers(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """One row per header line: line_id, contig, contig_idx (0-based header order).
+    """One row per header line: line_id, contig, contig_idx (0-based header
+    order), next_id (line_id of the next header, null for the last).
 
-    The contig name is the first whitespace-delimited token after '>'.
+    The contig name is the first whitespace-delimited token after '>'. The
+    header table has one row per contig, so ordering it is cheap.
     """
     h = lines.filter(is_header()).select(
         "line_id", F.regexp_extract(F.col("line"), r"^>\s*(\S*)", 1).alias("name")
     )
-    h = running_totals(h, "line_id", {"contig_idx": F.lit(1)}, block_size=block_size)
+    order = Window.orderBy("line_id")
+    h = h.withColumn("contig_idx", (F.row_number().over(order) - 1).cast("int")).withColumn(
+        "next_id", F.lead("line_id").over(order)
+    )
     same_name = Window.partitionBy("name")
     h = h.withColumn("_n", F.count(F.lit(1)).over(same_name))
     contig = (
@@ -42,24 +47,35 @@ def headers(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
         .when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("duplicate contig name: "), F.col("name"))))
         .otherwise(F.col("name"))
     )
-    return h.select("line_id", contig.alias("contig"), F.col("contig_idx").cast("int").alias("contig_idx"))
+    return h.select("line_id", contig.alias("contig"), "contig_idx", "next_id")
+
+
+LINE_BIN = 4096
 
 
 def owned_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Non-header lines with `hdr_id`, the line_id of the header that owns them.
 
+    Each header owns the line ids up to the next header. Those spans are cut
+    into bins of LINE_BIN line ids (a table of about contigs + lines / LINE_BIN
+    rows, broadcast) and every line finds its span by an equi-join on its bin.
     Lines before the first header get hdr_id -1; if such a line holds any
     non-blank text, evaluating `bases` fails the job.
     """
-    marked = fill_forward(
-        lines, "line_id", F.when(is_header(), F.col("line_id")), "hdr_id", block_size=block_size
-    )
-    body = marked.filter(~is_header()).withColumn("hdr_id", F.coalesce(F.col("hdr_id"), F.lit(-1)))
+    last = lines.agg(F.max("line_id").alias("_last"))
+    spans = headers(lines, block_size).select("line_id", "next_id").crossJoin(last)
+    spans = spans.select(
+        F.col("line_id").alias("_h"),
+        F.coalesce(F.col("next_id"), F.col("_last") + 1).alias("_nx"),
+    ).withColumn("_bin", F.explode(F.sequence(F.expr(f"_h div {LINE_BIN}"), F.expr(f"(_nx - 1) div {LINE_BIN}"))))
+    body = lines.filter(~is_header()).withColumn("_lbin", F.expr(f"line_id div {LINE_BIN}"))
+    cond = (body["_lbin"] == spans["_bin"]) & (spans["_h"] < body["line_id"]) & (body["line_id"] < spans["_nx"])
+    joined = body.join(F.broadcast(spans), cond, "left").withColumn("hdr_id", F.coalesce(F.col("_h"), F.lit(-1)))
     bases = F.when(
         (F.col("hdr_id") < 0) & (F.length(stripped()) > 0),
         F.raise_error(F.lit("FASTA text before the first header")),
     ).otherwise(stripped())
-    return body.select("line_id", "line", "hdr_id", bases.alias("bases"))
+    return joined.select("line_id", "line", "hdr_id", bases.alias("bases"))
 
 
 def reference_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
@@ -68,9 +84,9 @@ def reference_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFr
     line_no is the 0-based order of the (non-empty) line in its contig, off the
     number of bases of the contig in earlier lines.
     """
-    hdr = headers(lines, block_size)
+    hdr = headers(lines, block_size).drop("next_id")
     body = owned_lines(lines, block_size).filter(F.length("bases") > 0)
-    keyed = body.join(hdr.withColumnRenamed("line_id", "hdr_id"), "hdr_id", "left")
+    keyed = body.join(F.broadcast(hdr.drop("next_id").withColumnRenamed("line_id", "hdr_id")), "hdr_id", "left")
     keyed = keyed.withColumn(
         "contig",
         F.when(F.col("contig").isNull(), F.raise_error(F.lit("FASTA text before the first header"))).otherwise(
@@ -89,7 +105,7 @@ def reference_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFr
 
 def contig_lengths(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """contig, contig_idx, length: bases after white-space removal, 0 for empty contigs."""
-    hdr = headers(lines, block_size)
+    hdr = headers(lines, block_size).drop("next_id")
     per_header = owned_lines(lines, block_size).groupBy("hdr_id").agg(
         F.sum(F.length("bases")).alias("length")
     )
@@ -109,7 +125,7 @@ def fasta_index(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """
     nbytes = (F.octet_length("line") + 1).cast("bigint")
     with_bytes = running_totals(lines, "line_id", {"byte_before": nbytes}, block_size=block_size)
-    hdr = headers(lines, block_size).join(
+    hdr = headers(lines, block_size).drop("next_id").join(
         with_bytes.select("line_id", (F.col("byte_before") + F.octet_length("line") + 1).alias("offset")),
         "line_id",
     )
