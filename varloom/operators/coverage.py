@@ -88,8 +88,10 @@ def interval_depth(iv: DataFrame, group_cols, start: str = "start", end: str = "
         crossing.select(*g, (F.col("_k") * block_size).alias("pos"), F.lit(0).alias("delta"),
                         F.lit(True).alias("edge"))
     )
-    ev = events.groupBy(*g, "pos").agg(
-        F.sum("delta").alias("delta"), F.max("edge").alias("edge")
+    # every event on a block edge is kept (even a net zero one), so each block
+    # starts with the depth it carries in
+    ev = events.groupBy(*g, "pos").agg(F.sum("delta").alias("delta")).withColumn(
+        "edge", F.col("pos") % block_size == 0
     ).filter((F.col("delta") != 0) | F.col("edge"))
     blk = F.expr(f"pos div {block_size}")
     depth = running_totals(ev, "pos", {"depth": F.col("delta")}, group_cols=g, block=blk, inclusive=True)
