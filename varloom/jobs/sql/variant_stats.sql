@@ -8,12 +8,12 @@ WITH hdr AS (
   SELECT DISTINCT file, line FROM gvcf_lines WHERE NOT starts_with(line, '#')
 ), f AS (
   SELECT hdr.sample, x[1] AS contig, x[4] AS ref,
-         list_filter(string_split(x[5], ','), a -> a <> '<NON_REF>') AS alts,
+         list_filter(string_split(x[5], ','), lambda a: a <> '<NON_REF>') AS alts,
          string_split(x[10], ':')[list_position(string_split(x[9], ':'), 'GT')] AS gt
   FROM (SELECT file, string_split(line, chr(9)) AS x FROM rec) r JOIN hdr USING (file)
 ), v AS (
   SELECT f.*, regexp_split_to_array(gt, '[/|]') AS al FROM f JOIN contigs USING (contig)
-  WHERE len(list_filter(regexp_split_to_array(gt, '[/|]'), a -> a <> '0' AND a <> '.')) > 0
+  WHERE len(list_filter(regexp_split_to_array(gt, '[/|]'), lambda a: a <> '0' AND a <> '.')) > 0
 ), s AS (
   SELECT sample, count(*) AS n_variants,
     sum(CASE WHEN len(list_distinct(al)) > 1 THEN 1 ELSE 0 END) AS n_het,
