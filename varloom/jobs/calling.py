@@ -20,14 +20,14 @@ def _chunks(spark: SparkSession, root: str) -> DataFrame:
 
 def genotype_likelihood(spark: SparkSession, root: str, heterozygosity: float = 0.01) -> DataFrame:
     """Diploid SNV likelihoods, GQ and GT for every covered position of each sample."""
-    calls = calling.genotype_likelihoods(cov.pileup(counted_reads(spark, root)), _chunks(spark, root),
+    calls = calling.genotype_likelihoods(cov.aligned_bases(counted_reads(spark, root)), _chunks(spark, root),
                                          heterozygosity)
     return calls.drop("ad")
 
 
 def ref_confidence(spark: SparkSession, root: str, resolution: str = "bp", window_kb: int = 100) -> DataFrame:
     """Genomic-VCF records with reference confidence, per base ('bp') or banded."""
-    calls = calling.genotype_likelihoods(cov.pileup(counted_reads(spark, root)), _chunks(spark, root))
+    calls = calling.genotype_likelihoods(cov.aligned_bases(counted_reads(spark, root)), _chunks(spark, root))
     windows = intervals.tile_windows(contigs(spark, root), window_kb)
     return calling.reference_confidence(calls, windows, window_kb, resolution)
 
@@ -37,6 +37,6 @@ def call_sample(spark: SparkSession, root: str, window_kb: int = 100, max_reads:
     """Per sample and window: reads capped per start position, pileup, SNV
     genotypes and per-base reference-confidence gVCF records."""
     reads = al.downsample_start(counted_reads(spark, root), max_reads)
-    calls = calling.genotype_likelihoods(cov.pileup(reads), _chunks(spark, root), heterozygosity)
+    calls = calling.genotype_likelihoods(cov.aligned_bases(reads), _chunks(spark, root), heterozygosity)
     windows = intervals.tile_windows(contigs(spark, root), window_kb)
     return calling.reference_confidence(calls, windows, window_kb, "bp")

@@ -49,6 +49,7 @@ def kept_alignments(spark: SparkSession, root: str, min_mapq: int = 20) -> DataF
 
 
 def marked_alignments(spark: SparkSession, root: str, min_mapq: int = 20) -> DataFrame:
-    """Kept records with their duplicate flag (the finished alignment table)."""
+    """Kept records with their duplicate flag (the finished alignment table),
+    range-partitioned by coordinate."""
     return stage_output(spark, root, f"marked_{min_mapq}",
-                        lambda: al.mark_duplicates(kept_alignments(spark, root, min_mapq)))
+                        lambda: al.by_coordinate(al.mark_duplicates(kept_alignments(spark, root, min_mapq))))

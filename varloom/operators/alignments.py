@@ -106,6 +106,18 @@ def coordinate_rank(aln: DataFrame, contigs: DataFrame, block_size: int = DEFAUL
     return out.drop("_cidx", "_p")
 
 
+def by_coordinate(aln: DataFrame) -> DataFrame:
+    """Range-partition records by (sample, contig, pos, name), the layout of a
+    coordinate-sorted alignment file.
+
+    Per-position work downstream (pileup, site evidence, depth events) then
+    finds nearly all reads of a site in one map task, so its partial
+    aggregation shrinks rows by the read depth before the shuffle. The name
+    in the key lets range bounds split a very deep position across tasks.
+    """
+    return aln.repartitionByRange("sample", "contig", "pos", "name")
+
+
 def five_prime(aln: DataFrame) -> Column:
     """Unclipped 5' end: pos minus leading soft clip on '+', end - 1 plus trailing soft clip on '-'."""
     return F.when(F.col("strand") == "-", F.col("end") - 1 + cg.trailing_soft_clip(F.col("cigar"))).otherwise(

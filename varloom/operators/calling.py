@@ -1,90 +1,116 @@
-"""Diploid SNV genotype likelihoods from the pileup and genomic-VCF records
+"""Diploid SNV genotype likelihoods from aligned bases and genomic-VCF records
 with per-base reference confidence.
 
-Per site, the pileup is reduced to counts per (base, quality) - at most four
-bases times the quality range, however deep the site - and the likelihoods of
-0, 1 and 2 alternate copies are folded over that small array with built-in
-higher-order functions (Li 2011, Bioinformatics 27:2987, m = 2):
+Per site, the observed bases are reduced to three sums per base (count, and
+the sums of log10(1 - e) and log10(e) over its base qualities) by one
+aggregation keyed by (sample, contig, pos). The sums are algebraic, so the
+aggregation combines map-side and a deep site ships one partial row per task.
+The likelihoods of 0, 1 and 2 alternate copies (Li 2011, Bioinformatics
+27:2987, m = 2) then follow from plain column arithmetic:
 
     log10 L(a) = sum_ref log10(((2-a)(1-e) + a e)/2) + sum_alt log10(((2-a)e + a(1-e))/2)
 
-with e = 10^(-q/10). PL(a) = round(-10 (log10 L(a) - max)), GQ = min(99, second
-smallest PL), GT maximises log10 L(a) + log10 prior(a) with priors
+with e = 10^(-q/10), i.e. L(0) = G_ref + E_alt, L(1) = (c_ref + c_alt) log10(1/2),
+L(2) = E_ref + G_alt. PL(a) = round(-10 (log10 L(a) - max)), GQ = min(99,
+second smallest PL), GT maximises log10 L(a) + log10 prior(a) with priors
 1 - 1.5h, h, h/2 (h = heterozygosity), ties to fewer alternate copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.sources.fasta import base_at
 
 GQ_BANDS = (20, 60)  # hom-ref GQ band edges: [0,20), [20,60), [60, inf)
+BASES = "ACGT"
 
 
-def _log_term(a: int, is_ref: bool, q):
-    e = F.pow(F.lit(10.0), -q / 10.0)
-    if is_ref:
-        p = ((2 - a) * (1 - e) + a * e) / 2
-    else:
-        p = ((2 - a) * e + a * (1 - e)) / 2
-    return F.log10(p)
-
+def site_evidence(obs: DataFrame, min_base_qual: int = 10) -> DataFrame:
+    """Per (sample, contig, pos): dp and, for each base b of ACGT, c_b (bases
+    seen), g_b (sum of log10(1 - e)) and e_b (sum of log10(e)) over the bases
+    with quality >= min_base_qual.
 
-def genotype_likelihoods(pile: DataFrame, chunks: DataFrame, heterozygosity: float = 0.01,
-                         min_base_qual: int = 10, chunk: int = 4096) -> DataFrame:
-    """sample, contig, pos, ref, alt, dp, pl, gq, gt for every covered position
-    whose genome base is not N. `pile` is the pileup (sample, contig, pos,
-    base, strand, qual, n)."""
-    usable = pile.filter((F.col("qual") >= int(min_base_qual)) & F.col("base").isin("A", "C", "G", "T"))
-    per_site = usable.groupBy("sample", "contig", "pos").agg(
-        F.collect_list(F.struct("base", "qual", "n")).alias("_obs"), F.sum("n").alias("dp")
+    `obs` has sample, contig, pos, base, qual and optionally n (a count per
+    row, as in the pileup); without n every row is one base.
+    """
+    n = F.col("n") if "n" in obs.columns else F.lit(1)
+    usable = obs.filter((F.col("qual") >= int(min_base_qual)) & F.col("base").isin(*BASES)).select(
+        "sample", "contig", "pos", "base", F.col("qual").cast("double").alias("_q"), n.cast("bigint").alias("_n")
     )
-    with_ref = base_at(per_site, chunks, chunk).withColumn("ref", F.upper("ref_base")).filter(
+    good = F.log10(1.0 - F.pow(F.lit(10.0), -F.col("_q") / 10.0))
+    err = -F.col("_q") / 10.0
+    aggs = []
+    for b in BASES:
+        is_b = F.col("base") == b
+        aggs += [
+            F.sum(F.when(is_b, F.col("_n")).otherwise(0)).alias(f"c_{b}"),
+            F.sum(F.when(is_b, F.col("_n") * good).otherwise(0.0)).alias(f"g_{b}"),
+            F.sum(F.when(is_b, F.col("_n") * err).otherwise(0.0)).alias(f"e_{b}"),
+        ]
+    per_site = usable.groupBy("sample", "contig", "pos").agg(*aggs)
+    return per_site.withColumn("dp", sum((F.col(f"c_{b}") for b in BASES), F.lit(0)))
+
+
+def _of(base: Column, prefix: str, default) -> Column:
+    """The `prefix`_b column for the base named by `base` (default if null)."""
+    out = F.lit(default)
+    for b in reversed(BASES):
+        out = F.when(base == b, F.col(f"{prefix}_{b}")).otherwise(out)
+    return out
+
+
+def genotype_likelihoods(obs: DataFrame, chunks: DataFrame, heterozygosity: float = 0.01,
+                         min_base_qual: int = 10, chunk: int = 4096) -> DataFrame:
+    """sample, contig, pos, ref, alt, dp, pl, ad, gq, gt for every covered
+    position whose genome base is not N.
+
+    `obs` holds aligned bases (`coverage.aligned_bases`) or their pileup
+    counts (`coverage.pileup`). alt is the most frequent non-reference base,
+    ties to the alphabetically first; null when none was seen.
+    """
+    sites = site_evidence(obs, min_base_qual)
+    with_ref = base_at(sites, chunks, chunk).withColumn("ref", F.upper("ref_base")).filter(
         F.col("ref").isNotNull() & (F.col("ref") != "N")
     )
-    counts = F.transform(
-        F.array(*[F.lit(b) for b in "ACGT"]),
-        lambda b: F.struct(
-            b.alias("b"),
-            F.aggregate(F.col("_obs"), F.lit(0).cast("bigint"),
-                        lambda acc, o: acc + F.when(o["base"] == b, o["n"]).otherwise(0)).alias("c"),
-        ),
+    ref = F.col("ref")
+    # candidate alt per base: (count, -index) so that ties go to the earlier base
+    cands = [
+        F.when((ref != b) & (F.col(f"c_{b}") > 0), F.struct(F.col(f"c_{b}").alias("c"), F.lit(-i).alias("k")))
+        for i, b in enumerate(BASES)
+    ]
+    best = F.greatest(*cands)
+    out = with_ref.withColumn(
+        "alt", F.when(best.isNotNull(), F.element_at(F.array(*[F.lit(b) for b in BASES]), 1 - best["k"]))
+    )
+    alt = F.col("alt")
+    c_ref, c_alt = _of(ref, "c", 0), _of(alt, "c", 0)
+    half = math.log10(0.5)
+    out = out.select(
+        "sample", "contig", "pos", "ref", "alt", "dp",
+        c_ref.alias("_cr"), c_alt.alias("_ca"),
+        (_of(ref, "g", 0.0) + _of(alt, "e", 0.0)).alias("_l0"),
+        ((c_ref + c_alt) * half).alias("_l1"),
+        (_of(ref, "e", 0.0) + _of(alt, "g", 0.0)).alias("_l2"),
     )
-    nonref = F.filter(counts, lambda x: (x["b"] != F.col("ref")) & (x["c"] > 0))
-    alt = F.array_min(F.transform(nonref, lambda x: F.struct((-x["c"]).alias("k"), x["b"].alias("b"))))["b"]
-    out = with_ref.withColumn("alt", alt)
-
-    def log_l(a: int):
-        return F.aggregate(
-            F.col("_obs"),
-            F.lit(0.0),
-            lambda acc, o: acc
-            + F.when(o["base"] == F.col("ref"), o["n"] * _log_term(a, True, o["qual"]))
-            .when(o["base"] == F.col("alt"), o["n"] * _log_term(a, False, o["qual"]))
-            .otherwise(0.0),
-        )
-
-    out = out.withColumn("_ll", F.array(log_l(0), log_l(1), log_l(2)))
-    out = out.withColumn("_mx", F.array_max("_ll"))
-    out = out.withColumn("pl", F.transform("_ll", lambda x: F.round(-10.0 * (x - F.col("_mx"))).cast("int")))
+    mx = F.greatest("_l0", "_l1", "_l2")
+    pls = [F.round(-10.0 * (F.col(f"_l{a}") - mx)).cast("int") for a in range(3)]
+    out = out.select("*", *[p.alias(f"_p{a}") for a, p in enumerate(pls)])
     h = float(heterozygosity)
-    priors = F.array(F.lit(1 - 1.5 * h), F.lit(h), F.lit(h / 2))
-    post = F.zip_with("_ll", priors, lambda ll, p: ll + F.log10(p))
-    # argmax with ties to the smaller index: max of (value, -index)
-    best = F.array_max(F.transform(post, lambda v, i: F.struct(v.alias("v"), (-i).alias("ni"))))["ni"] * -1
-    gt = F.element_at(F.array(F.lit("0/0"), F.lit("0/1"), F.lit("1/1")), best + 1)
-    def count_of(b):
-        return F.aggregate(F.col("_obs"), F.lit(0).cast("bigint"), lambda acc, o: acc + F.when(o["base"] == b, o["n"]).otherwise(0))
-
-    ad = F.when(F.col("alt").isNull(), F.array(count_of(F.col("ref")))).otherwise(
-        F.array(count_of(F.col("ref")), count_of(F.col("alt"))))
+    post = [F.col(f"_l{a}") + math.log10(p) for a, p in enumerate((1 - 1.5 * h, h, h / 2))]
+    best_gt = F.when((post[0] >= post[1]) & (post[0] >= post[2]), "0/0").when(post[1] >= post[2], "0/1").otherwise(
+        "1/1")
+    p0, p1, p2 = F.col("_p0"), F.col("_p1"), F.col("_p2")
+    second = p0 + p1 + p2 - F.least(p0, p1, p2) - F.greatest(p0, p1, p2)
+    ad = F.when(alt.isNull(), F.array(F.col("_cr"))).otherwise(F.array(F.col("_cr"), F.col("_ca")))
     return out.select(
         "sample", "contig", F.col("pos").cast("bigint").alias("pos"), "ref", "alt",
-        F.col("dp").cast("int").alias("dp"), "pl", ad.cast("array<int>").alias("ad"),
-        F.least(F.lit(99), F.element_at(F.array_sort("pl"), 2)).cast("int").alias("gq"),
-        gt.alias("gt"),
+        F.col("dp").cast("int").alias("dp"), F.array(p0, p1, p2).alias("pl"), ad.cast("array<int>").alias("ad"),
+        F.least(F.lit(99), second).cast("int").alias("gq"),
+        best_gt.alias("gt"),
     )
 
 

@@ -36,16 +36,16 @@ def aligned_blocks(aln: DataFrame) -> DataFrame:
     )
 
 
-def pileup(reads: DataFrame) -> DataFrame:
-    """Per (sample, contig, pos, base, strand, qual): n aligned bases.
-    `reads` are the records to count (non-duplicate, quality-filtered)."""
+def aligned_bases(reads: DataFrame) -> DataFrame:
+    """One row per aligned read base (CIGAR M/=/X): sample, contig, pos, base
+    (upper case), strand, qual (Phred)."""
     blocks = aligned_blocks(reads)
     bases = blocks.select(
         "sample", "contig", "strand", "seq", "qual", "ref_start", "read_off",
         F.explode(F.sequence(F.lit(0), F.col("len") - 1)).alias("_i"),
     )
     q = F.col("read_off") + F.col("_i") + 1
-    per_base = bases.select(
+    return bases.select(
         "sample",
         "contig",
         (F.col("ref_start") + F.col("_i")).alias("pos"),
@@ -53,7 +53,12 @@ def pileup(reads: DataFrame) -> DataFrame:
         "strand",
         (F.ascii(F.substring(F.col("qual"), q, 1)) - 33).cast("int").alias("qual"),
     )
-    return per_base.groupBy("sample", "contig", "pos", "base", "strand", "qual").agg(
+
+
+def pileup(reads: DataFrame) -> DataFrame:
+    """Per (sample, contig, pos, base, strand, qual): n aligned bases.
+    `reads` are the records to count (non-duplicate, quality-filtered)."""
+    return aligned_bases(reads).groupBy("sample", "contig", "pos", "base", "strand", "qual").agg(
         F.count(F.lit(1)).alias("n")
     )
 

@@ -81,7 +81,7 @@ def call(finished: DataFrame, chunks: DataFrame, contigs: DataFrame, window_kb:
          max_reads: int = 50, heterozygosity: float = 0.01, resolution: str = "bp") -> DataFrame:
     """gVCF records per sample and window from finished alignments."""
     reads = al.downsample_start(finished.filter(~F.col("is_dup")), max_reads)
-    calls = calling.genotype_likelihoods(cov.pileup(reads), chunks, heterozygosity)
+    calls = calling.genotype_likelihoods(cov.aligned_bases(reads), chunks, heterozygosity)
     windows = intervals.tile_windows(contigs, window_kb)
     return calling.reference_confidence(calls, windows, window_kb, resolution)
 
