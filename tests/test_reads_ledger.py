@@ -57,6 +57,29 @@ def test_adapter_insert_matches_brute_force(spark):
     assert got == {i: _brute_insert(a, b) for i, a, b in pairs}
 
 
+def test_quality_counts_match_direct_count(spark):
+    from varloom.functions import seq as sq
+
+    every = "".join(chr(c) for c in range(33, 127))
+    rnd = random.Random(7)
+    quals = [every, every[::-1], "", "!", "~", "5" * 10] + [
+        "".join(rnd.choice(every) for _ in range(rnd.randint(1, 150))) for _ in range(40)
+    ]
+    df = spark.createDataFrame([(q,) for q in quals], "qual string")
+    got = df.select(
+        "qual",
+        sq.count_quality_at_least(F.col("qual"), 20).alias("q20"),
+        sq.count_quality_at_least(F.col("qual"), 30).alias("q30"),
+        sq.count_quality_at_least(F.col("qual"), 0).alias("q0"),
+        sq.count_quality_below(F.col("qual"), 15).alias("lt15"),
+        sq.count_quality_below(F.col("qual"), 94).alias("lt94"),
+    ).collect()
+    for r in got:
+        q = [ord(c) - 33 for c in r.qual]
+        assert r.q20 == sum(x >= 20 for x in q) and r.q30 == sum(x >= 30 for x in q)
+        assert r.q0 == len(q) and r.lt15 == sum(x < 15 for x in q) and r.lt94 == len(q)
+
+
 def test_fastq_quarantine_and_pairing(spark):
     # made-up FASTQ text for the test: one bad separator, one truncated record, one orphan
     r1 = ["@a/1", "ACGT", "+", "IIII", "@b/1", "ACGT", "-", "IIII", "@c/1", "ACG", "+", "III"]

@@ -23,9 +23,19 @@ def quality_sum(qual: Column, min_q: int = 15) -> Column:
     )
 
 
-def count_quality(qual: Column, pred) -> Column:
-    """Number of bases whose Phred quality satisfies `pred`."""
-    return F.size(F.filter(phred_array(qual), pred))
+def _phred_class(lo: int, hi: int) -> str:
+    """Regex character class of the Phred+33 characters for qualities lo..hi."""
+    return f"[\\x{lo + 33:02x}-\\x{hi + 33:02x}]"
+
+
+def count_quality_at_least(qual: Column, min_q: int) -> Column:
+    """Number of bases whose Phred+33 quality is >= min_q (0..93)."""
+    return count_chars(qual, _phred_class(int(min_q), 93))
+
+
+def count_quality_below(qual: Column, max_q: int) -> Column:
+    """Number of bases whose Phred+33 quality is < max_q (1..94)."""
+    return count_chars(qual, _phred_class(0, int(max_q) - 1))
 
 
 def count_chars(seq: Column, pattern: str) -> Column:

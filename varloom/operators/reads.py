@@ -168,7 +168,7 @@ def trim_adapters(pairs: DataFrame) -> DataFrame:
 def mate_failure(seq: Column, qual: Column) -> Column:
     """First failed test of a mate: too_short (< 15), too_many_n (> 5 N),
     low_quality (> 40 % of bases under Q15); null when it passes."""
-    low = sq.count_quality(qual, lambda q: q < 15)
+    low = sq.count_quality_below(qual, 15)
     return (
         F.when(F.length(seq) < 15, "too_short")
         .when(sq.count_chars(seq, "[Nn]") > 5, "too_many_n")
@@ -200,8 +200,8 @@ def qc_figures(mates: DataFrame, group_cols) -> DataFrame:
     """reads, bases, q20/q30 rates, GC rate and mean length of mates (seq, qual)."""
     m = mates.select(
         *group_cols, F.length("seq").alias("_len"),
-        sq.count_quality(F.col("qual"), lambda q: q >= 20).alias("_q20"),
-        sq.count_quality(F.col("qual"), lambda q: q >= 30).alias("_q30"),
+        sq.count_quality_at_least(F.col("qual"), 20).alias("_q20"),
+        sq.count_quality_at_least(F.col("qual"), 30).alias("_q30"),
         sq.count_chars(F.col("seq"), "[GCgc]").alias("_gc"),
     )
     agg = m.groupBy(*group_cols).agg(

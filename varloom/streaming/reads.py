@@ -30,8 +30,8 @@ def record_figures(records: DataFrame) -> DataFrame:
     """Per-record figures: file, bases, q20, q30, GC and N counts."""
     return records.select(
         "file", F.lit(1).cast("bigint").alias("reads"), F.length("seq").cast("bigint").alias("bases"),
-        sq.count_quality(F.col("qual"), lambda q: q >= 20).cast("bigint").alias("q20_bases"),
-        sq.count_quality(F.col("qual"), lambda q: q >= 30).cast("bigint").alias("q30_bases"),
+        sq.count_quality_at_least(F.col("qual"), 20).cast("bigint").alias("q20_bases"),
+        sq.count_quality_at_least(F.col("qual"), 30).cast("bigint").alias("q30_bases"),
         sq.count_chars(F.col("seq"), "[GCgc]").cast("bigint").alias("gc_bases"),
         sq.count_chars(F.col("seq"), "[Nn]").cast("bigint").alias("n_bases"),
     )
