@@ -165,35 +165,45 @@ def trim_adapters(pairs: DataFrame) -> DataFrame:
     return p.withColumn("insert", F.when(cut, F.col("_n")).cast("int")).drop("_n", "_L")
 
 
+FAILURES = ("too_short", "too_many_n", "low_quality")  # filter tests, in the order they are judged
+
+
 def mate_failure(seq: Column, qual: Column) -> Column:
-    """First failed test of a mate: too_short (< 15), too_many_n (> 5 N),
-    low_quality (> 40 % of bases under Q15); null when it passes."""
+    """1-based rank in FAILURES of the first test a mate fails: too_short
+    (< 15 bases), too_many_n (> 5 N), low_quality (> 40 % of bases under Q15);
+    null when it passes."""
     low = sq.count_quality_below(qual, 15)
     return (
-        F.when(F.length(seq) < 15, "too_short")
-        .when(sq.count_chars(seq, "[Nn]") > 5, "too_many_n")
-        .when(low > 0.4 * F.length(seq), "low_quality")
+        F.when(F.length(seq) < 15, 1)
+        .when(sq.count_chars(seq, "[Nn]") > 5, 2)
+        .when(low > 0.4 * F.length(seq), 3)
     )
 
 
 def filter_decision(pairs: DataFrame) -> DataFrame:
-    """keep and reason (first of too_short, too_many_n, low_quality failed by either mate)."""
-    f1 = mate_failure(F.col("r1_seq"), F.col("r1_qual"))
-    f2 = mate_failure(F.col("r2_seq"), F.col("r2_qual"))
-    order = ["too_short", "too_many_n", "low_quality"]
-    reason = F.lit(None).cast("string")
-    for r in reversed(order):
-        reason = F.when((f1 == r) | (f2 == r), F.lit(r)).otherwise(reason)
-    return pairs.withColumn("reason", reason).withColumn("keep", F.col("reason").isNull())
+    """keep and reason (first of too_short, too_many_n, low_quality failed by either mate).
+
+    Each mate's verdict appears once in the expression (the earlier failure
+    of the two is their least rank), so predicates on keep stay small when
+    the optimizer substitutes them into a filter.
+    """
+    rank = F.least(mate_failure(F.col("r1_seq"), F.col("r1_qual")), mate_failure(F.col("r2_seq"), F.col("r2_qual")))
+    p = pairs.withColumn("reason", F.element_at(F.array(*[F.lit(r) for r in FAILURES]), rank))
+    return p.withColumn("keep", F.col("reason").isNull())
 
 
 def trim_pairs(pairs: DataFrame, min_poly_g: int = 10) -> DataFrame:
     """Poly-G trim each mate, adapter trim the pair, then decide on the trimmed mates."""
     p = pairs.filter(F.col("status") == "ok")
     for m in ("r1", "r2"):
-        s, q, _ = trim_poly_g(F.col(f"{m}_seq"), F.col(f"{m}_qual"), min_poly_g)
-        p = p.withColumn(f"{m}_qual", q).withColumn(f"{m}_seq", s)
-    return filter_decision(trim_adapters(p))
+        # the run length is computed once and referenced by the cuts of seq and qual
+        p = p.withColumn(f"_g_{m}", poly_g_length(F.col(f"{m}_seq")))
+        k = F.col(f"_g_{m}")
+        cut = k >= int(min_poly_g)
+        keep = F.length(f"{m}_seq") - k
+        p = p.withColumn(f"{m}_qual", F.when(cut, F.substring(f"{m}_qual", F.lit(1), keep)).otherwise(F.col(f"{m}_qual")))
+        p = p.withColumn(f"{m}_seq", F.when(cut, F.substring(f"{m}_seq", F.lit(1), keep)).otherwise(F.col(f"{m}_seq")))
+    return filter_decision(trim_adapters(p.drop("_g_r1", "_g_r2")))
 
 
 def qc_figures(mates: DataFrame, group_cols) -> DataFrame:
