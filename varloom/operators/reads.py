@@ -188,8 +188,11 @@ def filter_decision(pairs: DataFrame) -> DataFrame:
     the optimizer substitutes them into a filter.
     """
     rank = F.least(mate_failure(F.col("r1_seq"), F.col("r1_qual")), mate_failure(F.col("r2_seq"), F.col("r2_qual")))
-    p = pairs.withColumn("reason", F.element_at(F.array(*[F.lit(r) for r in FAILURES]), rank))
-    return p.withColumn("keep", F.col("reason").isNull())
+    p = pairs.withColumn("_rank", rank)
+    reason = F.lit(None).cast("string")
+    for i, r in reversed(list(enumerate(FAILURES, start=1))):
+        reason = F.when(F.col("_rank") == i, F.lit(r)).otherwise(reason)
+    return p.withColumn("reason", reason).withColumn("keep", F.col("_rank").isNull()).drop("_rank")
 
 
 def trim_pairs(pairs: DataFrame, min_poly_g: int = 10) -> DataFrame:
