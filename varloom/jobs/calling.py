@@ -40,3 +40,9 @@ def call_sample(spark: SparkSession, root: str, window_kb: int = 100, max_reads:
     calls = calling.genotype_likelihoods(cov.aligned_bases(reads), _chunks(spark, root), heterozygosity)
     windows = intervals.tile_windows(contigs(spark, root), window_kb)
     return calling.reference_confidence(calls, windows, window_kb, "bp")
+
+
+def gvcf_bands(spark: SparkSession, root: str, window_kb: int = 100) -> DataFrame:
+    """GVCF-mode records: consecutive hom-ref positions of one window and one
+    GQ band merged into blocks (END, min GQ, min DP); variants pass through."""
+    return ref_confidence(spark, root, resolution="banded", window_kb=window_kb)

@@ -151,12 +151,18 @@ def joint_genotype(spark: SparkSession, root: str) -> DataFrame:
     return joint.allele_counts(sj).join(q, ["contig", "pos"], "left")
 
 
-def genotype_cohort(spark: SparkSession, root: str) -> DataFrame:
-    """Jointly genotyped multi-sample records in dictionary order (variant sites)."""
+def genotype_cohort(spark: SparkSession, root: str, all_sites: bool = False) -> DataFrame:
+    """Jointly genotyped multi-sample records: variant sites (any alternate
+    allele counted), or every cohort site with `all_sites`."""
     sj = site_join(spark, root)
     rows = joint.allele_counts(sj).join(joint.joint_quality(sj).drop("n_called"), ["contig", "pos"], "left")
     rows = rows.join(joint.genotype_matrix(sj).select("contig", "pos", "gts"), ["contig", "pos"], "left")
-    return rows.filter(F.exists("ac", lambda x: x > 0))
+    return rows if all_sites else rows.filter(F.exists("ac", lambda x: x > 0))
+
+
+def genotype_cohort_all_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Joint records of every cohort site, those with no alternate allele counted included."""
+    return genotype_cohort(spark, root, all_sites=True)
 
 
 def sex_check_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -269,3 +269,50 @@ def joint_quality(sj: DataFrame, heterozygosity: float = 0.01) -> DataFrame:
     p0 = F.get(post, 0) / tot
     qual = F.when(p0 > 0, -10 * F.log10(p0)).otherwise(F.lit(3000.0))
     return per.select("contig", "pos", F.col("n").cast("int").alias("n_called"), qual.alias("qual"))
+
+
+# Meta lines that open a multi-sample VCF, in file order.
+VCF_HEADER = (
+    "##fileformat=VCFv4.2",
+    '##INFO=<ID=AC,Number=A,Type=Integer,Description="Allele count in genotypes, for each ALT allele">',
+    '##INFO=<ID=AN,Number=1,Type=Integer,Description="Total number of alleles in called genotypes">',
+    '##INFO=<ID=AF,Number=A,Type=Float,Description="Allele frequency, for each ALT allele">',
+    '##INFO=<ID=DP,Number=1,Type=Integer,Description="Combined depth across samples">',
+    '##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">',
+)
+VCF_FIXED = ("#CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT")
+
+
+def vcf_lines(rows: DataFrame, samples: DataFrame, contigs: DataFrame) -> DataFrame:
+    """Multi-sample VCF text of joint rows (contig, contig_idx, pos, ref, alts,
+    ac, an, af, dp, qual, gts): meta lines, one '##contig' line per dictionary
+    contig, the '#CHROM' line with the samples in name order, then one record
+    per site. Returns sec, k1, k2 (the order key) and line.
+
+    The sample names form one small row (bounded by the cohort size) that is
+    broadcast to every site.
+    """
+    names = samples.agg(F.array_sort(F.collect_set("sample")).alias("_names"))
+    meta = names.select(F.posexplode(F.array(*[F.lit(x) for x in VCF_HEADER])).alias("_i", "line")).select(
+        F.lit(0).alias("sec"), F.col("_i").cast("bigint").alias("k1"), F.lit(0).cast("bigint").alias("k2"), "line")
+    contig_lines = contigs.select(
+        F.lit(1).alias("sec"), F.col("contig_idx").cast("bigint").alias("k1"), F.lit(0).cast("bigint").alias("k2"),
+        F.concat(F.lit("##contig=<ID="), F.col("contig"), F.lit(",length="), F.col("length").cast("string"),
+                 F.lit(">")).alias("line"))
+    chrom = names.select(
+        F.lit(2).alias("sec"), F.lit(0).cast("bigint").alias("k1"), F.lit(0).cast("bigint").alias("k2"),
+        F.concat_ws("\t", *[F.lit(x) for x in VCF_FIXED], F.array_join("_names", "\t")).alias("line"))
+    info = F.concat(
+        F.lit("AC="), F.array_join(F.transform("ac", lambda x: x.cast("string")), ","),
+        F.lit(";AN="), F.col("an").cast("string"),
+        F.lit(";AF="), F.array_join(F.transform("af", lambda x: F.format_string("%.4f", x)), ","),
+        F.lit(";DP="), F.col("dp").cast("string"),
+    )
+    gts = F.array_join(F.transform("_names", lambda s: F.coalesce(F.try_element_at("gts", s), F.lit("./."))), "\t")
+    body = rows.crossJoin(F.broadcast(names)).select(
+        F.lit(3).alias("sec"), F.col("contig_idx").cast("bigint").alias("k1"), (F.col("pos") + 1).alias("k2"),
+        F.concat_ws(
+            "\t", "contig", (F.col("pos") + 1).cast("string"), F.lit("."), "ref", F.array_join("alts", ","),
+            F.coalesce(F.format_string("%.2f", "qual"), F.lit(".")), F.lit("."), info, F.lit("GT"), gts,
+        ).alias("line"))
+    return meta.unionByName(contig_lines).unionByName(chrom).unionByName(body)
