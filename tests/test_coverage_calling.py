@@ -115,3 +115,16 @@ def test_genotype_likelihoods_match_formula(spark):
         pl, gq, gt = _lik([(b, q, n) for (b, q), n in obs.items()], ref, alt)
         assert (r.ref, r.alt, r.dp) == (ref, alt, sum(obs.values()))
         assert max(abs(x - y) for x, y in zip(r.pl, pl)) <= 1 and r.gq == gq and r.gt == gt
+
+
+def test_likelihoods_same_from_bases_and_pileup(spark, sf0001):
+    from varloom.jobs import common
+    from varloom.jobs.coverage import counted_reads
+
+    reads = counted_reads(spark, sf0001)
+    chunks = common.chunks(spark, sf0001)
+    cols = ["sample", "contig", "pos", "ref", "alt", "dp", "pl", "ad", "gq", "gt"]
+    a = calling.genotype_likelihoods(cov.aligned_bases(reads), chunks).select(cols)
+    b = calling.genotype_likelihoods(cov.pileup(reads), chunks).select(cols)
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
