@@ -1,10 +1,9 @@
 """Shared inputs of the jobs: parsed tables derived from the raw line tables.
 
 Reference tables (contig dictionary, sequence chunks) and finished alignments
-are stage outputs: they are checkpointed to the session's checkpoint folder
-(`spark.checkpoint.dir`), which cuts their lineage - later stages neither
-re-plan nor recompute them, and a lost executor only costs work since the
-checkpoint.
+are stage outputs: they are stored as Parquet in the session's shared folder,
+which cuts their lineage, and later stages read only the columns they use. A
+stage is built anew when the input files have changed.
 """
 
 from __future__ import annotations
@@ -12,20 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.operators import alignments as al
-from varloom.session import ensure_checkpoint_dir
+from varloom.session import stored
 from varloom.sources import fasta, sam
 from varloom.tables import Tables
 
-_STAGE_OUTPUTS: dict[tuple, DataFrame] = {}
+_STAGE_OUTPUTS: dict[tuple, tuple] = {}
+
+
+def input_state(spark: SparkSession, root: str) -> tuple:
+    """Name, size and time of change of every input file of a folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
 
 
 def stage_output(spark: SparkSession, root: str, name: str, build) -> DataFrame:
-    """Checkpointed result of `build()` for this session and input folder."""
+    """Stored result of `build()` for this session and the present input files."""
     key = (spark.sparkContext.applicationId, root, name)
-    if key not in _STAGE_OUTPUTS:
-        ensure_checkpoint_dir(spark)
-        _STAGE_OUTPUTS[key] = build().checkpoint()
-    return _STAGE_OUTPUTS[key]
+    state = input_state(spark, root)
+    if _STAGE_OUTPUTS.get(key, (None, None))[0] != state:
+        _STAGE_OUTPUTS[key] = (state, stored(build(), name))
+    return _STAGE_OUTPUTS[key][1]
 
 
 def contigs(spark: SparkSession, root: str) -> DataFrame:

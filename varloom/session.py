@@ -6,10 +6,10 @@ fills in settings that are still unset, so cluster-wide choices win.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins at runtime
 # (broadcast conversion from measured sizes, skew splitting, partition coalescing).
@@ -49,20 +49,35 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by `spark.checkpoint.dir`.
+    """The folder for intermediate data, on storage that every executor shares.
 
-    A cluster names a shared folder there; it is used as is. Only when the
-    setting is absent (local runs and tests) a fresh local folder is created.
+    That is the session's checkpoint folder: the one chosen with
+    `setCheckpointDir`, else the setting `spark.checkpoint.dir`. A session on
+    one machine that has neither gets a fresh local folder; a cluster session
+    without one is refused, as its executors would not see each other's files.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="varloom-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            path = tempfile.mkdtemp(prefix="varloom-ckpt-")
+        context.setCheckpointDir(path)
+    return context.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A per-job folder under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, name)
+    """The path of a new folder, used by nothing else, under the shared folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written as Parquet to the shared folder and read back.
+
+    Cuts the lineage: what follows neither recomputes `df` nor needs the
+    executors that made it, and reads only the columns and rows it asks for.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
