@@ -20,7 +20,11 @@ TEXTS = ["It's  a day we'll\tsee", "", None, "<|endoftext|> x<|startoftext|>y
 def test_words_encode_as_the_whole_text():
     encoder, whole = tokenfiles.WordEncoder(PATH), Tokenizer.from_file(PATH)
     for text in TEXTS:
-        assert encoder.encode(text or "").tolist() == whole.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
+    for code in [*range(0x41, 0x250), 0x3A3, 0x3C2, 0x130, 0x1E9E, 0x4E00, 0xAC00]:
+        word = "ba" + chr(code) + "e"
+        for text in (word, word + ",", word.upper(), word.title() + "!***", word + "'s", word + "&1"):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
     other = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert not tokenfiles.WordEncoder(other).by_word
 
@@ -40,7 +44,7 @@ def test_file_reads_single_documents_and_notices_damage(tmp_path):
     path = str(tmp_path / "a.zst")
     writer = tokenfiles.FrameWriter(path)
     for k in range(5):
-        writer.add(k * 10, np.arange(k * 100))
+        writer.add(k * 10, np.arange(k * 100, dtype="<u4").tobytes())
     writer.close()
     reader = tokenfiles.FrameReader(path)
     assert reader.ids.tolist() == [0, 10, 20, 30, 40] and reader.tokens(3).tolist() == list(range(300))

@@ -13,8 +13,10 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,18 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 #: Plain bytes of token ids after which a task begins its next file.
 FILE_BYTES = 256 << 20
 ID_TYPE = np.dtype("<u4")
+#: How byte-level vocabularies spell those bytes of letters that have no printable Latin-1 character.
+BYTE_UNITS = {byte: 290 + byte - 128 for byte in range(128, 161)} | {173: 323}
 MANIFEST = "part int, number int, path string, documents long, tokens long"
 
 
 def opened(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a URI, or of a plain path."""
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{os.path.abspath(uri)}")
+#: Marks that never join the letters before them.
+MARKS = ".,;:!?*#$%&|)"
+#: Letters that libraries turn to lower case in different ways.
+UNEVEN = frozenset("\u0130\u03a3")
 
 
 class FrameWriter:
@@ -55,10 +63,10 @@ class FrameWriter:
         self.file.write(packed)
         self.table += struct.pack("<III", len(packed), len(data), xxhash.xxh64_intdigest(data) & 0xFFFFFFFF)
 
-    def add(self, doc_id: int, ids: np.ndarray) -> None:
-        self.frame(ids.astype(ID_TYPE).tobytes())
+    def add(self, doc_id: int, ids: bytes) -> None:
+        self.frame(ids)
         self.ids.append(doc_id)
-        self.tokens += len(ids)
+        self.tokens += len(ids) // ID_TYPE.itemsize
 
     def close(self) -> None:
         self.frame(np.array(self.ids, "<i8").tobytes())
@@ -95,41 +103,58 @@ class FrameReader:
         return np.frombuffer(self.frame(k), ID_TYPE)
 
 
-@lru_cache(maxsize=2)
-def loaded(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
-class WordEncoder:
-    """Token ids of whole texts, from those of their words.
+class WordEncoder(dict):
+    """Token ids of whole texts as little-endian 32-bit integers, from those of their words.
 
     For a tokenizer that drops white space and never joins over it, the ids of
-    a text are those of its words in turn; each distinct word is encoded once.
-    Any other tokenizer gets whole texts.
+    a text are those of its words in turn; each distinct word is encoded once
+    and kept while it is among the last `most_words` to twice as many; if case and the marks after a word do not
+    change its ids, all such forms share them, and a word of lower-case letters,
+    which needs no cleaning, goes to the vocabulary directly. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000):
-        self.tokenizer = loaded(path)
-        self.words: dict[str, tuple[int, ...]] = {}
+    def __init__(self, path: str, most_words: int = 350_000):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
+        self.earlier: dict[str, bytes] = {}
         self.by_word = self.ids("a b\n c") == self.ids("a") + self.ids("b") + self.ids("c")
+        self.any_case = self.ids("THE") == self.ids("the") and self.ids("the,") == self.ids("the") + self.ids(",")
+
+    def ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(MARKS)
+        if word in self.earlier:
+            found = self.earlier[word]
+        elif not self.any_case or not stem.isalpha() or not is_normalized("NFC", stem) or not UNEVEN.isdisjoint(stem):
+            found = self.ids(word)
+        elif len(stem) < len(word):
+            found = self[stem] + self[word[len(stem) :]]
+        elif not stem.islower():
+            found = self[stem.lower()]
+        else:
+            units = word.encode().decode("latin-1").translate(BYTE_UNITS)
+            found = array("I", [t.id for t in self.tokenizer.model.tokenize(units)]).tobytes()
+        self[word] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        if not self.by_word:
+            return self.ids(text)
+        if len(self) > self.most_words:
+            self.earlier = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split(" ")))
 
-    def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, text: str) -> np.ndarray:
-        if not self.by_word:
-            return np.array(self.ids(text), ID_TYPE)
-        words = text.split(" ")
-        known = self.words
-        if len(known) > self.most_words:
-            known.clear()
-        new = [w for w in set(words) if w not in known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = tuple(found.ids)
-        return np.fromiter((i for w in words for i in known[w]), ID_TYPE)
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return WordEncoder(path)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int = 1, id_col: str = "doc_id",
@@ -146,15 +171,16 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        encoder, out, held, done = WordEncoder(tokenizer), None, 0, []
+        encoder, end = encoder_of(tokenizer), np.array(end_id, ID_TYPE).tobytes()
+        out, held, done = None, 0, []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if out is None:
                     path = f"{folder}/tokens-{part:06d}-{len(done):04d}.zst"
                     out, held = FrameWriter(path), 0
-                ids = np.append(encoder.encode(text.as_py() or ""), ID_TYPE.type(end_id))
+                ids = encoder.encode(text.as_py() or "") + end
                 out.add(doc_id, ids)
-                held += ids.nbytes
+                held += len(ids)
                 if held >= FILE_BYTES:
                     out.close()
                     done.append((part, len(done), path, len(out.ids), out.tokens))
