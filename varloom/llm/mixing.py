@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Documents of one source that one task puts in order.
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 10_000
 
 
 def word_count(text: str) -> Column:
