@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.llm import decontaminate, mixing, quality, tokenfiles
+from varloom.llm import decontaminate, mixing, neardup, quality, tokenfiles
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,3 +45,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Place, length and checksum of every document in freshly written token files."""
     return tokenfiles.encoded(table(spark, root, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near copies; the first of each group is kept."""
+    return neardup.near_duplicates(table(spark, root, "documents")).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
