@@ -4,8 +4,8 @@ A document is the set of its 5-word shingles, sketched by the least hash of the
 set under each of `SKETCH` hash functions. Two documents agree on one such
 minwise token with a probability equal to their similarity. In each tree, a
 node picks `BRANCHES` of the functions, and its documents move on to the
-children named by their tokens there. Nodes small enough are compared document
-by document; larger ones branch again. With two branches a pair of similarity
+children named by their tokens there. Nodes small enough, or alike throughout,
+are compared document by document; others branch again. With two branches a pair of similarity
 0.75 stays together with a probability of 8/9 or more at any depth, and
 independent trees repeat that up to the wanted recall.
 
@@ -204,6 +204,20 @@ def token_at(function: Column) -> Column:
     return F.substring("sketch", function * 4 + 1, F.lit(4))
 
 
+def alike_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Nodes whose documents resemble one of them in half of their tokens on average.
+
+    Branching would copy such a group without ever splitting it, while comparing
+    it takes little more than one look at each document.
+    """
+    sketched = members.join(sets, "doc_id")
+    one = sketched.groupBy("node").agg(F.min(F.struct(F.xxhash64("doc_id"), "sketch"))["sketch"].alias("one"))
+    same = sum((F.when(F.substring("sketch", k * 4 + 1, 4) == F.substring("one", k * 4 + 1, 4), 1).otherwise(0)
+                for k in range(0, SKETCH, 4)), F.lit(0))
+    return stored(sketched.join(one, "node").groupBy("node").agg(F.avg(same).alias("same"))
+                  .where(F.col("same") >= SKETCH // 4 / 2).select("node"), "alike-nodes")
+
+
 def leaf_nodes(sets: DataFrame, trees: int) -> DataFrame:
     """node, doc_id for every node that is compared. sets: doc_id, sketch.
 
@@ -223,10 +237,12 @@ def leaf_nodes(sets: DataFrame, trees: int) -> DataFrame:
         last = depth == DEPTH - 1
         small = placed.select("node", "doc_id") if last else placed.where(F.col("n") <= NODE_ROWS).select("node", "doc_id")
         leaves = small if leaves is None else leaves.union(small)
-        large = placed.where(F.col("n") > NODE_ROWS)
+        large = placed.where(F.col("n") > NODE_ROWS).select("node", "doc_id")
         if last or large.isEmpty():
             return leaves
-        level = large.select("node", "doc_id").join(sets, "doc_id")
+        alike = alike_nodes(large, sets)
+        leaves = leaves.union(large.join(alike, "node", "left_semi"))
+        level = large.join(alike, "node", "left_anti").join(sets, "doc_id")
 
 
 def near_duplicates(documents: DataFrame, recall: float = RECALL) -> DataFrame:
