@@ -15,7 +15,7 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 BLANKS = b" \t\n\v\f\r"
 #: Bytes of text scanned together; numpy needs some 100 times as much memory.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
