@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.llm import decontaminate, mixing, neardup, quality, tokenfiles
+from varloom.llm import decontaminate, langid, mixing, neardup, quality, tokenfiles, urlfilter
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +51,20 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near copies; the first of each group is kept."""
     return neardup.near_duplicates(table(spark, root, "documents")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+#: Host and start of a path, and what to do with such pages.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to allow or block each page, by rule or by the standing of its host."""
+    return urlfilter.judged_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; a third of them is never learned from."""
+    documents = table(spark, root, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    network = langid.fit_network(documents.where(~held_out))
+    return langid.with_language(documents, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
