@@ -14,7 +14,7 @@ from varloom.session import scratch_dir
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made-up texts that are hard to split into words.
 TEXTS = ["It's  a day we'll\tsee", "", None, "<|endoftext|> x<|startoftext|>y", "é ́a ' s 's", "ÀÇ 漢字12 ab12!?",
-         "\n", "long" * 3000, "word " * 20000, " lead and trail "]
+         "\n", "long" * 3000, "漢字 漢字, ª", "word " * 20000, " lead and trail "]
 
 
 def test_words_encode_as_the_whole_text():

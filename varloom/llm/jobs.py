@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.llm import decontaminate, langid, mixing, neardup, quality, tokenfiles, urlfilter
+from varloom.llm import decontaminate, langid, mixing, neardup, quality, tokencount, tokenfiles, urlfilter
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +68,9 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
     network = langid.fit_network(documents.where(~held_out))
     return langid.with_language(documents, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_counts(spark: SparkSession, root: str, most: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than `most`."""
+    return tokencount.token_counts(table(spark, root, "documents"), tokenizer("word_bpe_49k.json")).withColumn(
+        "over_limit", F.col("n_tokens") > most)

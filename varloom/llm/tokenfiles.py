@@ -16,7 +16,6 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +25,19 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from varloom.llm.wordtable import WordTable
 from varloom.session import scratch_dir, stored
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 #: Plain bytes of token ids after which a task begins its next file.
 FILE_BYTES = 256 << 20
 ID_TYPE = np.dtype("<u4")
-#: How byte-level vocabularies spell those bytes of letters that have no printable Latin-1 character.
-BYTE_UNITS = {byte: 290 + byte - 128 for byte in range(128, 161)} | {173: 323}
 MANIFEST = "part int, number int, path string, documents long, tokens long"
 
 
 def opened(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a URI, or of a plain path."""
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{os.path.abspath(uri)}")
-#: Marks that never join the letters before them.
-MARKS = ".,;:!?*#$%&|)"
-#: Letters that libraries turn to lower case in different ways.
-UNEVEN = frozenset("\u0130\u03a3")
 
 
 class FrameWriter:
@@ -103,52 +97,17 @@ class FrameReader:
         return np.frombuffer(self.frame(k), ID_TYPE)
 
 
-class WordEncoder(dict):
-    """Token ids of whole texts as little-endian 32-bit integers, from those of their words.
+class WordEncoder(WordTable):
+    """Token ids of whole texts as little-endian 32-bit integers."""
 
-    For a tokenizer that drops white space and never joins over it, the ids of
-    a text are those of its words in turn; each distinct word is encoded once
-    and kept while it is among the last `most_words` to twice as many; if case and the marks after a word do not
-    change its ids, all such forms share them, and a word of lower-case letters,
-    which needs no cleaning, goes to the vocabulary directly. Any other tokenizer gets whole texts.
-    """
-
-    def __init__(self, path: str, most_words: int = 350_000):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.most_words = most_words
-        self.earlier: dict[str, bytes] = {}
-        self.by_word = self.ids("a b\n c") == self.ids("a") + self.ids("b") + self.ids("c")
-        self.any_case = self.ids("THE") == self.ids("the") and self.ids("the,") == self.ids("the") + self.ids(",")
-
-    def ids(self, text: str) -> bytes:
+    def of_text(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(MARKS)
-        if word in self.earlier:
-            found = self.earlier[word]
-        elif not self.any_case or not stem.isalpha() or not is_normalized("NFC", stem) or not UNEVEN.isdisjoint(stem):
-            found = self.ids(word)
-        elif len(stem) < len(word):
-            found = self[stem] + self[word[len(stem) :]]
-        elif not stem.islower():
-            found = self[stem.lower()]
-        else:
-            units = word.encode().decode("latin-1").translate(BYTE_UNITS)
-            found = array("I", [t.id for t in self.tokenizer.model.tokenize(units)]).tobytes()
-        self[word] = found
-        return found
+    def of_units(self, units: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(units)]).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word:
-            return self.ids(text)
-        if len(self) > self.most_words:
-            self.earlier = dict(self)
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        return b"".join(self.values_of(text))
 
 
 @lru_cache(maxsize=1)
