@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.llm import decontaminate, langid, mixing, neardup, quality, tokencount, tokenfiles, urlfilter
+from varloom.llm import decontaminate, langid, mixing, neardup, quality, repeats, tokencount, tokenfiles, urlfilter
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +74,9 @@ def token_counts(spark: SparkSession, root: str, most: int = 2048) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more tokens than `most`."""
     return tokencount.token_counts(table(spark, root, "documents"), tokenizer("word_bpe_49k.json")).withColumn(
         "over_limit", F.col("n_tokens") > most)
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without byte strings that occur earlier in the corpus."""
+    return repeats.without_repeats(table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
