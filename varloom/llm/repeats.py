@@ -25,7 +25,7 @@ from varloom.llm.textscan import Scan, mix, pieces
 from varloom.session import stored
 
 LENGTH, GRAM = 100, 20
-PHRASES = "trigger long, phrase long, doc_id long, place long, strings int, lead int"
+PHRASES = "trigger long, phrase long, doc_id long, place long, strings int, lead int, known boolean"
 
 
 def least_places(values: np.ndarray, width: int) -> np.ndarray:
@@ -63,15 +63,23 @@ def phrases(texts: list[bytes], length: int = LENGTH, gram: int = GRAM) -> dict[
 
 
 def parsed(documents: DataFrame, length: int) -> DataFrame:
+    """All phrases of the documents. known: the same batch of documents has the phrase before."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, found = batch.column(0).to_numpy(), []
             for first, texts in pieces(batch.column(1).to_pylist()):
                 p = phrases(texts, length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(p["trigger"]), pa.array(p["phrase"]), pa.array(ids[first + p["text"]], pa.int64()), pa.array(p["place"]),
-                     pa.array(p["strings"].astype(np.int32)), pa.array(p["lead"].astype(np.int32))],
-                    ["trigger", "phrase", "doc_id", "place", "strings", "lead"])
+                found.append((p["trigger"], p["phrase"], ids[first + p["text"]], p["place"], p["strings"], p["lead"]))
+            if not found:
+                continue
+            trigger, phrase, doc, place, strings, lead = map(np.concatenate, zip(*found))
+            order = np.lexsort((place, doc, phrase))
+            known = np.zeros(len(order), bool)
+            known[order[1:]] = phrase[order[1:]] == phrase[order[:-1]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
+                trigger, phrase, doc, place, strings.astype(np.int32), lead.astype(np.int32), known)],
+                ["trigger", "phrase", "doc_id", "place", "strings", "lead", "known"])
 
     return documents.mapInArrow(scan, PHRASES)
 
@@ -81,7 +89,8 @@ def settled(rows: DataFrame) -> DataFrame:
 
     again: the phrase has an earlier place, so all of its strings are repeats.
     Else it is the first of its kind, and others share its trigger. Each task
-    reads its triggers in order and holds one batch of rows.
+    reads its triggers in order and holds one batch of rows. Phrases known to
+    come again need no comparison, so they are spread over all tasks.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,19 +102,22 @@ def settled(rows: DataFrame) -> DataFrame:
             same_trigger = np.append(trigger[1:] == trigger[:-1], False)
             first_of_trigger = np.insert(trigger[1:] != trigger[:-1], 0, before[0] != trigger[0])
             again = ~first_of_trigger & (phrase == np.insert(phrase[:-1], 0, before[1] or 0))
+            again |= table.column("known").to_numpy()
             yield chosen(table.slice(0, n), (again | same_trigger | ~first_of_trigger)[:n], again[:n])
             if n:
                 before = (trigger[n - 1], phrase[n - 1])
             held = table.slice(n).to_batches()[0]
         if held is not None and held.num_rows:
             t, p = held.column("trigger")[0].as_py(), held.column("phrase")[0].as_py()
-            yield chosen(pa.Table.from_batches([held]), np.array([before[0] == t]), np.array([before == (t, p)]))
+            again = held.column("known")[0].as_py() or before == (t, p)
+            yield chosen(pa.Table.from_batches([held]), np.array([again or before[0] == t]), np.array([again]))
 
     def chosen(table: pa.Table, keep: np.ndarray, again: np.ndarray) -> pa.RecordBatch:
         kept = table.select(["doc_id", "place", "strings", "trigger", "lead"]).append_column("again", pa.array(again)).filter(pa.array(keep))
         return pa.RecordBatch.from_arrays([c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in kept.columns], kept.column_names)
 
-    ordered = rows.repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc_id", "place")
+    ordered = rows.repartition("trigger", F.when(F.col("known"), F.col("doc_id"))).sortWithinPartitions(
+        "known", "trigger", "phrase", "doc_id", "place")
     return ordered.mapInArrow(scan, "doc_id long, place long, strings int, trigger long, lead int, again boolean")
 
 
