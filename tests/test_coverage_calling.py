@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from varloom.jobs import calling as CALL
 from varloom.jobs import coverage as C
 from varloom.operators import calling
 from varloom.operators import coverage as cov
@@ -128,3 +129,10 @@ def test_likelihoods_same_from_bases_and_pileup(spark, sf0001):
     b = calling.genotype_likelihoods(cov.pileup(reads), chunks).select(cols)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_records_have_a_value_per_allele_and_genotype(spark, sf0001):
+    for records in (CALL.call_sample(spark, sf0001), CALL.ref_confidence(spark, sf0001, resolution="banded")):
+        alleles = F.size("alt") + 1
+        wrong = (F.size("ad") != alleles) | (F.size("pl") != alleles * (alleles + 1) / 2) | F.exists("pl", lambda p: p < 0)
+        assert records.where(wrong).count() == 0 and records.where("size(alt) = 2").count() > 0

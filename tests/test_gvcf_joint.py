@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pytest
@@ -144,20 +145,34 @@ def test_af_em_matches_numpy(spark, sf001):
         assert abs(got[site] - f) < 1e-9
 
 
-def test_concordance_matches_pairs(spark, sf001):
-    sj = G.site_join(spark, sf001)
+def test_concordance_by_hand(spark):
+    # Blocks start at different bases; at site 10 the reference is A.
+    rows = [
+        ("c", 10, "s1", "variant", "0/1", "A", ["T", "<NON_REF>"]), ("c", 10, "s2", "block", "0/0", "G", ["<NON_REF>"]),
+        ("c", 10, "s3", "block", "0/0", "C", ["<NON_REF>"]), ("c", 10, "s4", "variant", "1/0", "A", ["T", "<NON_REF>"]),
+        ("c", 20, "s1", "variant", "1/1", "C", ["G", "<NON_REF>"]), ("c", 20, "s2", "variant", "0/0", "C", ["T", "<NON_REF>"]),
+        ("c", 20, "s3", "block", "0/0", "A", ["<NON_REF>"]), ("c", 20, "s4", "none", None, None, None),
+    ]
+    sj = spark.createDataFrame(rows, "contig string, pos long, sample string, source string, gt string, rec_ref string, rec_alt array<string>")
     got = {(r.sample1, r.sample2): (r.n_both, r.n_concordant) for r in joint.concordance(sj).collect()}
-    geno = {}
-    for r in sj.collect():
-        if r.source == "block":
-            geno[(r.contig, r.pos, r.sample)] = (r.rec_ref, r.rec_ref)
-        elif r.source == "variant":
-            al = [r.rec_ref if a == "0" else "." if a == "." else r.rec_alt[int(a) - 1]
-                  for a in r.gt.replace("|", "/").split("/")]
-            geno[(r.contig, r.pos, r.sample)] = tuple(sorted(al))
-    samples = sorted({k[2] for k in geno} | {s for pair in got for s in pair})
-    for s1, s2 in itertools.combinations(samples, 2):
-        sites = {(c, p) for c, p, s in geno if s == s1} & {(c, p) for c, p, s in geno if s == s2}
-        both = len(sites)
-        same = sum(1 for c, p in sites if geno[(c, p, s1)] == geno[(c, p, s2)])
-        assert got[(s1, s2)] == (both, same)
+    assert got == {("s1", "s2"): (2, 0), ("s1", "s3"): (2, 0), ("s1", "s4"): (1, 1), ("s2", "s3"): (2, 2),
+                   ("s2", "s4"): (1, 0), ("s3", "s4"): (1, 0)}
+
+
+def test_site_quality_matches_sum_over_genotypes():
+    theta = 0.01
+    likelihoods = [(0.9, 0.4, 1e-3), (0.2, 1.0, 0.1), (1.0, 0.3, 1e-6), (1e-4, 0.2, 1.0)]
+    weight = [0.0] * 9
+    for g in itertools.product(range(3), repeat=4):
+        p = math.prod(l[k] * (2 if k == 1 else 1) for l, k in zip(likelihoods, g))
+        weight[sum(g)] += p / math.comb(8, sum(g))
+    prior = [1 - sum(theta / k for k in range(1, 9))] + [theta / k for k in range(1, 9)]
+    chance = weight[0] * prior[0] / sum(w * p for w, p in zip(weight, prior))
+    assert joint.site_quality(likelihoods, theta) == pytest.approx(-10 * math.log10(chance))
+
+
+def test_site_quality_of_a_large_cohort():
+    absent = joint.site_quality([(1.0, 1e-3, 1e-9)] * 2000, 0.01)
+    one = joint.site_quality([(1.0, 1e-3, 1e-9)] * 1999 + [(1e-12, 1.0, 1e-12)], 0.01)
+    many = joint.site_quality([(1e-9, 1e-3, 1.0)] * 2000, 0.01)
+    assert 0 <= absent < 1 and 50 < one < 120 and 170_000 < many < 181_000

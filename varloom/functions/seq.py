@@ -41,3 +41,8 @@ def count_quality_below(qual: Column, max_q: int) -> Column:
 def count_chars(seq: Column, pattern: str) -> Column:
     """Number of characters of `seq` matching the character class `pattern`."""
     return F.length(seq) - F.length(F.regexp_replace(seq, pattern, ""))
+
+
+def stripped(text: Column | str) -> Column:
+    """Text without white space at either end: blanks, tabs and line ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")

@@ -22,7 +22,7 @@ def genotype_likelihood(spark: SparkSession, root: str, heterozygosity: float =
     """Diploid SNV likelihoods, GQ and GT for every covered position of each sample."""
     calls = calling.genotype_likelihoods(cov.aligned_bases(counted_reads(spark, root)), _chunks(spark, root),
                                          heterozygosity)
-    return calls.drop("ad")
+    return calls.drop("ad", "nonref_pl")
 
 
 def ref_confidence(spark: SparkSession, root: str, resolution: str = "bp", window_kb: int = 100) -> DataFrame:
@@ -32,11 +32,14 @@ def ref_confidence(spark: SparkSession, root: str, resolution: str = "bp", windo
     return calling.reference_confidence(calls, windows, window_kb, resolution)
 
 
-def call_sample(spark: SparkSession, root: str, window_kb: int = 100, max_reads: int = 50,
+def call_sample(spark: SparkSession, root: str, window_kb: int = 100, max_reads: int = 0,
                 heterozygosity: float = 0.01) -> DataFrame:
-    """Per sample and window: reads capped per start position, pileup, SNV
-    genotypes and per-base reference-confidence gVCF records."""
-    reads = al.downsample_start(counted_reads(spark, root), max_reads)
+    """Per sample and window: pileup, SNV
+    genotypes and per-base reference-confidence gVCF records. All reads count,
+    unless max_reads caps those that start at one position."""
+    reads = counted_reads(spark, root)
+    if max_reads:
+        reads = al.downsample_start(reads, max_reads)
     calls = calling.genotype_likelihoods(cov.aligned_bases(reads), _chunks(spark, root), heterozygosity)
     windows = intervals.tile_windows(contigs(spark, root), window_kb)
     return calling.reference_confidence(calls, windows, window_kb, "bp")

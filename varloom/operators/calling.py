@@ -65,8 +65,11 @@ def _of(base: Column, prefix: str, default) -> Column:
 
 def genotype_likelihoods(obs: DataFrame, chunks: DataFrame, heterozygosity: float = 0.01,
                          min_base_qual: int = 10, chunk: int = 4096) -> DataFrame:
-    """sample, contig, pos, ref, alt, dp, pl, ad, gq, gt for every covered
-    position whose genome base is not N.
+    """sample, contig, pos, ref, alt, dp, pl, nonref_pl, ad, gq, gt for every
+    covered position whose genome base is not N.
+
+    pl: of ref/ref, ref/alt, alt/alt; nonref_pl: of ref, alt and itself with an
+    allele that no read shows.
 
     `obs` holds aligned bases (`coverage.aligned_bases`) or their pileup
     counts (`coverage.pileup`). alt is the most frequent non-reference base,
@@ -95,9 +98,12 @@ def genotype_likelihoods(obs: DataFrame, chunks: DataFrame, heterozygosity: floa
         (_of(ref, "g", 0.0) + _of(alt, "e", 0.0)).alias("_l0"),
         ((c_ref + c_alt) * half).alias("_l1"),
         (_of(ref, "e", 0.0) + _of(alt, "g", 0.0)).alias("_l2"),
+        (c_ref * half + _of(alt, "e", 0.0)).alias("_l3"),
+        (c_alt * half + _of(ref, "e", 0.0)).alias("_l4"),
+        (_of(ref, "e", 0.0) + _of(alt, "e", 0.0)).alias("_l5"),
     )
     mx = F.greatest("_l0", "_l1", "_l2")
-    pls = [F.round(-10.0 * (F.col(f"_l{a}") - mx)).cast("int") for a in range(3)]
+    pls = [F.round(-10.0 * (F.col(f"_l{a}") - mx)).cast("int") for a in range(6)]
     out = out.select("*", *[p.alias(f"_p{a}") for a, p in enumerate(pls)])
     h = float(heterozygosity)
     post = [F.col(f"_l{a}") + math.log10(p) for a, p in enumerate((1 - 1.5 * h, h, h / 2))]
@@ -108,7 +114,8 @@ def genotype_likelihoods(obs: DataFrame, chunks: DataFrame, heterozygosity: floa
     ad = F.when(alt.isNull(), F.array(F.col("_cr"))).otherwise(F.array(F.col("_cr"), F.col("_ca")))
     return out.select(
         "sample", "contig", F.col("pos").cast("bigint").alias("pos"), "ref", "alt",
-        F.col("dp").cast("int").alias("dp"), F.array(p0, p1, p2).alias("pl"), ad.cast("array<int>").alias("ad"),
+        F.col("dp").cast("int").alias("dp"), F.array(p0, p1, p2).alias("pl"),
+        F.array("_p3", "_p4", "_p5").alias("nonref_pl"), ad.cast("array<int>").alias("ad"),
         F.least(F.lit(99), second).cast("int").alias("gq"),
         best_gt.alias("gt"),
     )
@@ -122,19 +129,23 @@ def reference_confidence(calls: DataFrame, windows: DataFrame, window_kb: int,
     ['<NON_REF>'] when no alternate base was seen). With resolution 'bp' each
     position is its own record; with 'banded' consecutive hom-ref positions of
     one window and one GQ band merge into a block (END, min GQ, min DP), and
-    blocks never cross a window because each window is called on its own.
+    blocks never cross a window because each window is called on its own. AD has
+    a value for each allele and PL one for each genotype of the record.
     """
     from varloom.operators.intervals import window_size
 
     size = window_size(window_kb)
     w = windows.select(F.col("contig").alias("_wc"), F.col("start").alias("_ws"), "tile_id")
     recs = calls.join(F.broadcast(w), (calls["contig"] == w["_wc"]) & (F.expr(f"pos div {size}") * size == w["_ws"]))
-    alt_list = F.when(F.col("alt").isNull() | (F.col("gt") == "0/0"), F.array(F.lit("<NON_REF>"))).otherwise(
+    variant = F.col("alt").isNotNull() & (F.col("gt") != "0/0")
+    alt_list = F.when(~variant, F.array(F.lit("<NON_REF>"))).otherwise(
         F.array(F.col("alt"), F.lit("<NON_REF>"))
     )
     recs = recs.select(
         "sample", "tile_id", "contig", "pos", (F.col("pos") + 1).alias("end"), "ref", alt_list.alias("alt"),
-        "gt", "gq", "dp", F.col("dp").alias("min_dp"), "pl", F.concat("ad", F.array(F.lit(0))).alias("ad"),
+        "gt", "gq", "dp", F.col("dp").alias("min_dp"),
+        F.when(variant, F.concat("pl", "nonref_pl")).otherwise(F.col("pl")).alias("pl"),
+        F.when(variant | F.col("alt").isNull(), F.concat("ad", F.array(F.lit(0)))).otherwise(F.col("ad")).alias("ad"),
     ).withColumn("is_block", F.col("gt") == "0/0")
     if resolution == "bp":
         return recs

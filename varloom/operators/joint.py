@@ -178,7 +178,10 @@ def concordance(sj: DataFrame, block_bases: int = 100_000) -> DataFrame:
     Sites are cut into genome blocks; per block the pair counts are two small
     matrix products (called x called', and per genotype class), computed in
     pandas/numpy within one task per block, and the per-block counts are then
-    summed by Spark. No per-site pairs are emitted."""
+    summed by Spark. No per-site pairs are emitted. A reference block stands for
+    two copies of the site's own reference allele, wherever the block starts."""
+    site = sj.filter(F.col("source") == "variant").groupBy("contig", "pos").agg(F.min("rec_ref").alias("site_ref"))
+    sj = sj.join(site, ["contig", "pos"])
     ref = F.col("rec_ref")
     alleles = F.transform(
         gt_alleles(F.col("gt")),
@@ -186,7 +189,7 @@ def concordance(sj: DataFrame, block_bases: int = 100_000) -> DataFrame:
             F.get(F.col("rec_alt"), a.try_cast("int") - 1)
         ),
     )
-    g = (F.when(F.col("source") == "block", F.concat_ws("/", ref, ref))
+    g = (F.when(F.col("source") == "block", F.concat_ws("/", "site_ref", "site_ref"))
          .when(F.col("source") == "variant", F.array_join(F.array_sort(alleles), "/")))
     rows = sj.select(
         "sample", F.concat_ws(":", F.col("contig"), F.col("pos").cast("string")).alias("pos"), g.alias("g"),
@@ -230,45 +233,42 @@ def af_em(sj: DataFrame, max_iter: int = 100, tol: float = 1e-8) -> DataFrame:
     return per.select("contig", "pos", F.col("n").cast("int"), state["f"].alias("af"))
 
 
+def site_quality(likelihoods: list, theta: float) -> float:
+    """-10 log10 P(AC = 0 | data) of one site.
+
+    likelihoods: per sample, those of 0, 1 and 2 alternate copies. Samples are
+    added one by one to y[k] = P(data | k of the alleles so far are alternate),
+    O(n^2) for n samples. Each step is scaled, and y[0] is also kept as a
+    logarithm, so that nothing over- or underflows in a large cohort.
+    """
+    y, scale, none = np.ones(1), 0.0, 0.0
+    for j, (l0, l1, l2) in enumerate((np.maximum(l, 1e-300) for l in likelihoods), start=1):
+        k = np.arange(2 * j + 1)
+        old = np.concatenate((np.zeros(2), y, np.zeros(2)))
+        y = ((2 * j - k) * (2 * j - k - 1) * old[2:] * l0 + 2 * k * (2 * j - k) * old[1:-1] * l1
+             + k * (k - 1) * old[:-2] * l2) / (2 * j * (2 * j - 1))
+        top = y.max()
+        y, scale, none = y / top, scale + np.log(top), none + np.log(l0)
+    copies = np.arange(1, len(y))
+    ref_prior = 1 - (theta / copies).sum()
+    variant = scale + np.log((y[1:] * theta / copies).sum())
+    return float(10 / np.log(10) * np.logaddexp(0.0, variant - none - np.log(ref_prior)))
+
+
 def joint_quality(sj: DataFrame, heterozygosity: float = 0.01) -> DataFrame:
-    """Per site: QUAL = -10 log10 P(AC = 0 | data) from the allele-count
-    posterior (Li 2011): the called samples' likelihoods of 0/1/2 alternate
-    copies (first alt) are folded into P(data | AC = k), divided by C(2n, k),
-    with prior P(AC = k) = theta / k for k >= 1. O(n^2) per site in built-in
-    higher-order functions. Also re-genotypes each called sample by its PL and
-    the genotype prior."""
+    """Per site: n_called and QUAL from the allele-count posterior (Li 2011) over
+    the called samples' likelihoods of 0, 1 and 2 copies of the first alternate
+    allele, with prior theta / k for k >= 1 copies in the cohort."""
     theta = float(heterozygosity)
+
+    @F.pandas_udf("double")
+    def quality(sites: pd.Series) -> pd.Series:
+        return sites.map(lambda likelihoods: site_quality(likelihoods, theta))
+
     use = sj.filter(F.col("source").isin("variant", "block") & (F.size("rec_pl") >= 3))
     lk = F.transform(F.slice("rec_pl", 1, 3), lambda p: F.pow(F.lit(10.0), -p / 10.0))
     per = use.groupBy("contig", "pos").agg(F.collect_list(lk).alias("_l"), F.count(F.lit(1)).alias("n"))
-
-    def fold(z, l):
-        nz = F.transform(
-            F.sequence(F.lit(0), F.size(z) + 1),
-            lambda k: F.coalesce(F.get(z, k), F.lit(0.0)) * l[0]
-            + 2 * F.coalesce(F.get(z, k - 1), F.lit(0.0)) * l[1]
-            + F.coalesce(F.get(z, k - 2), F.lit(0.0)) * l[2],
-        )
-        tot = F.aggregate(nz, F.lit(0.0), lambda a, x: a + x)
-        return F.transform(nz, lambda x: F.when(tot > 0, x / tot).otherwise(x))
-
-    z = F.aggregate(F.col("_l"), F.array(F.lit(1.0)), fold)
-    two_n = F.col("n") * 2
-
-    def log_binom(k):
-        # log C(2n, k) as a sum of logs
-        return F.aggregate(F.sequence(F.lit(1), F.greatest(k, F.lit(1))), F.lit(0.0),
-                           lambda a, i: a + F.when(i <= k, F.log((two_n - k + i) / i)).otherwise(0.0))
-
-    prior0 = 1.0 - F.aggregate(F.sequence(F.lit(1), two_n), F.lit(0.0), lambda a, i: a + F.lit(theta) / i)
-    post = F.transform(
-        z,
-        lambda x, k: x / F.exp(log_binom(k)) * F.when(k == 0, prior0).otherwise(F.lit(theta) / k),
-    )
-    tot = F.aggregate(post, F.lit(0.0), lambda a, x: a + x)
-    p0 = F.get(post, 0) / tot
-    qual = F.when(p0 > 0, -10 * F.log10(p0)).otherwise(F.lit(3000.0))
-    return per.select("contig", "pos", F.col("n").cast("int").alias("n_called"), qual.alias("qual"))
+    return per.select("contig", "pos", F.col("n").cast("int").alias("n_called"), quality("_l").alias("qual"))
 
 
 # Meta lines that open a multi-sample VCF, in file order.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varloom.functions.seq import stripped
 from varloom.operators.ordered import running_totals
 
 UNIT = ["sample", "stage", "contig", "start", "end"]
@@ -131,7 +132,7 @@ def merge_plan(inputs: DataFrame, n: int = 500) -> DataFrame:
 def completeness(sheet_samples: DataFrame, aligned_samples: DataFrame, gvcf_samples: DataFrame) -> DataFrame:
     """Per distinct sample name (trimmed): in_sheet, has_alignments, has_gvcf."""
     def tag(df: DataFrame, flag: str) -> DataFrame:
-        return df.select(F.trim("sample").alias("sample")).filter(F.col("sample").isNotNull()).distinct().withColumn(
+        return df.select(stripped("sample").alias("sample")).filter(F.col("sample").isNotNull()).distinct().withColumn(
             flag, F.lit(True)
         )
 

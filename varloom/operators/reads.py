@@ -62,7 +62,7 @@ def read_groups(lanes: DataFrame, fastq_lines: DataFrame) -> DataFrame:
     """Read group of each lane from line 1 of its R1 file: ID = first four
     ':'-fields of the trimmed header joined by '_' with '@' removed, SM = sample,
     LB = ID_sample, PL = ILLUMINA."""
-    first = fastq_lines.filter(F.col("line_no") == 1).select(F.col("file").alias("_f"), F.trim("line").alias("header"))
+    first = fastq_lines.filter(F.col("line_no") == 1).select(F.col("file").alias("_f"), sq.stripped("line").alias("header"))
     j = lanes.join(first, lanes["r1_file"] == first["_f"])
     rg_id = F.replace(F.array_join(F.slice(F.split("header", ":"), 1, 4), "_"), F.lit("@"), F.lit(""))
     out = j.select(*LANE, "header", rg_id.alias("rg_id"), F.col("sample").alias("sm"))

@@ -49,8 +49,9 @@ def align_reads(mates: DataFrame, read_groups: DataFrame, chunks: DataFrame) ->
     r = m.join(mate_view, LANE + ["ordinal", "mate"], "left")
     mapped = F.col("contig").isNotNull()
     mate_mapped = F.col("mate_contig").isNotNull()
+    proper = (F.col("contig") == F.col("mate_contig")) & (F.col("strand") != F.col("_mstrand"))
     flag = (
-        F.lit(1) + F.when(mapped & mate_mapped, 2).otherwise(0) + F.when(~mapped, 4).otherwise(0)
+        F.lit(1) + F.when(proper, 2).otherwise(0) + F.when(~mapped, 4).otherwise(0)
         + F.when(~mate_mapped, 8).otherwise(0) + F.when(F.col("strand") == "-", 16).otherwise(0)
         + F.when(F.col("_mstrand") == "-", 32).otherwise(0) + F.when(F.col("mate") == 1, 64).otherwise(128)
     )
@@ -61,9 +62,9 @@ def align_reads(mates: DataFrame, read_groups: DataFrame, chunks: DataFrame) ->
     rev = F.col("strand") == "-"
     return r.select(
         "sample", F.col("library_tag").alias("library"), "rg_id", "name", flag.alias("flag"), "mate",
-        "contig", "pos", F.when(mapped, F.col("pos") + F.length("seq")).alias("end"),
+        "contig", "pos", F.when(mapped, F.col("pos") + F.length("seq") - F.col("clip_left") - F.col("clip_right")).alias("end"),
         F.coalesce(F.col("strand"), F.lit("+")).alias("strand"), "mapq",
-        F.when(mapped, F.concat(F.length("seq").cast("string"), F.lit("M"))).otherwise(F.lit("*")).alias("cigar"),
+        F.when(mapped, kmers.cigar(F.length("seq"))).otherwise(F.lit("*")).alias("cigar"),
         "mate_contig", "mate_pos", tlen.cast("bigint").alias("tlen"),
         F.when(rev, sq.revcomp(F.col("seq"))).otherwise(F.col("seq")).alias("seq"),
         F.when(rev, F.reverse(F.col("qual"))).otherwise(F.col("qual")).alias("qual"),
@@ -78,9 +79,11 @@ def finish(aligned: DataFrame, contigs: DataFrame, min_mapq: int = 20) -> DataFr
 
 
 def call(finished: DataFrame, chunks: DataFrame, contigs: DataFrame, window_kb: int = 100,
-         max_reads: int = 50, heterozygosity: float = 0.01, resolution: str = "bp") -> DataFrame:
+         max_reads: int = 0, heterozygosity: float = 0.01, resolution: str = "bp") -> DataFrame:
     """gVCF records per sample and window from finished alignments."""
-    reads = al.downsample_start(finished.filter(~F.col("is_dup")), max_reads)
+    reads = finished.filter(~F.col("is_dup"))
+    if max_reads:
+        reads = al.downsample_start(reads, max_reads)
     calls = calling.genotype_likelihoods(cov.aligned_bases(reads), chunks, heterozygosity)
     windows = intervals.tile_windows(contigs, window_kb)
     return calling.reference_confidence(calls, windows, window_kb, resolution)

@@ -184,7 +184,7 @@ def base_at(sites: DataFrame, chunks: DataFrame, chunk: int = 4096, out_col: str
     null where the genome has no such position."""
     c = chunks.select(F.col("contig").alias("_cc"), F.col("chunk").alias("_ck"), F.col("seq").alias("_cs"))
     joined = sites.join(
-        c, (sites["contig"] == c["_cc"]) & (F.expr(f"`{pos_col}` div {chunk}") == c["_ck"]), "left"
+        c, (sites["contig"] == c["_cc"]) & (F.col(pos_col) >= 0) & (F.expr(f"`{pos_col}` div {chunk}") == c["_ck"]), "left"
     )
     base = F.substring(F.col("_cs"), (F.col(pos_col) % chunk + 1).cast("int"), 1)
     return joined.withColumn(out_col, F.nullif(base, F.lit(""))).drop("_cc", "_ck", "_cs")

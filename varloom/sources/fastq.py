@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.functions.seq import stripped
+
 
 def _assembled(fastq_lines: DataFrame) -> DataFrame:
     slot = (F.col("line_no") - 1) % 4
@@ -68,7 +70,7 @@ def clean_sheet(sheet: DataFrame, fastq_lines: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     clean = sheet.select(
-        F.trim("sample").alias("sample"), F.trim("library").alias("library"), "lane", "flowcell", "r1_file",
+        stripped("sample").alias("sample"), stripped("library").alias("library"), "lane", "flowcell", "r1_file",
         "r2_file", F.upper("platform").alias("platform"),
     ).distinct()
     n = F.count(F.lit(1)).over(Window.partitionBy("sample", "library", "lane"))
