@@ -209,3 +209,25 @@ def test_read_qc_stream_any_arrival_order(spark, sf0001):
     got = sorted(map(tuple, rs.read_totals(spark, out).collect()))
     want = rs.per_file(rs.record_figures(fastq.read_fastq(lines)))
     assert got == sorted(map(tuple, want.collect()))
+
+
+def test_missing_files_by_hand(spark):
+    sheet = spark.createDataFrame([("s\t", "l", 1, "a", "b"), ("s", "l", 1, "a", "b"), ("s", "l", 2, "a", "x"), ("t", "m", 1, "y", "y")],
+                                  "sample string, library string, lane int, r1_file string, r2_file string")
+    lines = spark.createDataFrame([("a", ""), ("a", "@"), ("b", None)], "file string, line string")
+    assert sorted(map(tuple, fastq.missing_files(sheet, lines).collect())) == [
+        ("s", "l", 2, "a", "x", False, True), ("t", "m", 1, "y", "y", True, True)]
+
+
+def test_reports_add_up(spark, sf0001):
+    from varloom.jobs import gvcf as G
+    from varloom.jobs import reads as R
+
+    report = R.pair_report(spark, sf0001).collect()
+    assert sum(r.ok + r.orphan_r1 + r.orphan_r2 + r.name_mismatch for r in report) == R.pair_mates(spark, sf0001).count()
+    assert len(report) == R.sample_sheet_clean(spark, sf0001).count()
+    dropped = sum(r.records for r in G.gvcf_unknown_contigs(spark, sf0001).collect())
+    assert dropped > 0 and dropped + G.contig_semi(spark, sf0001).count() == G.gvcf_read(spark, sf0001).count()
+    bad = R.fastq_quarantine(spark, sf0001).collect()
+    assert {r.reason for r in bad} >= {"truncated", "bad_header", "length_mismatch"}
+    assert all(1 <= len(r.lines) <= 4 and (r.reason == "truncated") == (len(r.lines) < 4) for r in bad)

@@ -104,6 +104,11 @@ def vcf_export(spark: SparkSession, root: str) -> DataFrame:
                            vcf.file_samples(lines))
 
 
+def gvcf_unknown_contigs(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample and contig the records that the import drops, as the genome lacks the contig."""
+    return gv.off_genome_counts(gvcf_records(spark, root), contigs(spark, root))
+
+
 def cohort_import(spark: SparkSession, root: str) -> DataFrame:
     """Cohort table rows: genome-contig records of all samples, one per (sample, contig, pos)."""
     recs = genome_records(spark, root)

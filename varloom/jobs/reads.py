@@ -26,8 +26,23 @@ def fastq_reads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fastq_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Malformed FASTQ records with their reason."""
-    return fastq.quarantine(Tables(spark, root).fastq_lines)
+    """Malformed FASTQ records of all read files, with their reason and lines."""
+    t = Tables(spark, root)
+    return fastq.quarantine(t.fastq_lines.unionByName(t.delivery_fastq_lines))
+
+
+def sheet_missing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Lanes of both sheets whose read files have not arrived, to be chased before trimming."""
+    t = Tables(spark, root)
+    return fastq.missing_files(t.sample_sheet.unionByName(t.delivery_sheet), t.fastq_lines.unionByName(t.delivery_fastq_lines))
+
+
+def pair_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per sheet lane the numbers of sound pairs, orphans and mates that disagree in name."""
+    t = Tables(spark, root)
+    counts = rd.pair_report(_pairs(t))
+    lanes = _lanes(t).select("sample", "library", "lane")
+    return lanes.join(counts, lanes.columns, "left").fillna(0, ["ok", "orphan_r1", "orphan_r2", "name_mismatch"])
 
 
 def sample_sheet_clean(spark: SparkSession, root: str) -> DataFrame:

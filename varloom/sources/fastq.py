@@ -52,9 +52,11 @@ def read_fastq(fastq_lines: DataFrame, keep_header: bool = False) -> DataFrame:
 
 
 def quarantine(fastq_lines: DataFrame) -> DataFrame:
-    """Malformed records: file, ordinal, reason."""
-    rec = _assembled(fastq_lines).withColumn("reason", _reason())
-    return rec.filter(F.col("reason").isNotNull()).select("file", "ordinal", "reason")
+    """Malformed records: file, ordinal, reason and their lines as written."""
+    bad = _assembled(fastq_lines).withColumn("reason", _reason()).filter(F.col("reason").isNotNull())
+    lines = fastq_lines.select("file", F.expr("(line_no - 1) div 4").alias("ordinal"), "line_no", "line")
+    return lines.join(bad.select("file", "ordinal", "reason"), ["file", "ordinal"]).groupBy("file", "ordinal", "reason").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]).alias("lines"))
 
 
 def file_records(fastq_lines: DataFrame) -> DataFrame:
@@ -92,8 +94,11 @@ def clean_sheet(sheet: DataFrame, fastq_lines: DataFrame) -> DataFrame:
     )
 
 
-def missing_files(lanes: DataFrame) -> DataFrame:
-    """Lanes whose R1 or R2 file has no lines."""
-    return lanes.filter((F.col("n_r1") == 0) | (F.col("n_r2") == 0)).select(
-        "sample", "library", "lane", "r1_file", "r2_file", "n_r1", "n_r2"
-    )
+def missing_files(sheet: DataFrame, fastq_lines: DataFrame) -> DataFrame:
+    """Sheet lanes with a read file that has no line at all, and which of the two it is."""
+    lanes = sheet.select(stripped("sample").alias("sample"), stripped("library").alias("library"), "lane", "r1_file", "r2_file").distinct()
+    arrived = fastq_lines.select("file").distinct()
+    r1, r2 = (arrived.select(F.col("file").alias(f"{r}_file"), F.lit(False).alias(f"{r}_missing")) for r in ("r1", "r2"))
+    seen = lanes.join(r1, "r1_file", "left").join(r2, "r2_file", "left")
+    return seen.select("sample", "library", "lane", "r1_file", "r2_file", F.coalesce("r1_missing", F.lit(True)).alias("r1_missing"),
+                       F.coalesce("r2_missing", F.lit(True)).alias("r2_missing")).filter("r1_missing or r2_missing")

@@ -17,6 +17,8 @@ SCHEMAS = {
     "interval_lines": ["line_id", "line"],
     "sample_sheet": ["entry_id", "sample", "library", "lane", "flowcell", "r1_file", "r2_file", "platform"],
     "fastq_lines": ["line_id", "file", "line_no", "line"],
+    "delivery_sheet": ["entry_id", "sample", "library", "lane", "flowcell", "r1_file", "r2_file", "platform"],
+    "delivery_fastq_lines": ["line_id", "file", "line_no", "line"],
     "sam_lines": ["line_id", "file", "line"],
     "gvcf_lines": ["line_id", "file", "line"],
     "unit_ledger": ["entry_id", "sample", "stage", "contig", "start", "end", "window_kb", "output",
