@@ -24,7 +24,7 @@ class WordTable(dict):
     to the vocabulary directly. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, path: str, most_words: int = 350_000):
+    def __init__(self, path: str, most_words: int = 250_000):
         from tokenizers import Tokenizer
 
         super().__init__()
