@@ -104,7 +104,7 @@ class WordEncoder(WordTable):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def of_units(self, units: str) -> bytes:
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(units)]).tobytes()
+        return array("I", [t.id for t in self.split_units(units)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(self.values_of(text))

@@ -29,10 +29,11 @@ class WordTable(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.split_units = self.tokenizer.model.tokenize
         self.most_words = most_words
         self.earlier: dict = {}
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.by_word = ids("a b\n c") == ids("a") + ids("b") + ids("c")
+        self.by_word = ids("a b\nc") == ids("a") + ids("b") + ids("c")
         self.any_case = ids("THE") == ids("the") and ids("the,") == ids("the") + ids(",")
 
     def of_text(self, text: str):
@@ -44,20 +45,24 @@ class WordTable(dict):
         raise NotImplementedError
 
     def __missing__(self, word: str):
-        stem = word.rstrip(MARKS)
-        if word in self.earlier:
-            found = self.earlier[word]
-        elif not self.any_case or not stem.isalpha() or not is_normalized("NFC", stem) or not UNEVEN.isdisjoint(stem):
-            found = self.of_text(word)
-        elif len(stem) < len(word):
-            found = self[stem] + self[word[len(stem) :]]
-        elif stem != stem.lower():
-            found = self[stem.lower()]
-        else:
-            found = self.of_units(word.encode().decode("latin-1").translate(BYTE_UNITS))
+        found = self.earlier.get(word)
+        if found is None:
+            plain = self.any_case and word.isascii() and word.isalpha() and word.islower()
+            found = self.of_units(word) if plain else self.of_forms(word)
         self[word] = found
         return found
 
+    def of_forms(self, word: str):
+        """The value of a word with capitals, marks, accents or other signs."""
+        stem = word.rstrip(MARKS)
+        if not self.any_case or not stem.isalpha() or not is_normalized("NFC", stem) or not UNEVEN.isdisjoint(stem):
+            return self.of_text(word)
+        if len(stem) < len(word):
+            return self[stem] + self[word[len(stem) :]]
+        if stem != stem.lower():
+            return self[stem.lower()]
+        return self.of_units(word.encode().decode("latin-1").translate(BYTE_UNITS))
+
     def values_of(self, text: str) -> Iterable:
         """Values of the text's words, in order."""
         if not self.by_word:
@@ -65,4 +70,4 @@ class WordTable(dict):
         if len(self) > self.most_words:
             self.earlier = dict(self)
             self.clear()
-        return map(self.__getitem__, text.split(" "))
+        return map(self.__getitem__, text.replace("\n", " ").split(" "))
