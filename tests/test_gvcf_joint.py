@@ -176,3 +176,33 @@ def test_site_quality_of_a_large_cohort():
     one = joint.site_quality([(1.0, 1e-3, 1e-9)] * 1999 + [(1e-12, 1.0, 1e-12)], 0.01)
     many = joint.site_quality([(1e-9, 1e-3, 1.0)] * 2000, 0.01)
     assert 0 <= absent < 1 and 50 < one < 120 and 170_000 < many < 181_000
+
+
+def test_joint_calls_by_hand(spark):
+    nr, likely = "<NON_REF>", [90, 60, 50, 40, 0, 30, 95, 96, 97, 98]
+    rows = [
+        ("a", "c", 0, 5, 6, "A", ["T", "G", nr], "1/2", 30, 9, None, [1, 5, 3, 0], likely),
+        ("b", "c", 0, 0, 9, "C", [nr], "0/0", 20, 7, None, None, [0, 20, 200]),
+        ("d", "c", 0, 5, 6, "A", ["G", nr], "0/1", 50, 8, None, [4, 4, 0], [0, 12, 80, 70, 75, 90]),  # called 0/1, but 0/0 is likelier
+        ("e", "c", 0, 4, 7, "C", [nr], "0/0", 0, 0, None, None, [0, 0, 0]),
+        ("f", "c", 0, 5, 6, "A", ["T", nr], "1/1", 11, 3, None, None, None),
+    ]
+    recs = _records(spark, rows)
+    (got,) = joint.joint_calls(joint.site_join(recs, recs.select("sample").distinct())).collect()
+    # G has 3 + 4 reads, T has 5
+    assert (got.ref, got.alts, got.ac, got.an, got.dp) == ("A", ["G", "T"], [1, 3], 8, 27)
+    calls = {s: (c.gt, c.gq, c.pl) for s, c in got.gts.items()}
+    assert calls == {
+        "a": ("1/2", 30, [90, 40, 30, 60, 0, 50]), "b": ("0/0", 20, [0, 20, 200, 20, 200, 200]),
+        "d": ("0/0", 12, [0, 12, 80, 70, 75, 90]), "e": ("./.", 0, [0] * 6), "f": ("2/2", 11, None)}
+    assert got.qual > 20
+    chunks = spark.createDataFrame([("c", 0, 0, "CCCCCACCCG")], "contig string, contig_idx int, chunk long, seq string")
+    rest = {r.pos: r for r in joint.reference_sites(recs, chunks).collect()}
+    assert sorted(rest) == [0, 1, 2, 3, 4, 6, 7, 8] and all(r.ref == "C" and r.alts == [] for r in rest.values())
+    assert rest[4].an == 4 and set(rest[4].gts) == {"b", "e"} and rest[8].dp == 7
+
+
+def test_all_sites_hold_every_covered_position(spark, sf0001):
+    got = G.genotype_cohort_all_sites(spark, sf0001).select("contig", "pos").collect()
+    covered = {(r.contig, p) for r in G.genome_records(spark, sf0001).collect() for p in range(r.pos, r.end)}
+    assert len(got) == len(set(got)) and set(map(tuple, got)) == covered

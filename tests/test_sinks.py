@@ -83,10 +83,10 @@ def test_import_cohort_is_idempotent_and_pruned(spark):
 
 def test_vcf_lines(spark):
     rows = spark.createDataFrame(
-        [("c2", 1, 4, "A", ["G"], [1], 4, [0.25], 9, 31.5, {"s2": "0/1", "s1": "0/0"}),
-         ("c1", 0, 0, "C", ["T", "G"], [2, 1], 4, [0.5, 0.25], 12, 50.0, {"s2": "1/2"})],
+        [("c2", 1, 4, "A", ["G"], [1], 4, [0.25], 9, 31.5, {"s2": ("0/1", 40, 5, [40, 0, 50]), "s1": ("0/0", 9, 4, None)}),
+         ("c1", 0, 0, "C", ["T", "G"], [2, 1], 4, [0.5, 0.25], 12, 50.0, {"s2": ("1/2", None, None, None)})],
         "contig string, contig_idx int, pos long, ref string, alts array<string>, ac array<int>, an int, "
-        "af array<double>, dp long, qual double, gts map<string,string>",
+        "af array<double>, dp long, qual double, gts map<string,struct<gt:string,gq:int,dp:int,pl:array<int>>>",
     )
     samples = spark.createDataFrame([("s2",), ("s1",)], "sample string")
     contigs = spark.createDataFrame([("c1", 0, 10), ("c2", 1, 20)], "contig string, contig_idx int, length long")
@@ -95,5 +95,5 @@ def test_vcf_lines(spark):
     assert got[len(joint.VCF_HEADER):len(joint.VCF_HEADER) + 2] == ["##contig=<ID=c1,length=10>",
                                                                    "##contig=<ID=c2,length=20>"]
     assert got[-3] == "\t".join(joint.VCF_FIXED + ("s1", "s2"))
-    assert got[-2] == "c1\t1\t.\tC\tT,G\t50.00\t.\tAC=2,1;AN=4;AF=0.5000,0.2500;DP=12\tGT\t./.\t1/2"
-    assert got[-1] == "c2\t5\t.\tA\tG\t31.50\t.\tAC=1;AN=4;AF=0.2500;DP=9\tGT\t0/0\t0/1"
+    assert got[-2] == "c1\t1\t.\tC\tT,G\t50.00\t.\tAC=2,1;AN=4;AF=0.5000,0.2500;DP=12\tGT:GQ:DP:PL\t./.:.:.:.\t1/2:.:.:."
+    assert got[-1] == "c2\t5\t.\tA\tG\t31.50\t.\tAC=1;AN=4;AF=0.2500;DP=9\tGT:GQ:DP:PL\t0/0:9:4:.\t0/1:40:5:40,0,50"

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from varloom.jobs.common import alignments, contigs
 from varloom.operators import alignments as al
 from varloom.operators import gvcf as gv
-from varloom.operators import intervals, joint
-from varloom.sources import fasta, vcf
+from varloom.operators import intervals, joint, ledger
+from varloom.session import scratch_dir
+from varloom.sinks import files
+from varloom.sources import vcf
+from varloom.sources.cohort import read_cohort
 from varloom.jobs import common
+from varloom.jobs.ledger import cohort_completeness
 from varloom.tables import Tables
 
 
@@ -150,23 +154,31 @@ def cohort_af_em(spark: SparkSession, root: str) -> DataFrame:
 
 
 def joint_genotype(spark: SparkSession, root: str) -> DataFrame:
-    """Joint QUAL with merged alleles and counts per cohort site."""
-    sj = site_join(spark, root)
-    q = joint.joint_quality(sj).drop("n_called")
-    return joint.allele_counts(sj).join(q, ["contig", "pos"], "left")
+    """Per cohort site the joint QUAL, allele counts and every sample's call made anew."""
+    return joint.joint_calls(site_join(spark, root))
+
+
+def cohort_store(spark: SparkSession, root: str) -> str:
+    """Import every sample's genome-contig gVCF records into a new cohort store; its path."""
+    path = scratch_dir(spark, "cohort")
+    files.import_cohort(spark, cohort_import(spark, root), path)
+    return path
 
 
 def genotype_cohort(spark: SparkSession, root: str, all_sites: bool = False) -> DataFrame:
-    """Jointly genotyped multi-sample records: variant sites (any alternate
-    allele counted), or every cohort site with `all_sites`."""
-    sj = site_join(spark, root)
-    rows = joint.allele_counts(sj).join(joint.joint_quality(sj).drop("n_called"), ["contig", "pos"], "left")
-    rows = rows.join(joint.genotype_matrix(sj).select("contig", "pos", "gts"), ["contig", "pos"], "left")
-    return rows if all_sites else rows.filter(F.exists("ac", lambda x: x > 0))
+    """Import all samples into a cohort store and call its sites jointly: those
+    where a new call has an alternate allele, or with `all_sites` every covered
+    position. Fails if a sample of the sheet has no gVCF."""
+    ledger.require_gvcfs(cohort_completeness(spark, root)).agg(F.max("sample")).collect()
+    recs = read_cohort(spark, cohort_store(spark, root))
+    rows = joint.joint_calls(joint.site_join(recs, gvcf_samples(spark, root)))
+    if all_sites:
+        return rows.unionByName(joint.reference_sites(recs, common.chunks(spark, root)))
+    return rows.filter(F.exists("ac", lambda x: x > 0))
 
 
 def genotype_cohort_all_sites(spark: SparkSession, root: str) -> DataFrame:
-    """Joint records of every cohort site, those with no alternate allele counted included."""
+    """Joint records of every covered position, variant or not."""
     return genotype_cohort(spark, root, all_sites=True)
 
 

@@ -31,23 +31,16 @@ def write_alignments(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def cohort_store(spark: SparkSession, root: str) -> str:
-    """Import every sample's genome-contig gVCF records into a new cohort store; its path."""
-    path = _fresh(spark, "cohort")
-    files.import_cohort(spark, gvcf_jobs.cohort_import(spark, root), path)
-    return path
-
-
 def write_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Cohort store after importing all samples twice (the second import adds nothing), read back."""
-    path = cohort_store(spark, root)
+    path = gvcf_jobs.cohort_store(spark, root)
     files.import_cohort(spark, gvcf_jobs.cohort_import(spark, root), path)
     return spark.read.parquet(path)
 
 
 def read_cohort(spark: SparkSession, root: str, contig_names=None) -> DataFrame:
     """Cohort records of the given contigs (all when None) from a fresh store."""
-    return scan_cohort(spark, cohort_store(spark, root), contig_names)
+    return scan_cohort(spark, gvcf_jobs.cohort_store(spark, root), contig_names)
 
 
 def joint_vcf_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -157,7 +157,7 @@ def _read_table(t: Tables) -> DataFrame:
     for mate, which in ((1, "r1"), (2, "r2")):
         part = rd.lane_reads(lanes, reads, which).withColumn("mate", F.lit(mate))
         out = part if out is None else out.unionByName(part)
-    return out.withColumn("read_id", F.xxhash64("file", "ordinal"))
+    return out.withColumn("read_id", F.struct("file", "ordinal"))
 
 
 def kmer_place(spark: SparkSession, root: str) -> DataFrame:

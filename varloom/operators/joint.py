@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varloom.sources.fasta import base_at
 from varloom.sources.vcf import gt_alleles, is_nocall, is_variant
 
 SITE_BIN = 10_000
@@ -255,20 +256,100 @@ def site_quality(likelihoods: list, theta: float) -> float:
     return float(10 / np.log(10) * np.logaddexp(0.0, variant - none - np.log(ref_prior)))
 
 
-def joint_quality(sj: DataFrame, heterozygosity: float = 0.01) -> DataFrame:
-    """Per site: n_called and QUAL from the allele-count posterior (Li 2011) over
-    the called samples' likelihoods of 0, 1 and 2 copies of the first alternate
-    allele, with prior theta / k for k >= 1 copies in the cohort."""
+def recalled(sj: DataFrame) -> DataFrame:
+    """Every sample's call at every site, made anew on the site's merged alleles:
+    contig, contig_idx, pos, ref, alts, sample, gt, gq, dp, pl and copies.
+
+    The record's likelihoods are read for each pair of merged alleles; an allele
+    that the record lacks counts as <NON_REF>. The most likely pair is the
+    genotype and its lead over the next one the quality (at most 99); without
+    any lead of one pair over the others it is './.'. A record without
+    likelihoods keeps its genotype. copies: least Phred likelihood with 0, 1
+    and 2 alternate copies, null if there are no likelihoods."""
+    alts = merged_alleles(sj).select("contig", "pos", "ref", "alts")
+    j = sj.join(alts, ["contig", "pos"])
+    place = lambda allele: F.nullif(F.array_position("rec_alt", allele), F.lit(0))
+    j = j.withColumn("_own", F.concat(F.array(F.lit(0).cast("bigint")), F.transform(
+        "alts", lambda a: F.coalesce(place(a), place(F.lit("<NON_REF>"))))))
+
+    def likelihood(x: Column, y: Column) -> Column:
+        high, low = F.when(x >= y, x).otherwise(y), F.when(x >= y, y).otherwise(x)
+        return F.get("rec_pl", (high * (high + 1) / 2 + low).cast("int"))
+
+    def pairs_up_to(x: Column, k: Column) -> Column:
+        return F.transform(F.slice("_own", F.lit(1), k + 1), lambda y, i: F.struct(
+            likelihood(x, y).alias("pl"), (k * (k + 1) / 2 + i).cast("int").alias("rank"),
+            F.concat_ws("/", i.cast("string"), k.cast("string")).alias("gt"),
+            ((i > 0).cast("int") + (k > 0).cast("int")).alias("copies")))
+
+    j = j.withColumn("_pairs", F.flatten(F.transform("_own", pairs_up_to)))
+    j = j.withColumn("_known", F.array_sort(F.filter("_pairs", lambda p: p["pl"].isNotNull())))
+    best, least = F.get("_known", 0), F.get("_known", 0)["pl"]
+    informed = F.element_at("_known", -1)["pl"] > least
+    kept = F.when(F.col("source") == "variant", F.array_join(
+        F.transform(_mapped_gt_codes(F.col("gt"), F.col("rec_alt"), F.col("alts")),
+                    lambda c: F.coalesce(c.cast("string"), F.lit("."))), "/")).when(
+        F.col("source") == "block", "0/0").otherwise("./.")
+    some = F.size("_known") > 0
+    return j.select(
+        "contig", "contig_idx", "pos", "ref", "alts", "sample",
+        F.when(~some, kept).when(informed, best["gt"]).otherwise("./.").alias("gt"),
+        F.when(some, F.least(F.lit(99), F.get("_known", 1)["pl"] - least)).otherwise(F.col("gq")).alias("gq"), "dp",
+        F.when(some, F.transform("_pairs", lambda p: p["pl"] - least)).alias("pl"),
+        F.when(some, F.transform(F.array(*map(F.lit, range(3))), lambda n: F.array_min(
+            F.transform(F.filter("_known", lambda p: p["copies"] == n), lambda p: p["pl"])))).alias("copies"),
+    )
+
+
+def _with_counts(sites: DataFrame) -> DataFrame:
+    """Adds ac, an and af, counted in the genotypes of `gts`."""
+    alleles = F.flatten(F.transform(F.map_values("gts"), lambda c: gt_alleles(c["gt"])))
+    sites = sites.withColumn("_alleles", F.filter(alleles, lambda a: a != "."))
+    sites = sites.withColumn("an", F.size("_alleles")).withColumn("ac", F.transform(
+        "alts", lambda _, i: F.size(F.filter("_alleles", lambda a: a == (i + 1).cast("string")))))
+    return sites.withColumn("af", F.transform("ac", lambda n: F.when(F.col("an") > 0, n / F.col("an")))).drop("_alleles")
+
+
+JOINT_COLUMNS = ["contig", "contig_idx", "pos", "ref", "alts", "ac", "an", "af", "dp", "qual", "gts"]
+
+
+def joint_calls(sj: DataFrame, heterozygosity: float = 0.01) -> DataFrame:
+    """One record per site: merged alleles, counts, depth, QUAL and every
+    sample's new call (`gts`: sample to gt, gq, dp, pl).
+
+    QUAL comes from the allele-count posterior (Li 2011) over the samples'
+    likelihoods of 0, 1 and 2 alternate copies, with prior theta / k for k >= 1
+    copies in the cohort."""
     theta = float(heterozygosity)
 
     @F.pandas_udf("double")
     def quality(sites: pd.Series) -> pd.Series:
-        return sites.map(lambda likelihoods: site_quality(likelihoods, theta))
-
-    use = sj.filter(F.col("source").isin("variant", "block") & (F.size("rec_pl") >= 3))
-    lk = F.transform(F.slice("rec_pl", 1, 3), lambda p: F.pow(F.lit(10.0), -p / 10.0))
-    per = use.groupBy("contig", "pos").agg(F.collect_list(lk).alias("_l"), F.count(F.lit(1)).alias("n"))
-    return per.select("contig", "pos", F.col("n").cast("int").alias("n_called"), quality("_l").alias("qual"))
+        return sites.map(lambda samples: site_quality([10.0 ** (-np.asarray(s, float) / 10) for s in samples], theta)
+                         if len(samples) else None)
+
+    calls = recalled(sj)
+    full = F.size("copies") == F.size(F.filter("copies", lambda c: c.isNotNull()))
+    sites = calls.groupBy("contig", "contig_idx", "pos", "ref", "alts").agg(
+        F.coalesce(F.sum("dp"), F.lit(0)).cast("bigint").alias("dp"), F.collect_list(F.when(full, F.col("copies"))).alias("_copies"),
+        F.map_from_entries(F.collect_list(F.struct("sample", F.struct("gt", "gq", "dp", "pl")))).alias("gts"))
+    return _with_counts(sites).withColumn("qual", quality("_copies")).select(JOINT_COLUMNS)
+
+
+def reference_sites(recs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Joint records of the covered positions where no sample has a variant:
+    no alternate allele, no QUAL, and the calls of the samples that cover them.
+    Of records that overlap, the one that starts last counts."""
+    cover = recs.filter(~is_variant(F.col("gt")) & (F.col("end") > F.col("pos"))).select(
+        "contig", "contig_idx", "sample", (-F.col("pos")).alias("_from"), F.struct("gt", "gq", "dp", "pl").alias("_call"),
+        F.explode(F.sequence(F.col("pos"), F.col("end") - 1)).alias("pos"))
+    cover = cover.join(variant_sites(recs), ["contig", "contig_idx", "pos"], "left_anti")
+    sites = cover.groupBy("contig", "contig_idx", "pos").agg(
+        F.array_sort(F.collect_list(F.struct("sample", "_from", "_call"))).alias("_all"))
+    first = F.filter("_all", lambda c, i: (i == 0) | (c["sample"] != F.get("_all", i - 1)["sample"]))
+    sites = sites.withColumn("gts", F.map_from_entries(F.transform(first, lambda c: F.struct(c["sample"], c["_call"]))))
+    sites = sites.withColumn("alts", F.array().cast("array<string>")).withColumn("qual", F.lit(None).cast("double"))
+    depth = F.aggregate(F.map_values("gts"), F.lit(0).cast("bigint"), lambda n, c: n + F.coalesce(c["dp"], F.lit(0)))
+    return _with_counts(base_at(sites.withColumn("dp", depth), chunks, out_col="ref")).select(JOINT_COLUMNS)
 
 
 # Meta lines that open a multi-sample VCF, in file order.
@@ -279,6 +360,9 @@ VCF_HEADER = (
     '##INFO=<ID=AF,Number=A,Type=Float,Description="Allele frequency, for each ALT allele">',
     '##INFO=<ID=DP,Number=1,Type=Integer,Description="Combined depth across samples">',
     '##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">',
+    '##FORMAT=<ID=GQ,Number=1,Type=Integer,Description="Genotype quality">',
+    '##FORMAT=<ID=DP,Number=1,Type=Integer,Description="Depth of the sample">',
+    '##FORMAT=<ID=PL,Number=G,Type=Integer,Description="Phred-scaled genotype likelihoods">',
 )
 VCF_FIXED = ("#CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO", "FORMAT")
 
@@ -302,17 +386,24 @@ def vcf_lines(rows: DataFrame, samples: DataFrame, contigs: DataFrame) -> DataFr
     chrom = names.select(
         F.lit(2).alias("sec"), F.lit(0).cast("bigint").alias("k1"), F.lit(0).cast("bigint").alias("k2"),
         F.concat_ws("\t", *[F.lit(x) for x in VCF_FIXED], F.array_join("_names", "\t")).alias("line"))
-    info = F.concat(
-        F.lit("AC="), F.array_join(F.transform("ac", lambda x: x.cast("string")), ","),
-        F.lit(";AN="), F.col("an").cast("string"),
-        F.lit(";AF="), F.array_join(F.transform("af", lambda x: F.format_string("%.4f", x)), ","),
-        F.lit(";DP="), F.col("dp").cast("string"),
+    per_alt = lambda key, values: F.when(F.size("alts") > 0, F.concat(F.lit(f"{key}="), F.array_join(values, ",")))
+    info = F.concat_ws(
+        ";", per_alt("AC", F.transform("ac", lambda x: x.cast("string"))), F.concat(F.lit("AN="), F.col("an").cast("string")),
+        per_alt("AF", F.transform("af", lambda x: F.format_string("%.4f", x))), F.concat(F.lit("DP="), F.col("dp").cast("string")),
     )
-    gts = F.array_join(F.transform("_names", lambda s: F.coalesce(F.try_element_at("gts", s), F.lit("./."))), "\t")
+    text = lambda c: F.coalesce(c.cast("string"), F.lit("."))
+
+    def call(sample: Column) -> Column:
+        c = F.try_element_at("gts", sample)
+        return F.concat_ws(":", F.coalesce(c["gt"], F.lit("./.")), text(c["gq"]), text(c["dp"]),
+                           F.coalesce(F.array_join(F.transform(c["pl"], text), ","), F.lit(".")))
+
+    gts = F.array_join(F.transform("_names", call), "\t")
     body = rows.crossJoin(F.broadcast(names)).select(
         F.lit(3).alias("sec"), F.col("contig_idx").cast("bigint").alias("k1"), (F.col("pos") + 1).alias("k2"),
         F.concat_ws(
-            "\t", "contig", (F.col("pos") + 1).cast("string"), F.lit("."), "ref", F.array_join("alts", ","),
-            F.coalesce(F.format_string("%.2f", "qual"), F.lit(".")), F.lit("."), info, F.lit("GT"), gts,
+            "\t", "contig", (F.col("pos") + 1).cast("string"), F.lit("."), "ref",
+            F.when(F.size("alts") > 0, F.array_join("alts", ",")).otherwise("."),
+            F.coalesce(F.format_string("%.2f", "qual"), F.lit(".")), F.lit("."), info, F.lit("GT:GQ:DP:PL"), gts,
         ).alias("line"))
     return meta.unionByName(contig_lines).unionByName(chrom).unionByName(body)

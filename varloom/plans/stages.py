@@ -32,7 +32,7 @@ def pair_reads_for_alignment(pairs: DataFrame) -> DataFrame:
             F.col(f"{m}_seq").alias("seq"), F.col(f"{m}_qual").alias("qual"),
         )
         out = part if out is None else out.unionByName(part)
-    return out.withColumn("read_id", F.xxhash64(*LANE, "ordinal", "mate"))
+    return out.withColumn("read_id", F.struct(*LANE, "ordinal", "mate"))
 
 
 def align_reads(mates: DataFrame, read_groups: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -94,10 +94,7 @@ def genotype(records: DataFrame, contigs: DataFrame, heterozygosity: float = 0.0
     QUAL and every sample's genotype."""
     recs = on_genome(records.drop("contig_idx"), contigs)
     samples = records.select("sample").distinct()
-    sj = joint.site_join(recs, samples)
-    rows = joint.allele_counts(sj).join(joint.joint_quality(sj, heterozygosity).drop("n_called"),
-                                        ["contig", "pos"], "left")
-    rows = rows.join(joint.genotype_matrix(sj).select("contig", "pos", "gts"), ["contig", "pos"], "left")
+    rows = joint.joint_calls(joint.site_join(recs, samples), heterozygosity)
     return rows.filter(F.exists("ac", lambda x: x > 0))
 
 
