@@ -168,6 +168,49 @@ def test_second_run_has_no_pending_units(spark, sf001):
     assert lg.pending_call_units(samples, windows, after).count() == 0
 
 
+def test_resumed_run_calls_only_what_is_missing(spark, sf0001, monkeypatch):
+    from varloom.jobs import calling
+    from varloom.session import scratch_dir
+
+    store = scratch_dir(spark, "resume")
+    with monkeypatch.context() as broken:  # the run breaks off between the outputs and their ledger rows
+        broken.setattr(lg, "commits", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            LJ.resume_units(spark, sf0001, store)
+    units = LJ.resume_units(spark, sf0001, store)
+    assert units.count() > 0 and units.count() == spark.read.parquet(f"{store}/ledger").count()
+    kb = lg.call_window_kb(spark.read.parquet(os.path.join(sf0001, "unit_ledger.parquet"))).first()[0]
+    cols = ["sample", "tile_id", "pos", "gt", "gq", "dp", "pl"]
+    every = calling.call_sample(spark, sf0001, kb).join(units.select("sample", "tile_id"), ["sample", "tile_id"], "left_semi")
+    key = lambda df: sorted(map(repr, df.select(F.col("sample").cast("string"), F.col("tile_id").cast("long"), *cols[2:]).collect()))
+    assert key(spark.read.parquet(f"{store}/calls")) == key(every) != []
+    assert LJ.resume_units(spark, sf0001, store).count() == 0
+
+
+def test_merged_outputs_hold_all_records_in_order(spark, sf0001):
+    from varloom.jobs.common import contigs, genome_records
+    from varloom.session import scratch_dir
+
+    path = scratch_dir(spark, "merged")
+    got = LJ.compact_outputs(spark, sf0001, 3, path).collect()
+    inputs = lg.merge_inputs(spark.read.parquet(os.path.join(sf0001, "unit_ledger.parquet")), contigs(spark, sf0001)).collect()
+    recs = genome_records(spark, sf0001).collect()
+    for sample in {r.sample for r in inputs}:
+        sizes = [sum(r.sample == sample and r.contig == i.contig and i.unit_start <= r.pos < i.unit_end for r in recs)
+                 for i in sorted((i for i in inputs if i.sample == sample), key=lambda i: (i.contig_idx, i.unit_start, i.unit_end))]
+        want, number = [], 0
+        while len(sizes) > 3:
+            parts = [sizes[k : k + 3] for k in range(0, len(sizes), 3)]
+            want += [(number, k, len(p), sum(p), False) for k, p in enumerate(parts)]
+            sizes, number = [sum(p) for p in parts], number + 1
+        want.append((number, 0, len(sizes), sum(sizes), True))
+        assert sorted(tuple(r)[1:] for r in got if r.sample == sample) == want
+        rows = spark.read.parquet(path).where(F.col("sample") == sample).select(
+            F.col("_metadata.file_name").alias("file"), "contig_idx", "unit_start", "unit_end", "pos").toPandas()
+        ordered = rows.sort_values("file", kind="stable").drop(columns="file").values.tolist()
+        assert len(ordered) == want[-1][3] and ordered == sorted(ordered)
+
+
 def test_ledger_streams_equal_batch_and_survive_restart(spark, sf001):
     led = spark.read.parquet(os.path.join(sf001, "unit_ledger.parquet"))
     work = tempfile.mkdtemp(prefix="ledger-stream-")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varloom.jobs.common import contigs
 from varloom.jobs.coverage import counted_reads
@@ -49,3 +50,15 @@ def gvcf_bands(spark: SparkSession, root: str, window_kb: int = 100) -> DataFram
     """GVCF-mode records: consecutive hom-ref positions of one window and one
     GQ band merged into blocks (END, min GQ, min DP); variants pass through."""
     return ref_confidence(spark, root, resolution="banded", window_kb=window_kb)
+
+
+def call_units(spark: SparkSession, root: str, units: DataFrame, window_kb: int) -> DataFrame:
+    """gVCF records of the given (sample, window) units alone. Reads elsewhere
+    are left out before they are taken apart into bases."""
+    size = window_kb * 1000
+    wanted = units.select("sample", "contig", F.expr(f"start div {size}").alias("_window"))
+    reads = counted_reads(spark, root).where("end > pos").withColumn(
+        "_window", F.explode(F.sequence(F.expr(f"pos div {size}"), F.expr(f"(end - 1) div {size}"))))
+    bases = cov.aligned_bases(reads.join(wanted, wanted.columns), "_window").where(f"pos div {size} = _window")
+    calls = calling.genotype_likelihoods(bases.drop("_window"), _chunks(spark, root))
+    return calling.reference_confidence(calls, intervals.tile_windows(contigs(spark, root), window_kb), window_kb)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.operators import alignments as al
+from varloom.operators import gvcf as gv
 from varloom.session import stored
-from varloom.sources import fasta, sam
+from varloom.sources import fasta, sam, vcf
 from varloom.tables import Tables
 
 _STAGE_OUTPUTS: dict[tuple, tuple] = {}
@@ -59,3 +60,13 @@ def marked_alignments(spark: SparkSession, root: str, min_mapq: int = 20) -> Dat
     range-partitioned by coordinate."""
     return stage_output(spark, root, f"marked_{min_mapq}",
                         lambda: al.by_coordinate(al.mark_duplicates(kept_alignments(spark, root, min_mapq))))
+
+
+def gvcf_records(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed gVCF records of every sample (any contig)."""
+    return vcf.read_gvcf(Tables(spark, root).gvcf_lines)
+
+
+def genome_records(spark: SparkSession, root: str) -> DataFrame:
+    """gVCF records on genome contigs, with contig_idx."""
+    return gv.on_genome(gvcf_records(spark, root), contigs(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.jobs.common import alignments, contigs
+from varloom.jobs.common import alignments, contigs, genome_records, gvcf_records
 from varloom.operators import alignments as al
 from varloom.operators import gvcf as gv
 from varloom.operators import intervals, joint, ledger
@@ -18,16 +18,6 @@ from varloom.jobs.ledger import cohort_completeness
 from varloom.tables import Tables
 
 
-def gvcf_records(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed gVCF records of every sample (any contig)."""
-    return vcf.read_gvcf(Tables(spark, root).gvcf_lines)
-
-
-def genome_records(spark: SparkSession, root: str) -> DataFrame:
-    """gVCF records on genome contigs, with contig_idx."""
-    return gv.on_genome(gvcf_records(spark, root), contigs(spark, root))
-
-
 def gvcf_samples(spark: SparkSession, root: str) -> DataFrame:
     """Every sample named by a gVCF file."""
     return vcf.file_samples(Tables(spark, root).gvcf_lines).select("sample").distinct()

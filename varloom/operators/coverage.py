@@ -24,24 +24,25 @@ from varloom.operators.ordered import running_totals
 DEPTH_BLOCK = 1 << 20
 
 
-def aligned_blocks(aln: DataFrame) -> DataFrame:
-    """One row per aligned CIGAR block: sample, contig, strand, ref_start, read_off, len (+ seq, qual)."""
+def aligned_blocks(aln: DataFrame, *more: str) -> DataFrame:
+    """One row per aligned CIGAR block: sample, contig, strand, ref_start, read_off, len (+ seq, qual and the
+    columns `more`)."""
     blocks = aln.filter(F.col("pos").isNotNull() & F.col("contig").isNotNull()).select(
-        "sample", "contig", "strand", "seq", "qual",
+        "sample", "contig", "strand", "seq", "qual", *more,
         F.explode(cg.aligned_blocks(F.col("cigar"), F.col("pos"))).alias("_b"),
     )
     return blocks.select(
-        "sample", "contig", "strand", "seq", "qual",
+        "sample", "contig", "strand", "seq", "qual", *more,
         F.col("_b.ref_start").alias("ref_start"), F.col("_b.read_off").alias("read_off"), F.col("_b.len").alias("len"),
     )
 
 
-def aligned_bases(reads: DataFrame) -> DataFrame:
+def aligned_bases(reads: DataFrame, *more: str) -> DataFrame:
     """One row per aligned read base (CIGAR M/=/X): sample, contig, pos, base
-    (upper case), strand, qual (Phred)."""
-    blocks = aligned_blocks(reads)
+    (upper case), strand, qual (Phred) and the reads' columns `more`."""
+    blocks = aligned_blocks(reads, *more)
     bases = blocks.select(
-        "sample", "contig", "strand", "seq", "qual", "ref_start", "read_off",
+        "sample", "contig", "strand", "seq", "qual", "ref_start", "read_off", *more,
         F.explode(F.sequence(F.lit(0), F.col("len") - 1)).alias("_i"),
     )
     q = F.col("read_off") + F.col("_i") + 1
@@ -52,6 +53,7 @@ def aligned_bases(reads: DataFrame) -> DataFrame:
         F.upper(F.substring(F.col("seq"), q, 1)).alias("base"),
         "strand",
         (F.ascii(F.substring(F.col("qual"), q, 1)) - 33).cast("int").alias("qual"),
+        *more,
     )
 
 

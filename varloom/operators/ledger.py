@@ -8,7 +8,7 @@ commit), so replaying rows never changes a result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varloom.functions.seq import stripped
@@ -129,6 +129,47 @@ def merge_plan(inputs: DataFrame, n: int = 500) -> DataFrame:
     )
 
 
+def merge_inputs(ledger: DataFrame, contigs: DataFrame) -> DataFrame:
+    """Committed calling outputs on genome contigs, numbered per sample in
+    coordinate order: sample, contig, contig_idx, unit_start, unit_end, input_no."""
+    done = latest(ledger).where("stage = 'call' and status = 'committed'").join(
+        F.broadcast(contigs.select("contig", "contig_idx")), "contig")
+    order = Window.partitionBy("sample").orderBy("contig_idx", "start", "end")
+    return done.select("sample", "contig", "contig_idx", F.col("start").alias("unit_start"), F.col("end").alias("unit_end"),
+                       (F.row_number().over(order) - 1).alias("input_no"))
+
+
+def input_records(inputs: DataFrame, records: DataFrame, bin_size: int = 100_000) -> DataFrame:
+    """Each input's gVCF records: those of its sample that start inside it."""
+    last = F.expr(f"greatest(unit_start, unit_end - 1) div {int(bin_size)}")
+    binned = inputs.withColumn("_bin", F.explode(F.sequence(F.expr(f"unit_start div {int(bin_size)}"), last)))
+    found = records.drop("contig_idx").withColumn("_bin", F.expr(f"pos div {int(bin_size)}"))
+    return found.join(binned, ["sample", "contig", "_bin"]).where("unit_start <= pos and pos < unit_end").drop("_bin")
+
+
+def merge_counts(inputs: DataFrame, merged: DataFrame, n: int = 500) -> DataFrame:
+    """`merge_plan` of the inputs with n_records, the records that each chunk puts out."""
+    n = max(int(n), 2)
+    plan = merge_plan(inputs, n)
+    sizes = merged.groupBy("sample", "input_no").agg(F.count(F.lit(1)).alias("_n"))
+    chunk = F.when(F.col("final"), 0).otherwise(F.floor(F.col("input_no") / F.pow(F.lit(float(n)), F.col("round") + 1)))
+    held = sizes.join(plan.select("sample", "round", "final").distinct(), "sample").groupBy(
+        "sample", "round", chunk.cast("int").alias("chunk_no")).agg(F.sum("_n").alias("n_records"))
+    return plan.join(held, ["sample", "round", "chunk_no"], "left").select(
+        "sample", "round", "chunk_no", "n_inputs", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"), "final")
+
+
+def commits(units: DataFrame, ledger: DataFrame, window_kb: int, output: str) -> DataFrame:
+    """Ledger rows that state that the calling units are done, each one attempt
+    after the unit's last. `output` is the folder that holds the units' folders."""
+    tried = ledger.where("stage = 'call'").groupBy("sample", "contig", "start", "end").agg(F.max("attempt").alias("_last"))
+    return units.join(tried, ["sample", "contig", "start", "end"], "left").select(
+        F.xxhash64("sample", "contig", "start", "end", F.lit(output)).alias("entry_id"), "sample", F.lit("call").alias("stage"),
+        "contig", "start", "end", F.lit(int(window_kb)).alias("window_kb"),
+        F.concat(F.lit(f"{output}/sample="), "sample", F.lit("/tile_id="), F.col("tile_id").cast("string")).alias("output"),
+        F.current_timestamp().alias("committed_at"), (F.coalesce("_last", F.lit(-1)) + 1).cast("int").alias("attempt"))
+
+
 def completeness(sheet_samples: DataFrame, aligned_samples: DataFrame, gvcf_samples: DataFrame) -> DataFrame:
     """Per distinct sample name (trimmed): in_sheet, has_alignments, has_gvcf."""
     def tag(df: DataFrame, flag: str) -> DataFrame:

@@ -54,7 +54,22 @@ def write_alignments(aln: DataFrame, contigs: DataFrame, path: str) -> None:
      .partitionBy("sample").parquet(path))
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+def write_units(records: DataFrame, path: str) -> None:
+    """gVCF records as Parquet, one folder per sample and window (tile_id), in
+    position order. Only the folders of windows among `records` are replaced."""
+    unit = ["sample", "tile_id"]
+    (records.repartition(*unit).sortWithinPartitions(*unit, "pos").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*unit).parquet(path))
+
+
+def write_merged(records: DataFrame, path: str) -> None:
+    """Records of many inputs (unit_start, unit_end) as one output per sample, in
+    the order of contig, input and position."""
+    order = ["sample", "contig_idx", "unit_start", "unit_end", "pos"]
+    records.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("sample").parquet(path)
+
+
+def existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -69,7 +84,7 @@ def import_cohort(spark: SparkSession, records: DataFrame, path: str) -> DataFra
     so a rerun after success adds nothing. Rows are range-partitioned by
     (contig, pos) so one large contig is written by many tasks.
     """
-    have = _existing(spark, path)
+    have = existing(spark, path)
     new = records
     if have is not None:
         new = records.join(have.select("sample").distinct(), "sample", "left_anti")
