@@ -97,3 +97,45 @@ def test_vcf_lines(spark):
     assert got[-3] == "\t".join(joint.VCF_FIXED + ("s1", "s2"))
     assert got[-2] == "c1\t1\t.\tC\tT,G\t50.00\t.\tAC=2,1;AN=4;AF=0.5000,0.2500;DP=12\tGT:GQ:DP:PL\t./.:.:.:.\t1/2:.:.:."
     assert got[-1] == "c2\t5\t.\tA\tG\t31.50\t.\tAC=1;AN=4;AF=0.2500;DP=9\tGT:GQ:DP:PL\t0/0:9:4:.\t0/1:40:5:40,0,50"
+
+
+def test_reference_files_are_written_once(spark, sf0001):
+    from varloom.jobs import reference
+    from varloom.session import scratch_dir
+
+    folder = scratch_dir(spark, "reference")
+    reference.prepare_reference(spark, sf0001, folder=folder)
+    outputs = {"genome.dict": reference.write_dict, "genome.fai": reference.write_fai, "windows.bed": reference.write_bed}
+    local = folder.removeprefix("file:")
+    for name, job in outputs.items():
+        text = "".join(open(p).read() for p in _parts(os.path.join(local, name)))
+        assert text.splitlines() == [r.line for r in job(spark, sf0001).orderBy("line_no").collect()] != []
+    contigs = [f"{r.contig}\t0\t{r.length}" for r in common.contigs(spark, sf0001).orderBy("contig_idx").collect()]
+    assert "".join(open(p).read() for p in _parts(os.path.join(local, "contigs.bed"))).splitlines() == contigs
+    before = {p: os.stat(p).st_mtime_ns for p in _parts(local, "*/part-*")}
+    reference.prepare_reference(spark, sf0001, folder=folder)
+    assert before == {p: os.stat(p).st_mtime_ns for p in _parts(local, "*/part-*")}
+
+
+def test_trimmed_libraries_are_written_once(spark, sf0001):
+    import gzip
+    from urllib.parse import unquote
+
+    from varloom.jobs import reads
+    from varloom.session import scratch_dir
+
+    folder = scratch_dir(spark, "libraries")
+    pairs = reads.trim_libraries(spark, sf0001, folder).count()
+    want = {}
+    for r in reads.write_trimmed(spark, sf0001).orderBy("file", "line_no").collect():
+        want.setdefault(r.file, []).append(r.line)
+    got = {}
+    for p in _parts(folder.removeprefix("file:"), "fastq/file=*/part-*"):
+        with gzip.open(p, "rt") as text:
+            got.setdefault(unquote(os.path.basename(os.path.dirname(p)).removeprefix("file=")), []).extend(text.read().splitlines())
+    assert got == want and sum(map(len, got.values())) == 8 * pairs
+    report = spark.read.parquet(f"{folder}/qc").collect()
+    assert sum(r.reads for r in report if r.stage == "after") == 2 * pairs
+    assert len(report) == 2 * len({(r.sample, r.library) for r in report})
+    reads.trim_libraries(spark, sf0001, folder)
+    assert spark.read.text(f"{folder}/fastq").count() == 8 * pairs

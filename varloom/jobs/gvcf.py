@@ -89,13 +89,13 @@ def gvcf_coverage_check(spark: SparkSession, root: str) -> DataFrame:
     return gv.coverage_check(genome_records(spark, root), contigs(spark, root), gvcf_samples(spark, root), chunks)
 
 
-def vcf_export(spark: SparkSession, root: str) -> DataFrame:
-    """Clean gVCF text lines per sample."""
+def vcf_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Clean gVCF text, written to `path` with a folder per sample, in line order."""
     t = Tables(spark, root)
     lines = t.gvcf_lines
     recs = gv.on_genome(vcf.read_gvcf(lines, keep_text=True), contigs(spark, root))
-    return gv.export_lines(lines.filter(F.col("line").startswith("#")), recs, contigs(spark, root),
-                           vcf.file_samples(lines))
+    text = gv.export_lines(lines.filter(F.col("line").startswith("#")), recs, contigs(spark, root), vcf.file_samples(lines))
+    return files.written_text(text, path, "gvcf-text", file_col="sample")
 
 
 def gvcf_unknown_contigs(spark: SparkSession, root: str) -> DataFrame:

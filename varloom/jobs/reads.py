@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from varloom.operators import kmers
 from varloom.operators import reads as rd
-from varloom.sources import fasta, fastq, sam
+from varloom.session import scratch_dir
+from varloom.sinks import files
+from varloom.sources import fastq, sam
 from varloom.jobs import common
 from varloom.tables import Tables
 
@@ -92,11 +94,20 @@ def read_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def trimmed_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Kept pairs after poly-G trimming, adapter trimming and filtering (with headers)."""
-    return rd.trim_pairs(_pairs(Tables(spark, root))).filter(F.col("keep"))
+    return common.stage_output(spark, root, "trimmed", lambda: rd.trim_pairs(_pairs(Tables(spark, root))).filter(F.col("keep")))
 
 
-def trim_libraries(spark: SparkSession, root: str) -> DataFrame:
-    """Trimmed, filtered read pairs of every lane."""
+def trim_libraries(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Trimmed, filtered read pairs of every lane.
+
+    `folder` (a new shared one by default) gets the trimmed FASTQ text of the
+    lanes that it lacks, the quality report and the pair report, which counts
+    orphans and mates that disagree in name."""
+    folder = folder or scratch_dir(spark, "trimmed-libraries")
+    write_trimmed(spark, root, f"{folder}/fastq")
+    for name, report in (("qc", qc_report), ("pairs", pair_report)):
+        if not files.finished(spark, f"{folder}/{name}"):
+            report(spark, root).write.mode("overwrite").parquet(f"{folder}/{name}")
     return trimmed_pairs(spark, root).select(
         "sample", "library", "lane", "ordinal", F.col("r1_name").alias("name"),
         "r1_seq", "r1_qual", "r2_seq", "r2_qual",
@@ -104,26 +115,28 @@ def trim_libraries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def qc_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per library read and base-quality figures before and after trimming."""
+    """Per library read and base-quality figures before and after trimming. A
+    library without reads at a stage has counts of 0 there and no rates."""
     t = Tables(spark, root)
     lanes = _lanes(t)
     reads = fastq.read_fastq(t.fastq_lines)
-    files = lanes.select("sample", "library", F.explode(F.array("r1_file", "r2_file")).alias("_f")).distinct()
-    before = reads.join(files, reads["file"] == files["_f"]).select("sample", "library", "seq", "qual")
-    kept = trimmed_pairs(spark, root)
-    after = kept.select("sample", "library", F.col("r1_seq").alias("seq"), F.col("r1_qual").alias("qual")).unionByName(
-        kept.select("sample", "library", F.col("r2_seq").alias("seq"), F.col("r2_qual").alias("qual"))
-    )
-    b = rd.qc_figures(before, ["sample", "library"]).withColumn("stage", F.lit("before"))
-    a = rd.qc_figures(after, ["sample", "library"]).withColumn("stage", F.lit("after"))
-    cols = ["sample", "library", "stage", "reads", "bases", "q20_rate", "q30_rate", "gc_rate", "mean_length"]
-    return b.select(*cols).unionByName(a.select(*cols))
-
-
-def write_trimmed(spark: SparkSession, root: str) -> DataFrame:
-    """Trimmed FASTQ text lines per output file."""
-    t = Tables(spark, root)
-    return rd.trimmed_fastq_lines(trimmed_pairs(spark, root), _lanes(t))
+    sources = lanes.select("sample", "library", F.explode(F.array("r1_file", "r2_file")).alias("_f")).distinct()
+    before = reads.join(sources, reads["file"] == sources["_f"]).select("sample", "library", "seq", "qual")
+    mates = F.explode(F.array(*(F.struct(F.col(f"{m}_seq").alias("seq"), F.col(f"{m}_qual").alias("qual")) for m in ("r1", "r2"))))
+    after = trimmed_pairs(spark, root).select("sample", "library", mates.alias("_m")).select("sample", "library", "_m.*")
+    key = ["sample", "library", "stage"]
+    figures = rd.qc_figures(before.withColumn("stage", F.lit("before")).unionByName(after.withColumn("stage", F.lit("after"))), key)
+    every = lanes.select("sample", "library").distinct().withColumn("stage", F.explode(F.array(F.lit("before"), F.lit("after"))))
+    return every.join(figures, key, "left").fillna(0, ["reads", "bases"])
+
+
+def write_trimmed(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Trimmed FASTQ text, written gzipped to `path` with a folder per output
+    file, in line order. Files that `path` already holds are left as they are."""
+    lines = rd.trimmed_fastq_lines(trimmed_pairs(spark, root), _lanes(Tables(spark, root)))
+    path = path or scratch_dir(spark, "trimmed-fastq")
+    files.write_missing_files(lines, path, compression="gzip")
+    return lines
 
 
 def _sample_reads(t: Tables) -> DataFrame:

@@ -8,8 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varloom.operators import intervals, reference
+from varloom.session import scratch_dir
+from varloom.sinks import files
 from varloom.sources import fasta
 from varloom.tables import Tables
 
@@ -38,8 +41,17 @@ def fasta_index(spark: SparkSession, root: str) -> DataFrame:
     return fasta.fasta_index(_genome(spark, root)).drop("contig_idx")
 
 
-def prepare_reference(spark: SparkSession, root: str, window_kb: int = 100) -> DataFrame:
-    """Per-contig summary of reference preparation: dictionary values and window count."""
+def prepare_reference(spark: SparkSession, root: str, window_kb: int = 100, folder: str | None = None) -> DataFrame:
+    """Write the files that later stages use: sequence dictionary, FASTA index,
+    window BED and contig BED. Those that `folder` (a new shared one by default)
+    already holds are left as they are. Returns dictionary values and window
+    count of each contig."""
+    folder = folder or scratch_dir(spark, "reference")
+    write_dict(spark, root, path=f"{folder}/genome.dict")
+    write_fai(spark, root, path=f"{folder}/genome.fai")
+    write_bed(spark, root, window_kb, path=f"{folder}/windows.bed")
+    whole = contig_windows(spark, root).withColumn("tile_id", F.col("contig_idx"))
+    files.written_text(reference.bed_lines(whole), f"{folder}/contigs.bed", "contigs-bed")
     return reference.prepare_summary(_genome(spark, root), window_kb)
 
 
@@ -53,20 +65,21 @@ def contig_windows(spark: SparkSession, root: str) -> DataFrame:
     return intervals.contig_windows(fasta.contig_lengths(_genome(spark, root)))
 
 
-def write_bed(spark: SparkSession, root: str, window_kb: int = 100) -> DataFrame:
-    """Window BED text lines."""
-    return reference.bed_lines(tile_windows(spark, root, window_kb))
+def write_bed(spark: SparkSession, root: str, window_kb: int = 100, path: str | None = None) -> DataFrame:
+    """Window BED text, written to `path` in line order."""
+    return files.written_text(reference.bed_lines(tile_windows(spark, root, window_kb)), path, "windows-bed")
 
 
-def write_dict(spark: SparkSession, root: str, fasta_path: str | None = None) -> DataFrame:
-    """Sequence dictionary text lines; the source path defaults to the FASTA table's absolute path."""
-    path = fasta_path or os.path.abspath(Tables(spark, root).path("genome_fasta"))
-    return reference.dict_lines(reference.seq_dictionary(_genome(spark, root)), path)
+def write_dict(spark: SparkSession, root: str, fasta_path: str | None = None,
+               path: str | None = None) -> DataFrame:
+    """Sequence dictionary text, written to `path` in line order; the source path defaults to the FASTA table's absolute path."""
+    source = fasta_path or os.path.abspath(Tables(spark, root).path("genome_fasta"))
+    return files.written_text(reference.dict_lines(reference.seq_dictionary(_genome(spark, root)), source), path, "dict")
 
 
-def write_fai(spark: SparkSession, root: str) -> DataFrame:
-    """FASTA index text lines."""
-    return reference.fai_lines(fasta.fasta_index(_genome(spark, root)))
+def write_fai(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """FASTA index text, written to `path` in line order."""
+    return files.written_text(reference.fai_lines(fasta.fasta_index(_genome(spark, root))), path, "fai")
 
 
 def fasta_anomalies(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@ trimming, pair filtering, QC figures, trimmed FASTQ text and read k-mers.
 
 Everything is a column expression over one read or pair, except the adapter
 overlap search, whose O(L^2) mismatch counts per pair run as a vectorised
-pandas UDF (Arrow batches, numpy per pair) - the one place where built-in
+pandas UDF (numpy over all pairs of an Arrow batch) - the one place where built-in
 higher-order functions would be interpreted element by element.
 """
 
@@ -113,36 +113,40 @@ def trim_poly_g(seq: Column, qual: Column, min_len: int = 10):
     )
 
 
-_COMP = np.zeros(256, dtype=np.uint8)
-for _a, _b in zip(b"ACGTacgt", b"TGCATGCA"):
-    _COMP[_a] = _b
-
-
-def _insert_one(r1: str, r2: str, min_overlap: int, max_mismatch: int, max_rate: float):
-    a = np.frombuffer(r1.upper().encode("ascii", "replace"), dtype=np.uint8)
-    b2 = np.frombuffer(r2.upper().encode("ascii", "replace"), dtype=np.uint8)
-    comp = np.where(_COMP[b2] > 0, _COMP[b2], b2)
-    length = min(len(a), len(comp))
-    if length < min_overlap:
-        return None
-    a, comp = a[:length], comp[:length]
-    # mismatches(n) = sum_{i<n} [a_i != comp_{n-1-i}]: anti-diagonal sums of the mismatch matrix
-    mism = (a[:, None] != comp[None, :]).astype(np.int32)
-    i, j = np.indices(mism.shape)
-    sums = np.bincount((i + j).ravel(), weights=mism.ravel(), minlength=2 * length)
-    for n in range(length, min_overlap - 1, -1):
-        if sums[n - 1] <= min(max_mismatch, int(np.floor(max_rate * n))):
-            return n
-    return None
+_COMPLEMENT = bytes.maketrans(b"ACGT", b"TGCA")
+
+
+def overlap_inserts(r1: list, r2: list, min_overlap: int = 30, max_mismatch: int = 5, max_rate: float = 0.2) -> np.ndarray:
+    """Insert length of every pair of mates (see `adapter_insert`), 0 where there is none.
+
+    Pairs whose shorter mates are equally long are compared at once, for one
+    insert length after the other from the longest, until each has its own."""
+    found = np.zeros(len(r1), np.int32)
+    by_length: dict[int, list[int]] = {}
+    for i, (x, y) in enumerate(zip(r1, r2)):
+        if x is not None and y is not None:
+            by_length.setdefault(min(len(x), len(y)), []).append(i)
+    for length, rows in by_length.items():
+        bases = lambda reads: b"".join(reads[i][:length].encode("ascii", "replace") for i in rows).upper()
+        matrix = lambda data: np.frombuffer(data, np.uint8).reshape(len(rows), length)
+        if length < min_overlap:
+            continue
+        left, other, open_rows = matrix(bases(r1)), matrix(bases(r2).translate(_COMPLEMENT)), np.array(rows)
+        for n in range(length, min_overlap - 1, -1):
+            unlike = np.count_nonzero(left[:, :n] != other[:, n - 1 :: -1], axis=1)
+            fits = unlike <= min(max_mismatch, int(max_rate * n))
+            if fits.any():
+                found[open_rows[fits]] = n
+                left, other, open_rows = left[~fits], other[~fits], open_rows[~fits]
+            if not len(open_rows):
+                break
+    return found
 
 
 @F.pandas_udf(T.IntegerType())
 def _overlap_insert(r1: pd.Series, r2: pd.Series) -> pd.Series:
-    out = [
-        None if (x is None or y is None) else _insert_one(x, y, 30, 5, 0.2)
-        for x, y in zip(r1.tolist(), r2.tolist())
-    ]
-    return pd.Series(out, dtype="Int32")
+    found = pd.Series(overlap_inserts(r1.tolist(), r2.tolist()), dtype="Int32")
+    return found.where(found > 0)
 
 
 def adapter_insert(r1_seq: Column, r2_seq: Column) -> Column:

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.operators.alignments import with_contig_idx
+from varloom.session import scratch_dir, stored
 
 UNKNOWN_LAST = 1 << 30  # contig_idx given to contigs missing from the dictionary, so they sort last
 
 
 def write_text(lines: DataFrame, path: str, order_cols, file_col: str | None = None,
-               compression: str | None = None) -> None:
+               compression: str | None = None, mode: str = "overwrite") -> None:
     """Write the `line` column as text in `order_cols` order.
 
     With `file_col`, every value gets its own folder (`file_col=value`), as
@@ -28,7 +29,7 @@ def write_text(lines: DataFrame, path: str, order_cols, file_col: str | None = N
     """
     keys = ([file_col] if file_col else []) + list(order_cols)
     ordered = lines.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    writer = ordered.select(*([file_col] if file_col else []), "line").write.mode("overwrite")
+    writer = ordered.select(*([file_col] if file_col else []), "line").write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
     if file_col:
@@ -36,6 +37,32 @@ def write_text(lines: DataFrame, path: str, order_cols, file_col: str | None = N
     writer.text(path)
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` was completed."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
+def written_text(lines: DataFrame, path: str | None, name: str, **options) -> DataFrame:
+    """Write `lines` in line_no order (see `write_text`), unless `path` already
+    holds a complete output, and return them. Without a path they go to a new
+    shared folder called after `name`."""
+    spark = lines.sparkSession
+    path = path or scratch_dir(spark, name)
+    if not finished(spark, path):
+        write_text(lines, path, ["line_no"], **options)
+    return lines
+
+
+def write_missing_files(lines: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write text lines (file, line_no, line) as `write_text` does, without the
+    files that `path` already holds."""
+    if finished(lines.sparkSession, path):
+        held = lines.sparkSession.read.text(path).select(F.col("file").cast("string")).distinct()
+        lines = lines.join(stored(held, "held-files"), "file", "left_anti")
+    write_text(lines, path, ["line_no"], file_col="file", compression=compression, mode="append")
+
+
 def write_alignments(aln: DataFrame, contigs: DataFrame, path: str) -> None:
     """Finished alignments as Parquet, one folder per sample, records in
     (dictionary contig order, pos, name, mate) order; unknown contigs and
