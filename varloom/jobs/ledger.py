@@ -75,7 +75,8 @@ def compact_outputs(spark: SparkSession, root: str, n: int = 500, path: str | No
     path = path or scratch_dir(spark, "merged-calls")
     inputs = stored(lg.merge_inputs(Tables(spark, root).unit_ledger, contigs(spark, root)), "merge-inputs")
     merged = lg.input_records(inputs, genome_records(spark, root))
-    files.write_merged(merged, path)
+    if not files.finished(spark, path):
+        files.write_merged(merged, path)
     return lg.merge_counts(inputs, spark.read.schema(merged.schema).parquet(path), n)
 
 
