@@ -37,8 +37,9 @@ def case():
     return rows + [(k, rows[6 + k % 9][1]) for k in range(200, 240)]
 
 
-@pytest.mark.parametrize("rows_in_batch", [10_000, 7])
-def test_matches_look_up_of_every_string(spark, rows_in_batch):
+@pytest.mark.parametrize("rows_in_batch, crowd", [(10_000, 10_000), (7, 10_000), (10_000, 3), (7, 0)])
+def test_matches_look_up_of_every_string(spark, monkeypatch, rows_in_batch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rows = case()
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_in_batch)
     try:
@@ -51,3 +52,16 @@ def test_matches_look_up_of_every_string(spark, rows_in_batch):
 
 def test_no_documents(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_group_holds_all_phrases_of_a_common_line(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 50)
+    monkeypatch.setattr(repeats, "compared", lambda contested, *rest, f=repeats.compared: seen.append(contested) or f(contested, *rest))
+    r, seen = random.Random(3), []
+    draw = lambda n: "".join(r.choice("abcdefghijklmnop ") for _ in range(n))
+    line = draw(90)  # shorter than a string that counts, so each text around it makes a phrase of its own
+    rows = [(k, draw(150) + line + draw(150)) for k in range(400)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {x.doc_id: (bytes(x.kept), x.n_bytes, x.n_removed, x.n_spans) for x in got.collect()} == plain(rows, repeats.LENGTH)
+    sizes = [x["count"] for x in seen[0].groupBy("key").count().collect()]
+    assert len(sizes) > 400 and max(sizes) <= 50
