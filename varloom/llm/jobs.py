@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.llm import decontaminate, langid, mixing, neardup, quality, repeats, tokencount, tokenfiles, urlfilter
+from varloom.session import stored
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,10 +37,16 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document the weighted mix of sources takes."""
+    """How many words of each document the weighted mix of sources takes, summed over the mix in its order."""
     queued = mixing.fair_queue(table(spark, root, "documents").select("doc_id", "source", "text"))
-    return queued.select("doc.doc_id", "mix.size", "mix.source_size", "mix.target",
-                         (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+    queued = stored(queued.select(F.struct("doc.doc_id", "doc.source").alias("doc"), "mix"), "mix-queue")
+    order = stored(mixing.served(queued), "mix-order")
+    # Within a source, no two documents with words have the same number of words before them.
+    taken = order.where("mix.size > 0").groupBy(F.col("doc.source").alias("name"), F.col("mix.before").alias("at")).agg(
+        F.sum("mix.size").alias("taken"))
+    found = F.col("doc.source").eqNullSafe(F.col("name")) & (F.col("mix.before") == F.col("at")) & (F.col("mix.size") > 0)
+    return queued.join(taken, found, "left").select(
+        "doc.doc_id", "mix.size", "mix.source_size", "mix.target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:

@@ -85,9 +85,13 @@ def fair_queue(documents: DataFrame, source_col: str = "source", id_col: str = "
         copies.alias("copies")).alias("mix"))
 
 
+def served(queued: DataFrame) -> DataFrame:
+    """Rows of `fair_queue` as often as they are taken, in the order of their finish times."""
+    taken = queued.where("mix.copies > 0").withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("mix.copies") - 1)))
+    finish = (F.col("mix.before") + F.col("mix.size") + F.col("mix_pass") * F.col("mix.source_size")) / F.col("mix.weight")
+    return taken.orderBy(finish, "mix.source_size", "mix.before").select("doc", "mix")
+
+
 def mixed(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, in the order it is served."""
-    queued = fair_queue(documents, **options).where("mix.copies > 0")
-    served = queued.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("mix.copies") - 1)))
-    finish = (F.col("mix.before") + F.col("mix.size") + F.col("mix_pass") * F.col("mix.source_size")) / F.col("mix.weight")
-    return served.orderBy(finish, "mix.source_size", "mix.before").select("doc.*")
+    return served(fair_queue(documents, **options)).select("doc.*")
