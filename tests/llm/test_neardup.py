@@ -67,3 +67,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = list(zip(order, order[1:])) + [(100, k) for k in range(101, 160)] + [(7, 7)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {k: 0 for k in range(60)} | {k: 100 for k in range(100, 160)}
+
+
+def test_pair_at_the_limit_with_unlike_sketches(spark):
+    r = random.Random(7970)  # drawn so that the two sketches agree in 34 of 64 tokens only
+    draw = lambda n: [str(r.randrange(10**6)) for _ in range(n)]
+    common = draw(64)
+    rows = [(i, " ".join(common + draw(10))) for i in range(2)]
+    assert 100 * len(shingles(rows[0][1]) & shingles(rows[1][1])) == 75 * len(shingles(rows[0][1]) | shingles(rows[1][1]))
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.component_id for x in got} == {0: 0, 1: 0}

@@ -29,7 +29,7 @@ from varloom.llm.textscan import BASE, Scan, mix, ngrams, pieces
 from varloom.session import stored
 
 SHINGLE, SIMILAR = 5, 75  # words; percent of the union that the intersection must reach
-SKETCH, LIKELY = 64, 0.55  # an estimate under 0.55 has a chance of 1 in 10,000 at similarity 0.75
+SKETCH, LIKELY = 64, 0.5  # an estimate under 0.5 has a chance of 5 in a million at similarity 0.75
 BRANCHES, DEPTH, RECALL = 2, 4, 0.9999
 NODE_ROWS = 500
 #: Bytes of sketches or sets that are compared in one group.
