@@ -7,9 +7,10 @@ string is lost, and equal strings lie at the same distance from equal triggers.
 
 The dictionary of distinct phrases with their first places settles most of the
 corpus: wherever a phrase comes again, all its strings are repeats. Only phrases
-that share a trigger but differ can hide further repeats. Their suffixes are put
-in order, as in a suffix array, and each run of suffixes with the same first
-LENGTH bytes gives the string's first place in the corpus.
+that share a trigger but differ can hide further repeats. The hashes of all their
+strings of LENGTH bytes are sorted, and the least place among equal ones is the
+string's first in the corpus. There is no suffix array: strings of one length only
+need to be told equal or not, for which their hashes do.
 """
 
 from __future__ import annotations
