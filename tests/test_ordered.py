@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from varloom.operators.ordered import dense_index, running_max, running_totals, with_previous
+from varloom.operators.ordered import dense_index, ranked, running_max, running_totals, with_previous
 
 
 def _data(spark, n=300, seed=7):
@@ -49,3 +49,18 @@ def test_dense_index_is_global_rank(spark):
     out = dense_index(df, ["pos"], block_size=3, out_col="i").collect()
     order = sorted(rows, key=lambda r: r[1])
     assert {r.pos: r.i for r in out} == {r[1]: i for i, r in enumerate(order)}
+
+
+def test_ranks_span_partitions(spark):
+    df, rows = _data(spark, n=200)
+    df = df.unionByName(spark.createDataFrame([(None, None, 1), (None, 4, 1)], df.schema)).repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = ranked(df, ["pos"], ["g"], total_col="total").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for g in {r.g for r in out}:
+        group = sorted((r.pos is not None, r.pos or 0, r.rank) for r in out if r.g == g)
+        assert [r[2] for r in group] == list(range(len(group)))
+        assert {r.total for r in out if r.g == g} == {len(group)}
+    assert ranked(df.limit(0), ["pos"]).count() == 0

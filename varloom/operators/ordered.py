@@ -21,6 +21,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varloom.session import stored
+
 DEFAULT_BLOCK = 1 << 20
 
 
@@ -81,32 +83,6 @@ def running_totals(
     return joined.drop(*drop)
 
 
-def fill_forward(
-    df: DataFrame,
-    order_col: str,
-    value: Column,
-    out_col: str,
-    block_size: int = DEFAULT_BLOCK,
-) -> DataFrame:
-    """Add `out_col`: the last non-null `value` at or before each row in global
-    `order_col` order (null before the first one)."""
-    work = df.withColumn("_blk", F.expr(f"`{order_col}` div {int(block_size)}")).withColumn("_val", value)
-    last_per_block = work.groupBy("_blk").agg(
-        F.max_by("_val", F.when(F.col("_val").isNotNull(), F.col(order_col))).alias("_last")
-    )
-    carry = last_per_block.select(
-        F.col("_blk").alias("_c_blk"),
-        F.last("_last", ignorenulls=True)
-        .over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
-    )
-    joined = work.join(carry, work["_blk"] == carry["_c_blk"], "left")
-    within = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    return joined.withColumn(
-        out_col, F.coalesce(F.last("_val", ignorenulls=True).over(within), F.col("_carry"))
-    ).drop("_blk", "_val", "_c_blk", "_carry")
-
-
 def dense_index(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -207,3 +183,33 @@ def nsjoin(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inn
     if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
         return out
     return out.drop(*[f"_r_{c}" for c in on])
+
+
+def ranked(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (), out_col: str = "rank",
+           total_col: str | None = None) -> DataFrame:
+    """Add each row's 0-based rank in `order_cols` order within its group and, with
+    `total_col`, the number of rows of the group.
+
+    Rows are range-partitioned on (group, order), so one group may span any
+    number of tasks, and written to the shared folder. A rank is the number of
+    the group's rows in earlier partitions plus the row's place in its own.
+    Rows that tie on all columns get ranks in some order, fixed once written.
+    """
+    groups = list(group_cols)
+    keys = [F.col(c).asc_nulls_first() for c in (*groups, *order_cols)]
+    rows = stored(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(
+        "_at", F.monotonically_increasing_id()), "ranked")
+    part = F.shiftright("_at", 33)
+    held = rows.groupBy(part.alias("_p"), *[F.col(g).alias(f"_g_{g}") for g in groups]).agg(
+        F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*[f"_g_{g}" for g in groups])
+    earlier = group.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    held = held.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    held = held.withColumn("_total", F.sum("_n").over(group))
+    cond = part == held["_p"]
+    for g in groups:
+        cond = cond & rows[g].eqNullSafe(held[f"_g_{g}"])
+    out = rows.join(held, cond).withColumn(out_col, F.col("_before") + F.col("_at") - F.col("_first"))
+    if total_col:
+        out = out.withColumn(total_col, F.col("_total"))
+    return out.drop("_at", "_p", "_first", "_n", "_before", "_total", *[f"_g_{g}" for g in groups])
