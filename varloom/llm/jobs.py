@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.llm import decontaminate, langid, mixing, neardup, quality, repeats, tokencount, tokenfiles, urlfilter
+from varloom.llm import (commonlines, decontaminate, langid, manifest, mixing, neardup, quality, ranking, repeats, tokencount,
+                         tokenfiles, urlfilter)
 from varloom.session import stored
 
 
@@ -87,3 +89,31 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without byte strings that occur earlier in the corpus."""
     return repeats.without_repeats(table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without lines that many documents share."""
+    return commonlines.without_common_lines(table(spark, root, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf, roots and proof of every document. To show that proofs tell altered rows, one document in three is
+    folded with its text in lower case."""
+    documents = table(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaf = lambda text: manifest.leaf([*(F.col(c) for c in fields), text])
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = documents.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), F.when(altered, leaf(lower)).alias("altered"))
+    proven = manifest.with_proofs(leaves, "lang", "doc_id")
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["left"], s["right"])), "")
+    return proven.select(
+        "row.doc_id", "row.leaf", "subroot", "root", manifest.digest(siblings).alias("proof_sha256"),
+        manifest.folded(F.coalesce("row.altered", "row.leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def lexical_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.ranked_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
