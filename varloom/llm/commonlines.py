@@ -88,5 +88,6 @@ def without_common_lines(documents: DataFrame, min_chars: int = 40, min_document
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     held = stored(held_lines(texts, min_chars).distinct(), "held-lines")
     lost = stored(common_lines(held, min_documents), "lost-lines")
-    return texts.join(lost, "doc_id", "left").select("doc_id", "text", "keys").mapInArrow(
+    # The lost lines grow with the corpus, so they are never broadcast.
+    return texts.join(lost.hint("merge"), "doc_id", "left").select("doc_id", "text", "keys").mapInArrow(
         cut, "doc_id long, kept string, n_lines long, n_dropped long")
