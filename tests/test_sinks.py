@@ -8,6 +8,7 @@ import random
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from varloom.jobs import common
@@ -71,14 +72,31 @@ def test_import_cohort_is_idempotent_and_pruned(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="varloom-cohort-"), "store")
     assert files.import_cohort(spark, recs, path).count() == 4
     assert files.import_cohort(spark, recs, path).count() == 0
-    assert spark.read.parquet(path).count() == 4
+    assert read_cohort(spark, path).count() == 4
     s3 = spark.createDataFrame([("s3", "c2", 4, 3)], "sample string, contig string, pos long, dp int")
     files.import_cohort(spark, recs.unionByName(s3), path)
-    assert spark.read.parquet(path).count() == 5
+    assert read_cohort(spark, path).count() == 5
     c2 = read_cohort(spark, path, ["c2"])
     assert sorted((r.sample, r.pos) for r in c2.collect()) == [("s1", 3), ("s3", 4)]
-    plan = c2._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "c2" in plan
+    plan = spark._jvm.PythonSQLUtils.explainString(c2._jdf.queryExecution(), "formatted")
+    (filters,) = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert "c2" in filters and "batch" in filters
+
+
+def test_broken_import_is_completed_by_the_next(spark):
+    rows = [(s, c, p, p % 7) for s in ("s1", "s2", "s3", "s4", "s5") for c in ("1", "02") for p in range(6)]
+    recs = spark.createDataFrame(rows, "sample string, contig string, pos long, dp int")
+    broken = recs.withColumn("dp", F.when((F.col("sample") == "s4") & (F.col("pos") == 5), F.raise_error(F.lit("disk lost")).cast("int"))
+                             .otherwise(F.col("dp")))
+    path = os.path.join(tempfile.mkdtemp(prefix="varloom-cohort-"), "store")
+    files.import_cohort(spark, recs.where("sample < 's3'"), path, batch_size=1)
+    with pytest.raises(Exception, match="disk lost"):
+        files.import_cohort(spark, broken, path)
+    assert {r.sample for r in read_cohort(spark, path).collect()} == {"s1", "s2"}
+    for size in (2, 50):
+        files.import_cohort(spark, recs, path, batch_size=size)
+        assert sorted(map(tuple, read_cohort(spark, path).select("sample", "contig", "pos", "dp").collect())) == sorted(rows)
+    assert read_cohort(spark, path, ["02"]).count() == 30
 
 
 def test_vcf_lines(spark):

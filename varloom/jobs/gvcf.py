@@ -103,8 +103,8 @@ def gvcf_unknown_contigs(spark: SparkSession, root: str) -> DataFrame:
     return gv.off_genome_counts(gvcf_records(spark, root), contigs(spark, root))
 
 
-def cohort_import(spark: SparkSession, root: str) -> DataFrame:
-    """Cohort table rows: genome-contig records of all samples, one per (sample, contig, pos)."""
+def cohort_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Genome-contig records of all samples, one per (sample, contig, pos)."""
     recs = genome_records(spark, root)
     key = ["sample", "contig", "pos"]
     cols = [c for c in vcf.GVCF_COLUMNS if c not in key and c != "qual"] + ["contig_idx"]
@@ -113,6 +113,14 @@ def cohort_import(spark: SparkSession, root: str) -> DataFrame:
                       *[F.col(f"_r.{c}").alias(c) for c in cols if c != "contig_idx"])
 
 
+def cohort_import(spark: SparkSession, root: str, path: str | None = None, batch_size: int = 50) -> DataFrame:
+    """The cohort store at `path` (a new shared folder by default) after importing the
+    samples that it lacks. `path`-unknown gets the numbers of records left out, as the genome lacks their contig."""
+    path = cohort_store(spark, root, path, batch_size)
+    gvcf_unknown_contigs(spark, root).write.mode("overwrite").parquet(f"{path}-unknown")
+    return read_cohort(spark, path)
+
+
 def gvcf_site_join(spark: SparkSession, root: str) -> DataFrame:
     """Each sample's covering record at every cohort variant site."""
     return site_join(spark, root).select("contig", "pos", "sample", "source", "gt", "gq", "dp")
@@ -148,10 +156,10 @@ def joint_genotype(spark: SparkSession, root: str) -> DataFrame:
     return joint.joint_calls(site_join(spark, root))
 
 
-def cohort_store(spark: SparkSession, root: str) -> str:
-    """Import every sample's genome-contig gVCF records into a new cohort store; its path."""
-    path = scratch_dir(spark, "cohort")
-    files.import_cohort(spark, cohort_import(spark, root), path)
+def cohort_store(spark: SparkSession, root: str, path: str | None = None, batch_size: int = 50) -> str:
+    """Import every sample's genome-contig gVCF records into a cohort store; its path."""
+    path = path or scratch_dir(spark, "cohort")
+    files.import_cohort(spark, cohort_rows(spark, root), path, batch_size)
     return path
 
 

@@ -9,7 +9,7 @@ from varloom.jobs import calling
 from varloom.jobs.common import contigs, genome_records
 from varloom.operators import ledger as lg
 from varloom.session import scratch_dir, stored
-from varloom.sinks import files
+from varloom.sinks import commits, files
 from varloom.sources import fastq, sam, vcf
 from varloom.tables import Tables
 
@@ -45,7 +45,7 @@ def resume_units(spark: SparkSession, root: str, store: str | None = None) -> Da
     """
     store = store or scratch_dir(spark, "called-units")
     ledger = Tables(spark, root).unit_ledger
-    added = files.existing(spark, f"{store}/ledger")
+    added = commits.existing(spark, f"{store}/ledger")
     if added is not None:
         ledger = ledger.unionByName(added)
     units = stored(_pending_calls(spark, root, ledger), "pending-units")

@@ -34,8 +34,7 @@ def write_alignments(spark: SparkSession, root: str) -> DataFrame:
 def write_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Cohort store after importing all samples twice (the second import adds nothing), read back."""
     path = gvcf_jobs.cohort_store(spark, root)
-    files.import_cohort(spark, gvcf_jobs.cohort_import(spark, root), path)
-    return spark.read.parquet(path)
+    return scan_cohort(spark, gvcf_jobs.cohort_store(spark, root, path))
 
 
 def read_cohort(spark: SparkSession, root: str, contig_names=None) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.operators import kmers
+from varloom.operators import delivery, kmers
 from varloom.operators import reads as rd
-from varloom.session import scratch_dir
-from varloom.sinks import files
+from varloom.session import scratch_dir, stored
+from varloom.sinks import commits, files
 from varloom.sources import fastq, sam
 from varloom.jobs import common
 from varloom.tables import Tables
@@ -33,6 +33,21 @@ def fastq_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return fastq.quarantine(t.fastq_lines.unionByName(t.delivery_fastq_lines))
 
 
+def accept_delivery(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every lane of the delivery with its status and the number of read pairs taken in.
+
+    `store` (a new shared folder by default) gets the pairs of accepted lanes and,
+    apart, the malformed records of held-back files. What it holds already is not added again."""
+    t = Tables(spark, root)
+    store, lines = store or scratch_dir(spark, "deliveries"), t.delivery_fastq_lines
+    bad = stored(fastq.quarantine(lines), "malformed-reads")
+    lanes = stored(delivery.judged_lanes(t.delivery_sheet, t.sample_sheet, lines, bad), "judged-lanes")
+    judged, pairs = delivery.accepted(lanes, lines)
+    commits.append_units(bad, f"{store}/quarantine", ["file"])
+    commits.append_units(pairs, f"{store}/pairs", rd.LANE)
+    return judged
+
+
 def sheet_missing_files(spark: SparkSession, root: str) -> DataFrame:
     """Lanes of both sheets whose read files have not arrived, to be chased before trimming."""
     t = Tables(spark, root)

@@ -57,6 +57,23 @@ def aligned_bases(reads: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def bases_at(reads: DataFrame, sites: DataFrame, *more: str, keys=("contig",), bin_size: int = 256) -> DataFrame:
+    """One row per aligned base at a site: the columns of `sites` (keys, pos and
+    others), sample, base, qual (Phred) and the reads' columns `more`.
+
+    Whole blocks are joined to the sites in their bins of `bin_size` bases, so only
+    bases at sites become rows. With sample among `keys`, sites belong to samples."""
+    blocks = aligned_blocks(reads, *more).withColumn("_bin", F.explode(F.sequence(
+        F.expr(f"ref_start div {bin_size}"), F.expr(f"(ref_start + len - 1) div {bin_size}"))))
+    found = blocks.join(sites.withColumn("_bin", F.expr(f"pos div {bin_size}")), [*keys, "_bin"]).where(
+        "ref_start <= pos and pos < ref_start + len")
+    at = (F.col("read_off") + F.col("pos") - F.col("ref_start") + 1).cast("int")
+    rest = [c for c in sites.columns if c not in ("sample", *more)]
+    return found.select(
+        "sample", *rest, F.upper(F.substring(F.col("seq"), at, 1)).alias("base"),
+        (F.ascii(F.substring(F.col("qual"), at, 1)) - 33).cast("int").alias("qual"), *more)
+
+
 def pileup(reads: DataFrame) -> DataFrame:
     """Per (sample, contig, pos, base, strand, qual): n aligned bases.
     `reads` are the records to count (non-duplicate, quality-filtered)."""

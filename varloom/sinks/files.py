@@ -9,12 +9,12 @@ a whole contig: range bounds split a hot contig (or sample) across tasks.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.operators.alignments import with_contig_idx
 from varloom.session import scratch_dir, stored
+from varloom.sinks import commits
 
 UNKNOWN_LAST = 1 << 30  # contig_idx given to contigs missing from the dictionary, so they sort last
 
@@ -96,25 +96,28 @@ def write_merged(records: DataFrame, path: str) -> None:
     records.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("sample").parquet(path)
 
 
-def existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def import_cohort(spark: SparkSession, records: DataFrame, path: str, batch_size: int = 50) -> DataFrame:
+    """Append the gVCF records of samples not yet in the cohort store at `path`
+    (see `sinks.commits`; partitioned by contig) and return what was imported.
 
-
-def import_cohort(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
-    """Append the gVCF records of samples not yet in the cohort store at
-    `path` (Parquet partitioned by contig) and return what was imported.
-
-    Importing is idempotent per sample: a sample already present is skipped,
-    so a rerun after success adds nothing. Rows are range-partitioned by
-    (contig, pos) so one large contig is written by many tasks.
+    Samples are imported in batches of `batch_size`, each committed when all of
+    its records are written: a sample is there whole or not at all, and an import
+    that broke off goes on with the batches that are missing. Rows are
+    range-partitioned by (contig, pos), so one large contig is written by many tasks.
     """
-    have = existing(spark, path)
-    new = records
-    if have is not None:
-        new = records.join(have.select("sample").distinct(), "sample", "left_anti")
-    ordered = new.repartitionByRange("contig", "pos").sortWithinPartitions("contig", "pos", "sample")
-    ordered.write.mode("append").partitionBy("contig").parquet(path)
-    return new
+    done = commits.commits(spark, path)
+    if done is not None:
+        records = records.join(done.select("sample"), "sample", "left_anti")
+    # More batches than one are parsed once, into a folder for each.
+    names = sorted(r.sample for r in records.select("sample").distinct().collect())
+    if len(names) > batch_size:
+        numbers = spark.createDataFrame([(name, i // batch_size) for i, name in enumerate(names)], "sample string, _batch int")
+        staged = scratch_dir(spark, "cohort-batches")
+        records.join(F.broadcast(numbers), "sample").select(*records.columns, "_batch").write.partitionBy("_batch").parquet(staged)
+        schema = records.schema
+        parts = [spark.read.schema(schema).parquet(f"{staged}/_batch={k}") for k in range(-(-len(names) // batch_size))]
+    else:
+        parts = [records] if names else []
+    new = [commits.append_units(part.repartitionByRange("contig", "pos").sortWithinPartitions("contig", "pos", "sample"),
+                                path, ["sample"], ["contig"]) for part in parts]
+    return commits.read_units(spark, path, ["contig"], new) if new else records.limit(0)

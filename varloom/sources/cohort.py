@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varloom.sinks.commits import read_units
+
 
 def read_cohort(spark: SparkSession, path: str, contigs=None) -> DataFrame:
     """Cohort records, optionally of the given contigs only.
@@ -14,7 +16,7 @@ def read_cohort(spark: SparkSession, path: str, contigs=None) -> DataFrame:
     only those contigs' folders (partition pruning); per-contig joint
     genotyping reads one contig this way.
     """
-    df = spark.read.parquet(path)
+    df = read_units(spark, path, ["contig"])
     if contigs is not None:
         df = df.filter(F.col("contig").isin(list(contigs)))
     return df

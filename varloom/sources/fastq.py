@@ -64,6 +64,15 @@ def file_records(fastq_lines: DataFrame) -> DataFrame:
     return fastq_lines.groupBy("file").agg(F.expr("count(1) div 4").alias("n_records"))
 
 
+def normalized_sheet(sheet: DataFrame) -> DataFrame:
+    """Sheet rows with sample and library trimmed and the platform in upper case;
+    rows equal apart from entry_id once."""
+    return sheet.select(
+        stripped("sample").alias("sample"), stripped("library").alias("library"), "lane", "flowcell", "r1_file",
+        "r2_file", F.upper("platform").alias("platform"),
+    ).distinct()
+
+
 def clean_sheet(sheet: DataFrame, fastq_lines: DataFrame) -> DataFrame:
     """One row per library lane: sample and library trimmed, platform upper
     case, rows equal apart from entry_id collapsed; two differing rows for one
@@ -71,10 +80,7 @@ def clean_sheet(sheet: DataFrame, fastq_lines: DataFrame) -> DataFrame:
     lane's read files (0 when a file is absent)."""
     from pyspark.sql import Window
 
-    clean = sheet.select(
-        stripped("sample").alias("sample"), stripped("library").alias("library"), "lane", "flowcell", "r1_file",
-        "r2_file", F.upper("platform").alias("platform"),
-    ).distinct()
+    clean = normalized_sheet(sheet)
     n = F.count(F.lit(1)).over(Window.partitionBy("sample", "library", "lane"))
     clean = clean.withColumn("_n", n).withColumn(
         "sample",
