@@ -65,3 +65,13 @@ def test_no_group_holds_all_phrases_of_a_common_line(spark, monkeypatch):
     assert {x.doc_id: (bytes(x.kept), x.n_bytes, x.n_removed, x.n_spans) for x in got.collect()} == plain(rows, repeats.LENGTH)
     sizes = [x["count"] for x in seen[0].groupBy("key").count().collect()]
     assert len(sizes) > 400 and max(sizes) <= 50
+
+
+def test_repeated_rows_keep_one_text(spark):
+    r = random.Random(8)
+    text, other = ("".join(r.choice("abcdefgh ") for _ in range(300)) for _ in range(2))
+    rows = [(1, text), (1, text), (2, text), (None, "n" * 50), (None, other), (3, None), (3, other)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted(((r.doc_id, bytes(r.kept).decode(), r.n_bytes, r.n_removed) for r in got), key=repr)
+    assert kept == sorted([(None, other, 300, 0), (None, "n" * 50, 50, 0), (1, "", 300, 300), (1, text, 300, 0), (2, "", 300, 300),
+                           (3, "", 0, 0), (3, "", 300, 300)], key=repr)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.llm.textscan import PIECE_BYTES, Scan, mix, pieces
+from varloom.operators.ordered import ranked
 from varloom.session import stored
 
 LENGTH, GRAM = 100, 20
@@ -222,8 +223,21 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A byte goes if a string of `length` bytes that covers it also starts earlier:
     in a document with a smaller id, or before in the same one. Null texts are
-    empty. Rows that share an id must not differ in text.
+    empty, and an empty table gives an empty one. Rows without id come first.
+    Rows that share an id are documents of their own, in the order of their
+    texts: of repeated rows one keeps its text.
     """
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    if texts.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return _without_repeats(texts, length)
+    texts = ranked(texts, ["doc_id", "text"], out_col="place")
+    found = _without_repeats(texts.select(F.col("place").alias("doc_id"), "text"), length)
+    return texts.select(F.col("doc_id").alias("name"), F.col("place").alias("doc_id")).join(found, "doc_id").drop("doc_id").select(
+        F.col("name").alias("doc_id"), "kept", "n_bytes", "n_removed", "n_spans")
+
+
+def _without_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """`without_repeats` for rows with ids of their own."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,7 +259,6 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()))],
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shared = stored(settled(parsed(texts.where(F.octet_length("text") >= length), length)), "shared-phrases")
     contested = shared.where("not again")
     bundles = max(1, contested.count() // 20_000)
