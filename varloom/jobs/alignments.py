@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from varloom.jobs.common import alignments, contigs, kept_alignments, marked_alignments
 from varloom.operators import alignments as al
-from varloom.operators import intervals
+from varloom.operators import intervals, unaligned
+from varloom.session import scratch_dir, stored
+from varloom.sinks import files
 from varloom.sources import sam
 from varloom.tables import Tables
 
@@ -92,3 +94,13 @@ def duplicate_rate_by_library(spark: SparkSession, root: str) -> DataFrame:
 def library_complexity(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct molecules per library."""
     return al.library_complexity(al.duplicate_rate_by_library(marked_alignments(spark, root)))
+
+
+def alignments_to_fastq(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The reads of all alignments as sequenced. `path` (a new shared folder by default)
+    gets their FASTQ text: per file and read group two with mates in equal order and one with single reads."""
+    reads = stored(unaligned.sequenced_reads(alignments(spark, root)), "sequenced-reads")
+    path = path or scratch_dir(spark, "unaligned-fastq")
+    if not files.finished(spark, path):
+        files.write_text(unaligned.fastq_text(reads), path, ["name", "copy", "slot"], file_col="output", compression="gzip")
+    return reads.drop("copy", "paired")

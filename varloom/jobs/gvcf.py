@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from varloom.jobs.common import alignments, contigs, genome_records, gvcf_records
 from varloom.operators import alignments as al
 from varloom.operators import gvcf as gv
-from varloom.operators import intervals, joint, ledger
+from varloom.operators import consensus, diversity, intervals, joint, ledger
 from varloom.session import scratch_dir
 from varloom.sinks import files
-from varloom.sources import vcf
+from varloom.sources import fasta, vcf
 from varloom.sources.cohort import read_cohort
 from varloom.jobs import common
 from varloom.jobs.ledger import cohort_completeness
@@ -180,6 +180,20 @@ def genotype_cohort_all_sites(spark: SparkSession, root: str) -> DataFrame:
     return genotype_cohort(spark, root, all_sites=True)
 
 
+def nucleotide_diversity(spark: SparkSession, root: str, window_kb: int = 100) -> DataFrame:
+    """Pairwise differences of the cohort's chromosome copies per window, over called positions only."""
+    windows = intervals.tile_windows(contigs(spark, root), window_kb)
+    return diversity.nucleotide_diversity(genome_records(spark, root), windows, window_kb)
+
+
+def consensus_fasta(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every sample's own genome as FASTA lines, written to `path` with a folder per sample."""
+    pieces = common.stage_output(spark, root, "line-chunks", lambda: fasta.reference_chunks(
+        Tables(spark, root).genome_fasta, chunk=consensus.CHUNK))
+    text = consensus.consensus_lines(genome_records(spark, root), pieces, contigs(spark, root), gvcf_samples(spark, root))
+    return files.written_text(text, path, "consensus", file_col="sample")
+
+
 def sex_check_metrics(spark: SparkSession, root: str) -> DataFrame:
     """chrX heterozygosity and chrY read share per sample."""
     recs = genome_records(spark, root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varloom.operators import delivery, kmers
+from varloom.operators import cycles, delivery, kmers
 from varloom.operators import reads as rd
 from varloom.session import scratch_dir, stored
 from varloom.sinks import commits, files
@@ -145,10 +145,22 @@ def qc_report(spark: SparkSession, root: str) -> DataFrame:
     return every.join(figures, key, "left").fillna(0, ["reads", "bases"])
 
 
+def cycle_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Mean base quality and base composition per library and cycle, before and after trimming."""
+    t = Tables(spark, root)
+    files_of = F.explode(F.array(*(F.struct(F.lit(i).alias("mate"), F.col(f"r{i}_file").alias("_f")) for i in (1, 2))))
+    sources = _lanes(t).select("sample", "library", files_of.alias("_s")).select("sample", "library", "_s.*").distinct()
+    reads = fastq.read_fastq(t.fastq_lines)
+    before = reads.join(sources, reads["file"] == sources["_f"]).select("sample", "library", "mate", "seq", "qual")
+    mates = F.explode(F.array(*(F.struct(F.lit(i).alias("mate"), F.col(f"r{i}_seq").alias("seq"), F.col(f"r{i}_qual").alias("qual")) for i in (1, 2))))
+    after = trimmed_pairs(spark, root).select("sample", "library", mates.alias("_m")).select("sample", "library", "_m.*")
+    return cycles.cycle_figures(before.withColumn("stage", F.lit("before")).unionByName(after.withColumn("stage", F.lit("after"))))
+
+
 def write_trimmed(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Trimmed FASTQ text, written gzipped to `path` with a folder per output
     file, in line order. Files that `path` already holds are left as they are."""
-    lines = rd.trimmed_fastq_lines(trimmed_pairs(spark, root), _lanes(Tables(spark, root)))
+    lines = stored(rd.trimmed_fastq_lines(trimmed_pairs(spark, root), _lanes(Tables(spark, root))), "trimmed-lines")
     path = path or scratch_dir(spark, "trimmed-fastq")
     files.write_missing_files(lines, path, compression="gzip")
     return lines

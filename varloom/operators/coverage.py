@@ -90,19 +90,21 @@ def depth_runs(reads: DataFrame, block_size: int = DEPTH_BLOCK) -> DataFrame:
 
 
 def interval_depth(iv: DataFrame, group_cols, start: str = "start", end: str = "end",
-                   block_size: int = DEPTH_BLOCK) -> DataFrame:
+                   block_size: int = DEPTH_BLOCK, weight: str | None = None) -> DataFrame:
     """Maximal runs of equal non-zero coverage by the intervals [start, end) of
-    each group: group columns, start, end, depth (number of covering intervals).
+    each group: group columns, start, end, depth (number of covering intervals,
+    or the sum of their column `weight`).
 
     Events (+1 at start, -1 at end, pre-aggregated per position) are summed in
     position order by blocks; a run that crosses a block edge is cut there by a
     zero event and stitched back by a second block-wise numbering.
     """
     g = list(group_cols)
-    b = iv.filter(F.col(end) > F.col(start)).select(*g, F.col(start).alias("s"), F.col(end).alias("e"))
-    events = b.select(*g, F.col("s").alias("pos"), F.lit(1).alias("delta"), F.lit(False).alias("edge"))
+    b = iv.filter(F.col(end) > F.col(start)).select(
+        *g, F.col(start).alias("s"), F.col(end).alias("e"), (F.col(weight) if weight else F.lit(1)).alias("w"))
+    events = b.select(*g, F.col("s").alias("pos"), F.col("w").alias("delta"), F.lit(False).alias("edge"))
     events = events.unionByName(
-        b.select(*g, F.col("e").alias("pos"), F.lit(-1).alias("delta"), F.lit(False).alias("edge"))
+        b.select(*g, F.col("e").alias("pos"), (-F.col("w")).alias("delta"), F.lit(False).alias("edge"))
     )
     # zero events at the position-block edges that an interval crosses
     crossing = b.filter(F.expr(f"s div {block_size} < (e - 1) div {block_size}")).select(

@@ -46,10 +46,11 @@ def finished(spark: SparkSession, path: str) -> bool:
 def written_text(lines: DataFrame, path: str | None, name: str, **options) -> DataFrame:
     """Write `lines` in line_no order (see `write_text`), unless `path` already
     holds a complete output, and return them. Without a path they go to a new
-    shared folder called after `name`."""
+    shared folder called after `name`. Lines that are written are computed once."""
     spark = lines.sparkSession
     path = path or scratch_dir(spark, name)
     if not finished(spark, path):
+        lines = stored(lines, f"{name}-lines")
         write_text(lines, path, ["line_no"], **options)
     return lines
 
