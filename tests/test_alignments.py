@@ -91,6 +91,39 @@ def test_mark_duplicates_matches_brute_force(spark, sf001):
     assert sum(1 for v in got.values() if not v) > 0
 
 
+def test_pairs_are_two_mates(spark):
+    record = lambda name, flag, pos, qual="I": ("s", "l", name, flag, 1 if flag & 64 else 2, "c", pos, pos + 4, "+", "4M", qual * 4)
+    rows = [record("pair", 67, 5), record("pair", 131, 50), record("copy", 67, 5, "H"), record("copy", 131, 50, "H"),
+            # One mate kept, with a supplementary record elsewhere: a single, behind another of better quality.
+            record("lone", 73, 90), record("lone", 73 + 2048, 5), record("best", 73, 90, "J"),
+            # Its supplementary record takes the flag of the fragment and is no mate end.
+            record("split", 67, 200), record("split", 131, 300), record("split", 67 + 2048, 90)]
+    df = spark.createDataFrame(rows, "sample string, library string, name string, flag int, mate int, contig string, pos long, "
+                                     "end long, strand string, cigar string, qual string")
+    got = al.mark_duplicates(df).collect()
+    assert len(got) == len(rows)
+    assert {(r.name, r.is_dup) for r in got} == {("pair", False), ("copy", True), ("lone", True), ("best", False), ("split", False)}
+
+
+def test_finished_samples_are_left_alone(spark, tmp_path):
+    sam_line = lambda sample, name, pos, mapq=60: (f"{sample}.sam", f"{name}\t0\tc\t{pos}\t{mapq}\t4M\t*\t0\t0\tACGT\tIIII\tRG:Z:g")
+
+    def folder(name, lines):
+        head = [(f"{s}.sam", f"@RG\tID:g\tSM:{s}") for s in ("a", "b")]
+        spark.createDataFrame([(i, *x) for i, x in enumerate(head + lines)], "line_id long, file string, line string").write.parquet(
+            f"{tmp_path}/{name}/sam_lines.parquet")
+        spark.createDataFrame([(0, ">c"), (1, "ACGT" * 20)], "line_id long, line string").write.parquet(f"{tmp_path}/{name}/genome_fasta.parquet")
+        return f"{tmp_path}/{name}"
+
+    first = [sam_line("a", "x", 9), sam_line("a", "y", 5), sam_line("a", "low", 5, 3)]
+    found = lambda df: sorted((r.sample, r.name, r.rank) for r in df.collect())
+    store = f"{tmp_path}/store"
+    assert found(A.finish_alignments(spark, folder("one", first), store)) == [("a", "x", 1), ("a", "y", 0)]
+    more = folder("two", [sam_line("a", "new", 1), sam_line("b", "z", 7)])
+    for _ in range(2):
+        assert found(A.finish_alignments(spark, more, store)) == [("a", "x", 1), ("a", "y", 0), ("b", "z", 0)]
+
+
 def test_downsample_laws(spark, sf001):
     kept = al.filter_mapq(sam.alignments(A.Tables(spark, sf001).sam_lines), 20)
     for cap in (1, 2, 50):
@@ -109,8 +142,8 @@ def test_coordinate_rank_is_a_sort(spark, sf001):
 
     aln = sam.alignments(A.Tables(spark, sf001).sam_lines)
     ctg = {r.contig: r.contig_idx for r in contigs(spark, sf001).collect()}
-    for block in (50, 1 << 20):
-        ranked = al.coordinate_rank(aln, contigs(spark, sf001), block_size=block).collect()
+    for parts in (1, 30):
+        ranked = al.coordinate_rank(aln.repartition(parts), contigs(spark, sf001)).collect()
         by_sample = {}
         for r in ranked:
             by_sample.setdefault(r.sample, []).append(r)

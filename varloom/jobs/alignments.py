@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from varloom.jobs.common import alignments, contigs, kept_alignments, marked_alignments
 from varloom.operators import alignments as al
 from varloom.operators import intervals, unaligned
+from varloom.operators.ordered import nsjoin
 from varloom.session import scratch_dir, stored
-from varloom.sinks import files
+from varloom.sinks import commits, files
 from varloom.sources import sam
 from varloom.tables import Tables
 
@@ -62,10 +63,14 @@ def interval_overlap(spark: SparkSession, root: str, window_kb: int = 100) -> Da
     return intervals.assign_windows(aln, windows, window_kb).select("file", "name", "flag", "tile_id")
 
 
-def coordinate_sort(spark: SparkSession, root: str) -> DataFrame:
-    """Rank of every record in its sample's coordinate order."""
-    ranked = al.coordinate_rank(alignments(spark, root), contigs(spark, root))
-    return ranked.select("sample", "name", "flag", "rank")
+def coordinate_sort(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Rank of every record in its sample's coordinate order. `path` (a new shared folder
+    by default) gets the records in that order, range-partitioned."""
+    path = path or scratch_dir(spark, "sorted-alignments")
+    if not files.finished(spark, path):
+        ranked = al.coordinate_rank(alignments(spark, root), contigs(spark, root))
+        ranked.repartitionByRange("sample", "rank").sortWithinPartitions("sample", "rank").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("sample", "name", "flag", "rank")
 
 
 def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -73,10 +78,21 @@ def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return marked_alignments(spark, root).select("sample", "name", "mate", "is_dup")
 
 
-def finish_alignments(spark: SparkSession, root: str) -> DataFrame:
-    """Filtered, duplicate-marked and coordinate-ranked records of every sample."""
-    ranked = al.coordinate_rank(marked_alignments(spark, root), contigs(spark, root))
-    return ranked.select("sample", "name", "mate", "contig", "pos", "mapq", "is_dup", "rank")
+def finish_alignments(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Filtered, duplicate-marked and coordinate-ranked records of every sample.
+
+    They are kept at `path` (a new shared folder by default; see `sinks.commits`),
+    a folder per sample in rank order. Samples that it holds are not finished again."""
+    path = path or scratch_dir(spark, "finished-alignments")
+    done = commits.commits(spark, path)
+    if done is None:
+        marked = marked_alignments(spark, root)
+    else:
+        marked = al.mark_duplicates(nsjoin(kept_alignments(spark, root), F.broadcast(done.select("sample")), ["sample"], "left_anti"))
+    if done is None or not marked.isEmpty():
+        ranked = al.coordinate_rank(marked, contigs(spark, root))
+        commits.append_units(ranked.repartitionByRange("sample", "rank").sortWithinPartitions("sample", "rank"), path, ["sample"], ["sample"])
+    return commits.read_units(spark, path, ["sample"]).select("sample", "name", "mate", "contig", "pos", "mapq", "is_dup", "rank")
 
 
 def downsample_start(spark: SparkSession, root: str, max_reads: int = 50) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varloom.jobs import common
 from varloom.jobs.coverage import counted_reads, samples
-from varloom.jobs.gvcf import joint_allele_counts
+from varloom.jobs.gvcf import site_join
 from varloom.operators import contamination, joint, phasing, recalibration
 from varloom.session import scratch_dir, stored
 from varloom.sinks import files
@@ -20,7 +20,7 @@ def phase_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def estimate_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Share of each sample's reads that comes from another individual, with its likelihood."""
-    sites = contamination.informative_sites(stored(joint_allele_counts(spark, root), "allele-counts"))
+    sites = contamination.informative_sites(stored(joint.allele_counts(site_join(spark, root)), "allele-counts"))
     return contamination.contamination(contamination.site_bases(counted_reads(spark, root), sites), samples(spark, root))
 
 

@@ -9,7 +9,7 @@ from varloom.jobs.common import alignments, contigs, genome_records, gvcf_record
 from varloom.operators import alignments as al
 from varloom.operators import gvcf as gv
 from varloom.operators import consensus, diversity, intervals, joint, ledger
-from varloom.session import scratch_dir
+from varloom.session import scratch_dir, stored
 from varloom.sinks import files
 from varloom.sources import fasta, vcf
 from varloom.sources.cohort import read_cohort
@@ -126,14 +126,25 @@ def gvcf_site_join(spark: SparkSession, root: str) -> DataFrame:
     return site_join(spark, root).select("contig", "pos", "sample", "source", "gt", "gq", "dp")
 
 
-def joint_allele_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Merged alleles, AC, AN, AF and depth per cohort variant site."""
-    return joint.allele_counts(site_join(spark, root))
+def _written_vcf(rows: DataFrame, samples: DataFrame, contigs: DataFrame, path: str | None, name: str) -> None:
+    """Joint records as ordered VCF text at `path` or in a new shared folder, unless it is complete."""
+    path = path or scratch_dir(rows.sparkSession, name)
+    if not files.finished(rows.sparkSession, path):
+        files.write_text(joint.vcf_lines(rows, samples, contigs), path, ["sec", "k1", "k2"])
 
 
-def genotype_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Every sample's genotype per cohort variant site."""
-    return joint.genotype_matrix(site_join(spark, root))
+def joint_allele_counts(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merged alleles, AC, AN, AF and depth per cohort variant site, also written as VCF text without samples."""
+    counts = stored(joint.allele_counts(site_join(spark, root)), "allele-counts")
+    _written_vcf(joint.count_rows(counts), gvcf_samples(spark, root).limit(0), contigs(spark, root), path, "allele-counts-vcf")
+    return counts
+
+
+def genotype_matrix(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every sample's genotype per cohort variant site, also written as multi-sample VCF text."""
+    matrix = stored(joint.genotype_matrix(site_join(spark, root)), "genotype-matrix")
+    _written_vcf(joint.matrix_rows(matrix), gvcf_samples(spark, root), contigs(spark, root), path, "genotype-matrix-vcf")
+    return matrix
 
 
 def joint_all_sites(spark: SparkSession, root: str) -> DataFrame:

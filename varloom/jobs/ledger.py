@@ -69,12 +69,15 @@ def compact_outputs(spark: SparkSession, root: str, n: int = 500, path: str | No
     """Merge each sample's committed per-window outputs into one, in coordinate order.
 
     The merged outputs go to `path` (a new shared folder by default) in one
-    distributed write. Returned are the rounds in which a merge of at most `n`
+    distributed write, into a folder named for the list of inputs: it is left as
+    it is while the list is the same, and a longer list is merged anew. Returned are the rounds in which a merge of at most `n`
     inputs at a time makes the same outputs, with the records of each chunk.
     """
     path = path or scratch_dir(spark, "merged-calls")
     inputs = stored(lg.merge_inputs(Tables(spark, root).unit_ledger, contigs(spark, root)), "merge-inputs")
     merged = lg.input_records(inputs, genome_records(spark, root))
+    held = inputs.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64(*inputs.columns)), F.lit(0))).first()
+    path = f"{path}/inputs={held[0]}-{held[1] & (1 << 64) - 1:016x}"
     if not files.finished(spark, path):
         files.write_merged(merged, path)
     return lg.merge_counts(inputs, spark.read.schema(merged.schema).parquet(path), n)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from varloom.functions import cigar as cg
 from varloom.functions import seq as sq
-from varloom.operators.ordered import DEFAULT_BLOCK, dense_index, nsjoin
+from varloom.operators.ordered import nsjoin, ranked
 
 
 def bit(flag: str | Column, mask: int) -> Column:
@@ -89,21 +89,16 @@ def with_contig_idx(aln: DataFrame, contigs: DataFrame) -> DataFrame:
     return aln.join(F.broadcast(c), aln["contig"] == c["_c"], "left").drop("_c")
 
 
-def coordinate_rank(aln: DataFrame, contigs: DataFrame, block_size: int = DEFAULT_BLOCK,
-                    group_cols=("sample",)) -> DataFrame:
+def coordinate_rank(aln: DataFrame, contigs: DataFrame, group_cols=("sample",)) -> DataFrame:
     """Add `rank`: 0-based order of each record within its sample by (genome
     contig order with unknown/absent contigs last, pos, name, mate).
 
-    Computed as block-wise running counts over (contig, position block), so a
-    sample's records are ranked by many tasks, never sorted in one.
+    Ranks come from range partitions and their row counts (`ordered.ranked`), so
+    any number of tasks share a sample, a deep position or its unmapped records.
     """
-    last = F.lit(1 << 30)
-    ranked = with_contig_idx(aln, contigs).withColumn("_cidx", F.coalesce(F.col("contig_idx"), last))
-    ranked = ranked.withColumn("_p", F.coalesce(F.col("pos"), F.lit(-1)))
-    blk = F.struct(F.col("_cidx"), F.expr(f"_p div {int(block_size)}"))
-    out = dense_index(ranked, ["_cidx", "_p", "name", "mate"], group_cols=list(group_cols), block=blk,
-                      out_col="rank")
-    return out.drop("_cidx", "_p")
+    keyed = with_contig_idx(aln, contigs).withColumn("_cidx", F.coalesce(F.col("contig_idx"), F.lit(1 << 30)))
+    keyed = keyed.withColumn("_p", F.coalesce(F.col("pos"), F.lit(-1)))
+    return ranked(keyed, ["_cidx", "_p", "name", "mate"], group_cols, "rank").drop("_cidx", "_p")
 
 
 def by_coordinate(aln: DataFrame) -> DataFrame:
@@ -128,7 +123,8 @@ def five_prime(aln: DataFrame) -> Column:
 def mark_duplicates(kept: DataFrame) -> DataFrame:
     """Add is_dup to every kept record (mapping-quality filter already applied).
 
-    A fragment is a read name within a sample. Pairs (both mates kept) share a
+    A fragment is a read name within a sample. It is a pair if primary records of
+    both mates are kept; secondary and supplementary records only take its flag. Pairs share a
     signature (sample, library, unordered pair of mate ends (contig, 5' end,
     strand)); per signature the fragment with the highest quality score (sum
     of base qualities >= 15), then the smallest name, stays unflagged. A single
@@ -140,12 +136,18 @@ def mark_duplicates(kept: DataFrame) -> DataFrame:
     join back is split by adaptive skew handling.
     """
     rec = kept.withColumn("_end5", five_prime(kept)).withColumn("_score", sq.quality_sum(F.col("qual"), 15))
+    other = F.col("flag").bitwiseAND(256 + 2048) != 0
+    record = F.struct(F.struct("contig", "_end5", "strand").alias("end"), F.col("_score").alias("score"))
     frag = rec.groupBy("sample", "name").agg(
-        F.count(F.lit(1)).alias("_n"),
         F.min("library").alias("library"),
-        F.sum("_score").alias("_score"),
-        F.array_sort(F.collect_list(F.struct("contig", "_end5", "strand"))).alias("_ends"),
-    )
+        *[F.min(F.when(~other & (F.col("mate") == m), record)).alias(f"_{m}") for m in (1, 2)],
+        F.min(F.struct(other.alias("other"), record.alias("r")))["r"].alias("_0"),
+    )
+    both = F.col("_1").isNotNull() & F.col("_2").isNotNull()
+    frag = frag.select(
+        "sample", "name", "library", F.when(both, 2).otherwise(1).alias("_n"),
+        F.when(both, F.col("_1.score") + F.col("_2.score")).otherwise(F.col("_0.score")).alias("_score"),
+        F.when(both, F.array_sort(F.array("_1.end", "_2.end"))).otherwise(F.array("_0.end")).alias("_ends"))
     rank_key = F.struct((-F.col("_score")).alias("s"), F.col("name").alias("n"))
 
     pairs = frag.filter(F.col("_n") >= 2).withColumn("_sig", F.struct(F.get("_ends", 0), F.get("_ends", 1)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from varloom.operators import intervals
 from varloom.operators.coverage import interval_depth
-from varloom.operators.ordered import DEFAULT_BLOCK, dense_index, running_totals, with_previous
+from varloom.operators.ordered import DEFAULT_BLOCK, dense_index, ranked, running_totals, with_previous
 from varloom.sources.vcf import gt_alleles, is_het, is_nocall, is_variant
 
 BANDS = (20, 60)  # GQ band edges of hom-ref blocks: [0,20), [20,60), [60, inf)
@@ -176,9 +176,10 @@ def shard_balanced(recs: DataFrame, k: int, block_size: int = DEFAULT_BLOCK) ->
     return j.select("sample", "contig", "pos", shard.cast("bigint").alias("shard"))
 
 
-def dict_order(recs: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Global 0-based rank of records by (contig_idx, pos, sample), by blocks."""
-    return _ordered_index(recs, [], block_size, out_col="rank").select("sample", "contig", "pos", "rank")
+def dict_order(recs: DataFrame) -> DataFrame:
+    """Global 0-based rank of records by (contig_idx, pos, sample), from range partitions and their row counts."""
+    return ranked(recs.select("contig_idx", "pos", "sample", "contig"), ["contig_idx", "pos", "sample"]).drop("contig_idx").select(
+        "sample", "contig", "pos", "rank")
 
 
 def coverage_check(recs: DataFrame, contigs: DataFrame, samples: DataFrame, chunks: DataFrame,

@@ -352,6 +352,20 @@ def reference_sites(recs: DataFrame, chunks: DataFrame) -> DataFrame:
     return _with_counts(base_at(sites.withColumn("dp", depth), chunks, out_col="ref")).select(JOINT_COLUMNS)
 
 
+def matrix_rows(matrix: DataFrame) -> DataFrame:
+    """Rows of `genotype_matrix` as joint records: genotypes without quality, depth and likelihoods."""
+    call = lambda _, gt: F.struct(gt.alias("gt"), F.lit(None).cast("int").alias("gq"), F.lit(None).cast("int").alias("dp"),
+                                  F.lit(None).cast("array<int>").alias("pl"))
+    rows = matrix.withColumn("gts", F.transform_values("gts", call)).withColumn("qual", F.lit(None).cast("double"))
+    return _with_counts(rows.withColumn("dp", F.lit(None).cast("bigint"))).select(JOINT_COLUMNS)
+
+
+def count_rows(counts: DataFrame) -> DataFrame:
+    """Rows of `allele_counts` as joint records without calls."""
+    calls = F.lit(None).cast("map<string,struct<gt:string,gq:int,dp:int,pl:array<int>>>")
+    return counts.withColumn("qual", F.lit(None).cast("double")).withColumn("gts", calls).select(JOINT_COLUMNS)
+
+
 # Meta lines that open a multi-sample VCF, in file order.
 VCF_HEADER = (
     "##fileformat=VCFv4.2",
@@ -374,7 +388,7 @@ def vcf_lines(rows: DataFrame, samples: DataFrame, contigs: DataFrame) -> DataFr
     per site. Returns sec, k1, k2 (the order key) and line.
 
     The sample names form one small row (bounded by the cohort size) that is
-    broadcast to every site.
+    broadcast to every site. Without samples the text ends with the INFO column.
     """
     names = samples.agg(F.array_sort(F.collect_set("sample")).alias("_names"))
     meta = names.select(F.posexplode(F.array(*[F.lit(x) for x in VCF_HEADER])).alias("_i", "line")).select(
@@ -383,9 +397,11 @@ def vcf_lines(rows: DataFrame, samples: DataFrame, contigs: DataFrame) -> DataFr
         F.lit(1).alias("sec"), F.col("contig_idx").cast("bigint").alias("k1"), F.lit(0).cast("bigint").alias("k2"),
         F.concat(F.lit("##contig=<ID="), F.col("contig"), F.lit(",length="), F.col("length").cast("string"),
                  F.lit(">")).alias("line"))
+    called = F.size("_names") > 0
     chrom = names.select(
         F.lit(2).alias("sec"), F.lit(0).cast("bigint").alias("k1"), F.lit(0).cast("bigint").alias("k2"),
-        F.concat_ws("\t", *[F.lit(x) for x in VCF_FIXED], F.array_join("_names", "\t")).alias("line"))
+        F.concat_ws("\t", *[F.lit(x) for x in VCF_FIXED[:-1]], F.when(called, F.lit(VCF_FIXED[-1])),
+                    F.when(called, F.array_join("_names", "\t"))).alias("line"))
     per_alt = lambda key, values: F.when(F.size("alts") > 0, F.concat(F.lit(f"{key}="), F.array_join(values, ",")))
     info = F.concat_ws(
         ";", per_alt("AC", F.transform("ac", lambda x: x.cast("string"))), F.concat(F.lit("AN="), F.col("an").cast("string")),
@@ -404,6 +420,7 @@ def vcf_lines(rows: DataFrame, samples: DataFrame, contigs: DataFrame) -> DataFr
         F.concat_ws(
             "\t", "contig", (F.col("pos") + 1).cast("string"), F.lit("."), "ref",
             F.when(F.size("alts") > 0, F.array_join("alts", ",")).otherwise("."),
-            F.coalesce(F.format_string("%.2f", "qual"), F.lit(".")), F.lit("."), info, F.lit("GT:GQ:DP:PL"), gts,
+            F.coalesce(F.format_string("%.2f", "qual"), F.lit(".")), F.lit("."), info,
+            F.when(called, F.lit("GT:GQ:DP:PL")), F.when(called, gts),
         ).alias("line"))
     return meta.unionByName(contig_lines).unionByName(chrom).unionByName(body)

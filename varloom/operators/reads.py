@@ -24,7 +24,7 @@ LANE = ["sample", "library", "lane"]
 def lane_reads(lanes: DataFrame, reads: DataFrame, which: str) -> DataFrame:
     """Records of each lane's R1 ('r1') or R2 ('r2') file, keyed by lane and ordinal."""
     files = lanes.select(*LANE, F.col(f"{which}_file").alias("_file"))
-    return reads.join(files, reads["file"] == files["_file"]).drop("_file")
+    return reads.join(F.broadcast(files), reads["file"] == files["_file"]).drop("_file")
 
 
 def pair_mates(lanes: DataFrame, reads: DataFrame) -> DataFrame:

@@ -39,11 +39,10 @@ def seq_dictionary(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFra
     )
 
 
-def prepare_summary(lines: DataFrame, window_kb: int = 100, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """contig, contig_idx, length, md5, n_windows: the per-contig summary of
-    reference preparation."""
+def prepare_summary(dictionary: DataFrame, window_kb: int = 100) -> DataFrame:
+    """contig, contig_idx, length, md5, n_windows: the sequence dictionary with the number of windows."""
     size = window_size(window_kb)
-    return seq_dictionary(lines, block_size).withColumn("n_windows", n_windows("length", size))
+    return dictionary.withColumn("n_windows", n_windows("length", size))
 
 
 def fasta_anomalies(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:

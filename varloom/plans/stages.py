@@ -1,9 +1,8 @@
 """Stage compositions: reads to alignments, alignments to gVCF records, gVCF
 records to joint genotypes, and all stages as one lazy plan.
 
-Each function composes operators into one DataFrame; nothing is collected and
-no stage waits for another to finish writing, so Catalyst and adaptive
-execution plan the whole pipeline together.
+Each function composes operators into one DataFrame and collects nothing. Only
+the coordinate rank stores its rows, sorted, before later stages read them.
 """
 
 from __future__ import annotations

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from varloom.operators.ordered import nsjoin
+
 
 def existing(spark: SparkSession, path: str) -> DataFrame | None:
     """What a folder holds as Parquet, None if it holds nothing yet."""
@@ -37,7 +39,7 @@ def append_units(rows: DataFrame, path: str, unit: Sequence[str], partition_by:
     spark, unit = rows.sparkSession, list(unit)
     done = commits(spark, path)
     if done is not None:
-        rows = rows.join(done.select(unit), unit, "left_anti")
+        rows = nsjoin(rows, done.select(unit), unit, "left_anti")
     batch = f"b-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(f"{path}/rows/batch={batch}")
     written = spark.read.schema(rows.schema).parquet(f"{path}/rows/batch={batch}")

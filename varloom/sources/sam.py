@@ -131,7 +131,8 @@ def alignments(sam_lines: DataFrame) -> DataFrame:
         F.col("lb").alias("library"),
     )
     rec = records(sam_lines)
-    joined = rec.join(rg, (rec["file"] == rg["_rg_file"]) & (rec["rg_id"] == rg["_rg_id"]), "left")
+    # One row per file and lane: small, so the records stay where they are.
+    joined = rec.join(F.broadcast(rg), (rec["file"] == rg["_rg_file"]) & (rec["rg_id"] == rg["_rg_id"]), "left")
     return joined.drop("_rg_file", "_rg_id")
 
 

@@ -65,7 +65,7 @@ def read_gvcf(gvcf_lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """gVCF records with the sample of their file (records on any contig)."""
     rec = records(gvcf_lines)
     fs = file_samples(gvcf_lines).withColumnRenamed("file", "_f")
-    out = rec.join(fs, rec["file"] == fs["_f"], "left").drop("_f")
+    out = rec.join(F.broadcast(fs), rec["file"] == fs["_f"], "left").drop("_f")
     cols = GVCF_COLUMNS + (["file", "line", "line_id"] if keep_text else [])
     return out.select(*cols)
 
