@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.jobs import common
+from varloom.jobs.calling import genotype_likelihood
 from varloom.jobs.coverage import counted_reads, samples
-from varloom.jobs.gvcf import site_join
-from varloom.operators import contamination, joint, phasing, recalibration
+from varloom.jobs.gvcf import gvcf_samples, site_join
+from varloom.operators import comparison, contamination, joint, phasing, recalibration
 from varloom.session import scratch_dir, stored
 from varloom.sinks import files
 
@@ -37,3 +38,15 @@ def recalibrate_base_quality(spark: SparkSession, root: str, path: str | None =
         corrected = recalibration.with_corrected_qualities(common.marked_alignments(spark, root), counts)
         files.write_alignments(corrected, common.contigs(spark, root), path)
     return counts
+
+
+def count_alleles(spark: SparkSession, root: str) -> DataFrame:
+    """Fragments that carry each allele, per cohort SNV and sample."""
+    counts = stored(joint.allele_counts(site_join(spark, root)), "allele-counts")
+    return comparison.allele_fragments(counted_reads(spark, root), counts, samples(spark, root))
+
+
+def compare_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of the SNVs called from each sample's reads with those of its gVCF."""
+    both = samples(spark, root).join(gvcf_samples(spark, root), "sample")
+    return comparison.compared_calls(genotype_likelihood(spark, root), common.genome_records(spark, root), both)

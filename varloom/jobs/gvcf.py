@@ -167,6 +167,11 @@ def joint_genotype(spark: SparkSession, root: str) -> DataFrame:
     return joint.joint_calls(site_join(spark, root))
 
 
+def regenotype_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Every sample's call at every cohort variant site, made anew from its likelihoods on the merged alleles."""
+    return joint.sample_calls(site_join(spark, root))
+
+
 def cohort_store(spark: SparkSession, root: str, path: str | None = None, batch_size: int = 50) -> str:
     """Import every sample's genome-contig gVCF records into a cohort store; its path."""
     path = path or scratch_dir(spark, "cohort")

@@ -424,3 +424,13 @@ def vcf_lines(rows: DataFrame, samples: DataFrame, contigs: DataFrame) -> DataFr
             F.when(called, F.lit("GT:GQ:DP:PL")), F.when(called, gts),
         ).alias("line"))
     return meta.unionByName(contig_lines).unionByName(chrom).unionByName(body)
+
+
+def sample_calls(sj: DataFrame) -> DataFrame:
+    """contig, pos, sample, ref, alts, gt, gq, dp and pl: `recalled` calls that rest on likelihoods alone.
+
+    Without a complete set of likelihoods, or if none stands out, gt is './.' and gq and pl are null."""
+    told = F.coalesce(F.forall("pl", lambda p: p.isNotNull()) & F.exists("pl", lambda p: p > 0), F.lit(False))
+    return recalled(sj).select(
+        "contig", "pos", "sample", "ref", "alts", F.when(told, F.col("gt")).otherwise("./.").alias("gt"),
+        F.when(told, F.col("gq")).cast("int").alias("gq"), "dp", F.when(told, F.col("pl")).alias("pl"))
