@@ -29,7 +29,7 @@ def test_scores_follow_and_oppose_links(spark):
     links = [("good", "a", 3.0), ("good", "b", 1.0), ("a", "b", 1.0), ("c", "bad", 1.0), ("d", "c", 1.0), ("bad", "a", 1.0)]
     seeds = [("good", "trust", 1.0), ("bad", "distrust", 1.0)]
     got = urlfilter.host_scores(spark.createDataFrame(links, "source string, target string, weight double"),
-                                spark.createDataFrame(seeds, "host string, flow string, seed double"), rounds=7)
+                                spark.createDataFrame(seeds, "host string, flow string, seed double"), settled=1e-11)
     names = sorted({x for s, t, _ in links for x in (s, t)})
     at = {n: k for k, n in enumerate(names)}
     matrix = np.zeros((len(names),) * 2)
@@ -40,7 +40,7 @@ def test_scores_follow_and_oppose_links(spark):
         share = m / np.maximum(m.sum(1, keepdims=True), 1e-300)
         start = np.eye(len(names))[at[seed]]
         x = start
-        for _ in range(7):
+        for _ in range(300):
             x = 0.15 * start + 0.85 * x @ share
         expected[flow] = x
     rows = {r.host: r for r in got.collect()}
@@ -56,3 +56,11 @@ def test_hosts_without_rule_take_the_side_of_their_links(spark):
     got = urlfilter.judged_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), URL_RULES)
     assert {r.page_id: r.verdict for r in got.collect()} == {1: "allow", 2: "allow", 3: "block", 4: "block", 5: "allow", None: "block"}
     assert urlfilter.judged_urls(got.select("page_id", F.lit("").alias("url"), F.lit("").alias("html")).limit(0), URL_RULES).count() == 0
+
+
+def test_scores_reach_the_end_of_long_chains(spark):
+    pages = [(0, "x://h0.io/", '<a href="//evil.net/">')] + [(i, f"x://h{i}.io/", f'<a href="//h{i - 1}.io/">') for i in range(1, 24)]
+    pages += [(99, "x://evil.net/", ""), (99, "x://evil.net/", ""), (100, "x://h100.io/", "long " * 200_000)]
+    got = urlfilter.judged_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), URL_RULES).collect()
+    assert len(got) == len(pages)  # repeated rows each get a verdict
+    assert {r.page_id for r in got if r.verdict == "allow"} == {100}

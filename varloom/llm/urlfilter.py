@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from varloom.session import stored
 
-ROUNDS, DAMPING, DISTRUST = 10, 0.85, 0.5
+DAMPING, DISTRUST = 0.85, 0.5
+#: Scores are settled once a few more rounds move less than this share of them and reach no new host.
+SETTLED = 0.01
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
 
 
@@ -56,21 +58,28 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").cast("double").alias("weight")))
 
 
-def host_scores(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """host, trust, distrust. seeds: host, flow (trust or distrust), seed (sums to 1 per flow)."""
+def host_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
+    """host, trust, distrust. seeds: host, flow (trust or distrust), seed (sums to 1 per flow).
+
+    Every host that links lead to from a seed gets a score, however far it is."""
     ways = links.select(F.lit("trust").alias("flow"), F.col("source").alias("host"), F.col("target").alias("next"), "weight").union(
         links.select(F.lit("distrust"), "target", "source", "weight"))
     total = ways.groupBy("flow", "host").agg(F.sum("weight").alias("total"))
     ways = stored(ways.join(total, ["flow", "host"]).select("flow", "host", "next", (F.col("weight") / F.col("total")).alias("share")),
                   "host-links")
     start = seeds.select("flow", "host", (F.col("seed") * (1 - damping)).alias("score"))
-    scores = seeds.select("flow", "host", F.col("seed").alias("score"))
-    for k in range(rounds):
-        moved = scores.join(ways, ["flow", "host"]).select("flow", F.col("next").alias("host"),
-                                                           (F.col("score") * F.col("share") * damping).alias("score"))
-        scores = moved.union(start).groupBy("flow", "host").agg(F.sum("score").alias("score"))
-        if k % 5 == 4:
-            scores = stored(scores, "host-scores")
+    scores = stored(seeds.select("flow", "host", F.col("seed").alias("score")), "host-scores")
+    while True:
+        before = scores
+        for _ in range(5):
+            moved = scores.join(ways, ["flow", "host"]).select("flow", F.col("next").alias("host"),
+                                                               (F.col("score") * F.col("share") * damping).alias("score"))
+            scores = moved.union(start).groupBy("flow", "host").agg(F.sum("score").alias("score"))
+        scores = stored(scores, "host-scores")
+        both = scores.join(before.withColumnRenamed("score", "old"), ["flow", "host"], "left")
+        new, change = both.agg(F.count_if(F.col("old").isNull()), F.sum(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0))))).first()
+        if not new and (change or 0.0) <= settled:
+            break
     return scores.groupBy("host").agg(*(F.sum(F.when(F.col("flow") == f, F.col("score")).otherwise(0.0)).alias(f)
                                         for f in ("trust", "distrust")))
 
@@ -80,7 +89,8 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], distrust: float = DISTR
 
     rules: rule to `allow` or `block`. Without a rule, a page is blocked if
     distrust is more than that share of its host's score; hosts that no score
-    reaches are allowed, and so are pages without a host.
+    reaches are allowed, and so are pages without a host. Null html has no links;
+    repeated rows each get a verdict and count as often in links and seeds.
     """
     parts = pages.select("page_id", url_part(F.col("url"), 1).alias("host"), url_part(F.col("url"), 2).alias("path"), "html")
     parts = parts.withColumn("host", lower(F.col("host")))
