@@ -37,8 +37,8 @@ def contig_semi(spark: SparkSession, root: str) -> DataFrame:
     return genome_records(spark, root).select("sample", "contig", "pos")
 
 
-def output_mode(spark: SparkSession, root: str, mode: str = "variants_only") -> DataFrame:
-    """Records selected by emit mode ('variants_only' or 'all_confident')."""
+def output_mode(spark: SparkSession, root: str, mode: str = "all_active") -> DataFrame:
+    """Records selected by emit mode: 'variants_only', 'all_confident' or 'all_active'."""
     return gv.output_mode(genome_records(spark, root), mode).select("sample", "contig", "pos", "gt")
 
 

@@ -34,11 +34,15 @@ def off_genome_counts(recs: DataFrame, contigs: DataFrame) -> DataFrame:
 
 def output_mode(recs: DataFrame, mode: str) -> DataFrame:
     """'variants_only': records with a called alternate allele; 'all_confident':
-    those plus hom-ref records ('0/0') with GQ >= 20."""
+    those plus hom-ref records ('0/0') with GQ >= 20; 'all_active': variants
+    plus records where reads show another allele than the reference."""
     if mode == "variants_only":
         return recs.filter(is_variant(F.col("gt")))
     if mode == "all_confident":
         return recs.filter(is_variant(F.col("gt")) | ((F.col("gt") == "0/0") & (F.col("gq") >= 20)))
+    if mode == "all_active":
+        seen = F.exists(F.slice("ad", 2, F.greatest(F.size("ad"), F.lit(1))), lambda n: n > 0)
+        return recs.filter(is_variant(F.col("gt")) | seen)
     raise ValueError(f"unknown output mode {mode!r}")
 
 
