@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from varloom.operators import consensus, cover, diversity, intervals
+from varloom.operators import consensus, cover, diversity, intervals, joint
 from varloom.sources import fasta
 
 RECORD = "sample string, contig string, contig_idx int, pos long, end long, ref string, alt array<string>, gt string"
@@ -106,3 +106,20 @@ def test_consensus_masks_what_is_unknown(spark, monkeypatch):
             want += [f">{contig}", *(own[i : i + 60] for i in range(0, len(own), 60))]
         assert [x.line for x in by_sample[sample]] == want
         assert [x.line_no for x in by_sample[sample]] == list(range(len(want)))
+
+
+def test_figures_of_all_sites_equal_a_count_by_position(spark, monkeypatch):
+    recs = case(8)[1]
+    recs += [("s1", "c1", 0, 100, 180, "A", ["C"], "0/1"), ("s1", "c1", 0, 120, 120, "A", ["C"], "0/1"), recs[0]]
+    rows = [(*r, None if i % 7 == 0 else i % 90) for i, r in enumerate(recs)]
+    want = {}
+    for sample, contig, _, pos, end, _, _, gt, gq in rows:
+        for at in range(pos, end) if "." not in gt else ():
+            names, copies, low = want.get((contig, at), (set(), 0, None))
+            want[contig, at] = (names | {sample}, copies + sum(a != "0" for a in gt.replace("|", "/").split("/")),
+                                min((q for q in (low, gq) if q is not None), default=None))
+    frame = spark.createDataFrame(rows, RECORD + ", gq int")
+    monkeypatch.setattr(joint, "site_runs", lambda called: cover.site_runs(called, block_size=64, parts=2))
+    got = {(r.contig, r.pos): tuple(r)[2:] for r in joint.all_sites(frame).collect()}
+    assert got == {k: (len(names), 2 * len(names), copies, low, copies > 0) for k, (names, copies, low) in want.items()}
+    assert joint.all_sites(frame.limit(0)).count() == 0

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varloom.operators.cover import site_runs
 from varloom.sources.fasta import base_at
 from varloom.sources.vcf import gt_alleles, is_nocall, is_variant
 
@@ -135,21 +136,18 @@ def genotype_matrix(sj: DataFrame) -> DataFrame:
 
 def all_sites(recs: DataFrame) -> DataFrame:
     """Per covered reference position: samples calling it, AN, alternate copies,
-    minimum GQ and whether any copy is alternate. Records are expanded to their
-    positions and aggregated with partial aggregation."""
-    called = recs.filter(~is_nocall(F.col("gt")) & (F.col("end") > F.col("pos")))
+    minimum GQ and whether any copy is alternate.
+
+    Records become runs of equal figures first (`site_runs`), so that only the
+    result is as long as the genome, not each sample's share of it."""
     alt_copies = F.size(F.filter(gt_alleles(F.col("gt")), lambda a: a != "0"))
-    pos = called.select(
-        "sample", "contig", "gq", alt_copies.alias("_ac"),
-        F.explode(F.sequence(F.col("pos"), F.col("end") - 1)).alias("pos"),
-    )
-    per = pos.groupBy("contig", "pos").agg(
-        F.count_distinct("sample").alias("n_called"), F.sum("_ac").alias("alt_copies"), F.min("gq").alias("min_gq")
-    )
-    return per.select(
-        "contig", "pos", F.col("n_called").cast("int"), (F.col("n_called") * 2).cast("int").alias("an"),
-        F.col("alt_copies").cast("int"), F.col("min_gq").cast("int"), (F.col("alt_copies") > 0).alias("is_variant"),
-    )
+    called = recs.filter(~is_nocall(F.col("gt"))).select(
+        "contig", "sample", F.col("pos").alias("start"), "end", F.lit(1).cast("long").alias("n"), alt_copies.cast("long").alias("copies"),
+        F.col("gq").cast("long").alias("gq"))
+    runs = site_runs(called)
+    return runs.select("*", F.explode(F.sequence("start", F.col("end") - 1)).alias("pos")).select(
+        "contig", "pos", F.col("n").cast("int").alias("n_called"), (F.col("n") * 2).cast("int").alias("an"),
+        F.col("copies").cast("int").alias("alt_copies"), F.col("gq").cast("int").alias("min_gq"), (F.col("copies") > 0).alias("is_variant"))
 
 
 def _pair_counts(pdf: pd.DataFrame) -> pd.DataFrame:
