@@ -26,6 +26,12 @@ def reference_span(cigar: Column) -> Column:
     return F.aggregate(lens, F.lit(0).cast("bigint"), lambda acc, x: acc + x.cast("bigint"))
 
 
+def read_span(cigar: Column) -> Column:
+    """Sum of the lengths of read-consuming operations."""
+    lens = F.regexp_extract_all(cigar, F.lit(r"(\d+)[MIS=X]"), 1)
+    return F.aggregate(lens, F.lit(0).cast("bigint"), lambda acc, x: acc + x.cast("bigint"))
+
+
 def leading_soft_clip(cigar: Column) -> Column:
     return F.coalesce(F.nullif(F.regexp_extract(cigar, r"^(\d+)S", 1), F.lit("")).cast("int"), F.lit(0))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from varloom.jobs.common import alignments, contigs, kept_alignments, marked_alignments
 from varloom.operators import alignments as al
-from varloom.operators import intervals, unaligned
+from varloom.operators import intervals, unaligned, validation
 from varloom.operators.ordered import nsjoin
 from varloom.session import scratch_dir, stored
 from varloom.sinks import commits, files
@@ -120,3 +120,14 @@ def alignments_to_fastq(spark: SparkSession, root: str, path: str | None = None)
     if not files.finished(spark, path):
         files.write_text(unaligned.fastq_text(reads), path, ["name", "copy", "slot"], file_col="output", compression="gzip")
     return reads.drop("copy", "paired")
+
+
+def validate_alignments(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Problems of SAM records, one row each. Under `path` (a new shared folder by default),
+    `records` gets the sound records and `quarantine` the lines of the others with their problems."""
+    path = path or scratch_dir(spark, "validated-alignments")
+    checked = stored(validation.checked_records(Tables(spark, root).sam_lines, contigs(spark, root)), "checked-records")
+    checked.where("size(problems) = 0").select("record.*").write.mode("overwrite").parquet(f"{path}/records")
+    held = checked.where("size(problems) > 0").drop("record")
+    held.write.mode("overwrite").parquet(f"{path}/quarantine")
+    return held.select("line_id", F.explode("problems").alias("problem"), "file", "name")
