@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from varloom.jobs.common import alignments, contigs, genome_records, gvcf_records
 from varloom.operators import alignments as al
 from varloom.operators import gvcf as gv
-from varloom.operators import consensus, diversity, intervals, joint, ledger
+from varloom.operators import consensus, diversity, homozygosity, intervals, joint, ledger
 from varloom.session import scratch_dir, stored
 from varloom.sinks import files
 from varloom.sources import fasta, vcf
@@ -232,3 +232,9 @@ def sex_check_metrics(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("y_reads"), F.lit(0)).cast("bigint").alias("y_reads"),
         F.when(F.col("_all") > 0, F.col("y_reads") * 1e6 / F.col("_all")).alias("y_per_million"),
     )
+
+
+def homozygous_runs(spark: SparkSession, root: str, scale: float = 100_000.0) -> DataFrame:
+    """Stretches of each sample's genome whose two copies are the same."""
+    sites = stored(site_join(spark, root), "cohort-sites")
+    return homozygosity.homozygous_runs(sites, joint.allele_counts(sites), scale)
