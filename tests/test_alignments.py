@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same, duck
+from varloom.functions import seq as sq
 from varloom.jobs import alignments as A
 from varloom.jobs.sql import sql_for
 from varloom.operators import alignments as al
@@ -162,3 +163,16 @@ def test_library_size_solves_equation(spark):
             assert abs(r.c / r.x - (1 - math.exp(-r.n / r.x))) < 1e-9
         else:
             assert r.x is None
+
+
+def test_only_repeated_lines_are_brought_together(spark):
+    lines = spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (3, "a", "x"), (4, "b", "x"), (5, "a", "x")], "line_id long, file string, line string")
+    got = sam.distinct_lines(lines)
+    assert sorted(map(tuple, got.select("line_id", "file", "line").collect())) == [(1, "a", "x"), (2, "a", "y"), (4, "b", "x")]
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1  # of the repeated ones
+
+
+def test_quality_sum_counts_good_bases_only(spark):
+    quals = spark.createDataFrame([("a", "0/I"), ("b", ""), ("c", None), ("d", "//")], "id string, qual string")
+    got = {r.id: r.s for r in quals.select("id", sq.quality_sum(F.col("qual"), 15).alias("s")).collect()}
+    assert got == {"a": 15 + 40, "b": 0, "c": None, "d": 0}

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 
 def revcomp(seq: Column) -> Column:
@@ -16,11 +19,18 @@ def phred_array(qual: Column) -> Column:
     return F.transform(F.split(qual, ""), lambda ch: F.ascii(ch) - 33)
 
 
+@F.pandas_udf(LongType())
+def _quality_sum(qual: pd.Series, min_q: pd.Series) -> pd.Series:
+    texts = qual.fillna("")
+    ends = texts.str.len().cumsum().to_numpy(np.int64)
+    phred = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64) - 33
+    sums = np.concatenate(([0], np.cumsum(np.where(phred >= min_q.iloc[0], phred, 0))))
+    return pd.Series(np.diff(sums[ends], prepend=0)).astype("Int64").mask(qual.isna().to_numpy())
+
+
 def quality_sum(qual: Column, min_q: int = 15) -> Column:
     """Sum of Phred qualities >= min_q."""
-    return F.aggregate(
-        phred_array(qual), F.lit(0).cast("bigint"), lambda acc, q: acc + F.when(q >= min_q, q).otherwise(0)
-    )
+    return _quality_sum(qual, F.lit(min_q))
 
 
 def _phred_class(lo: int, hi: int) -> str:
