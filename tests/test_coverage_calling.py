@@ -131,6 +131,35 @@ def test_likelihoods_same_from_bases_and_pileup(spark, sf0001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_reads_give_the_same_rows_as_their_bases(spark, sf0001):
+    from varloom.jobs import common
+    from varloom.jobs.coverage import counted_reads
+
+    # Made-up reads: short of bases, without qualities, with a deletion, in lower case, over the edge of a bin.
+    odd = spark.createDataFrame(
+        [("s", "chr1", "+", "AC", "II", "4M", 14), ("s", "chr1", "-", "ACGT", None, "4M", 14), (None, "chr1", "+", "acgtn", "IIII#", "2M3D3M", 15),
+         ("s", "chr1", "+", "ACGTA", "IIIII", "1S4M", 13), ("s", "chr1", "+", "ACGT", "IIII", "0M", 3)],
+        "sample string, contig string, strand string, seq string, qual string, cigar string, pos long")
+    genome = fasta.reference_chunks(spark.createDataFrame([(0, ">chr1"), (1, "ACGTNacgtRACGTACGTACGTAC")], "line_id long, line string"))
+    for reads, size, chunks in ((odd, 16, genome), (counted_reads(spark, sf0001), 1000, common.chunks(spark, sf0001))):
+        got = cov.pileup(reads, size)
+        expected = cov.aligned_bases(reads).groupBy(got.columns[:-1]).agg(F.count(F.lit(1)).alias("n"))
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+        cols = ["sample", "contig", "pos", "ref", "alt", "dp", "ad", "gt"]
+        calls = [calling.genotype_likelihoods(obs, chunks).select(cols) for obs in (reads, cov.aligned_bases(reads))]
+        assert not calls[0].isEmpty() and calls[0].exceptAll(calls[1]).isEmpty() and calls[1].exceptAll(calls[0]).isEmpty()
+
+
+def test_reads_are_shuffled_whole(spark, sf0001):
+    from varloom.jobs import common
+    from varloom.jobs.coverage import counted_reads
+
+    reads = counted_reads(spark, sf0001)
+    for df in (cov.pileup(reads), calling.genotype_likelihoods(reads, common.chunks(spark, sf0001))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate" not in plan
+
+
 def test_records_have_a_value_per_allele_and_genotype(spark, sf0001):
     for records in (CALL.call_sample(spark, sf0001), CALL.ref_confidence(spark, sf0001, resolution="banded")):
         alleles = F.size("alt") + 1

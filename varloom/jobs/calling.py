@@ -9,7 +9,6 @@ from varloom.jobs.common import contigs
 from varloom.jobs.coverage import counted_reads
 from varloom.operators import alignments as al
 from varloom.operators import calling, intervals
-from varloom.operators import coverage as cov
 from varloom.sources import fasta
 from varloom.jobs import common
 from varloom.tables import Tables
@@ -21,14 +20,13 @@ def _chunks(spark: SparkSession, root: str) -> DataFrame:
 
 def genotype_likelihood(spark: SparkSession, root: str, heterozygosity: float = 0.01) -> DataFrame:
     """Diploid SNV likelihoods, GQ and GT for every covered position of each sample."""
-    calls = calling.genotype_likelihoods(cov.aligned_bases(counted_reads(spark, root)), _chunks(spark, root),
-                                         heterozygosity)
+    calls = calling.genotype_likelihoods(counted_reads(spark, root), _chunks(spark, root), heterozygosity)
     return calls.drop("ad", "nonref_pl")
 
 
 def ref_confidence(spark: SparkSession, root: str, resolution: str = "bp", window_kb: int = 100) -> DataFrame:
     """Genomic-VCF records with reference confidence, per base ('bp') or banded."""
-    calls = calling.genotype_likelihoods(cov.aligned_bases(counted_reads(spark, root)), _chunks(spark, root))
+    calls = calling.genotype_likelihoods(counted_reads(spark, root), _chunks(spark, root))
     windows = intervals.tile_windows(contigs(spark, root), window_kb)
     return calling.reference_confidence(calls, windows, window_kb, resolution)
 
@@ -41,7 +39,7 @@ def call_sample(spark: SparkSession, root: str, window_kb: int = 100, max_reads:
     reads = counted_reads(spark, root)
     if max_reads:
         reads = al.downsample_start(reads, max_reads)
-    calls = calling.genotype_likelihoods(cov.aligned_bases(reads), _chunks(spark, root), heterozygosity)
+    calls = calling.genotype_likelihoods(reads, _chunks(spark, root), heterozygosity)
     windows = intervals.tile_windows(contigs(spark, root), window_kb)
     return calling.reference_confidence(calls, windows, window_kb, "bp")
 
@@ -53,12 +51,13 @@ def gvcf_bands(spark: SparkSession, root: str, window_kb: int = 100) -> DataFram
 
 
 def call_units(spark: SparkSession, root: str, units: DataFrame, window_kb: int) -> DataFrame:
-    """gVCF records of the given (sample, window) units alone. Reads elsewhere
-    are left out before they are taken apart into bases."""
+    """gVCF records of the given (sample, window) units alone. Reads that touch
+    none of them are left out before they are taken apart into bases."""
     size = window_kb * 1000
     wanted = units.select("sample", "contig", F.expr(f"start div {size}").alias("_window"))
-    reads = counted_reads(spark, root).where("end > pos").withColumn(
-        "_window", F.explode(F.sequence(F.expr(f"pos div {size}"), F.expr(f"(end - 1) div {size}"))))
-    bases = cov.aligned_bases(reads.join(wanted, wanted.columns), "_window").where(f"pos div {size} = _window")
-    calls = calling.genotype_likelihoods(bases.drop("_window"), _chunks(spark, root))
+    per_contig = wanted.groupBy("sample", "contig").agg(F.collect_set("_window").alias("_wanted"))  # bounded by the contig's windows
+    reads = counted_reads(spark, root).where("end > pos").join(per_contig, ["sample", "contig"]).where(
+        f"exists(sequence(pos div {size}, (end - 1) div {size}), w -> array_contains(_wanted, w))")
+    calls = calling.genotype_likelihoods(reads.drop("_wanted"), _chunks(spark, root))
+    calls = calls.withColumn("_window", F.expr(f"pos div {size}")).join(wanted, wanted.columns, "left_semi").drop("_window")
     return calling.reference_confidence(calls, intervals.tile_windows(contigs(spark, root), window_kb), window_kb)

@@ -2,9 +2,9 @@
 with per-base reference confidence.
 
 Per site, the observed bases are reduced to three sums per base (count, and
-the sums of log10(1 - e) and log10(e) over its base qualities) by one
-aggregation keyed by (sample, contig, pos). The sums are algebraic, so the
-aggregation combines map-side and a deep site ships one partial row per task.
+the sums of log10(1 - e) and log10(e) over its base qualities). Reads are
+shuffled whole to the piece of the genome that they lie on and summed there,
+batch by batch, so a deep site takes no more memory than any other.
 The likelihoods of 0, 1 and 2 alternate copies (Li 2011, Bioinformatics
 27:2987, m = 2) then follow from plain column arithmetic:
 
@@ -19,10 +19,14 @@ second smallest PL), GT maximises log10 L(a) + log10 prior(a) with priors
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varloom.operators.coverage import UNKNOWN, binned_blocks, codes, places
 from varloom.sources.fasta import base_at
 
 GQ_BANDS = (20, 60)  # hom-ref GQ band edges: [0,20), [20,60), [60, inf)
@@ -55,6 +59,43 @@ def site_evidence(obs: DataFrame, min_base_qual: int = 10) -> DataFrame:
     return per_site.withColumn("dp", sum((F.col(f"c_{b}") for b in BASES), F.lit(0)))
 
 
+def read_evidence(reads: DataFrame, chunks: DataFrame, min_base_qual: int = 10, chunk: int = 4096) -> DataFrame:
+    """`site_evidence` of the aligned bases of `reads`, with the genome base (ref, upper
+    case) of each site. Sites that the genome lacks or has as N are left out."""
+    error = np.arange(256) - 33.0
+    good = np.log10(1 - 10 ** (-np.maximum(error, 1e-9) / 10)) * (error > 0)
+    code = np.full(256, -1)
+    code[list(BASES.encode())] = range(4)
+    names = [f"{sum_}_{b}" for sum_ in "cge" for b in BASES]
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, genome = np.zeros((3, chunk * 4)), np.zeros(chunk, np.int64)
+        for batch in batches:
+            at, base, qual = places(batch), np.minimum(codes(batch["bases"]), 255), codes(batch["quals"])
+            qual = np.where(qual == ord(UNKNOWN), 0, np.minimum(qual, 255))
+            genome[at] = codes(batch["genome"])
+            used = (code[base] >= 0) & (qual - 33 >= min_base_qual)
+            cell, qual = at[used] * 4 + code[base[used]], qual[used]
+            for k, weight in enumerate((None, good[qual], error[qual])):
+                sums[k] += np.bincount(cell, weight, chunk * 4)
+        n, g, q = sums.reshape(3, chunk, 4)
+        found = np.flatnonzero((n.sum(axis=1) > 0) & (genome > 0) & (genome != ord("N")))
+        sample, contig, piece = key
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(sample.cast(pa.string()), len(found)), pa.repeat(contig.cast(pa.string()), len(found)),
+             pa.array(piece.as_py() * chunk + found), pa.array(map(chr, genome[found]), pa.string()),
+             *(pa.array(n[found, b].astype(np.int64)) for b in range(4)), *(pa.array(g[found, b]) for b in range(4)),
+             *(pa.array(q[found, b] / -10) for b in range(4))], ["sample", "contig", "pos", "ref", *names])
+
+    genome = chunks.select("contig", F.col("chunk").cast("bigint").alias("bin"), F.upper("seq").alias("_genome"))
+    n = F.length("bases")
+    blocks = binned_blocks(reads, chunk).join(genome, ["contig", "bin"]).select(
+        "sample", "contig", "bin", "at", "bases", "quals", F.rpad(F.substring("_genome", F.col("at") + 1, n), n, F.lit("\0")).alias("genome"))
+    types = ", ".join(f"{name} {'long' if name[0] == 'c' else 'double'}" for name in names)
+    sites = blocks.groupBy("sample", "contig", "bin").applyInArrow(add_up, f"sample string, contig string, pos long, ref string, {types}")
+    return sites.withColumn("dp", sum((F.col(f"c_{b}") for b in BASES), F.lit(0)))
+
+
 def _of(base: Column, prefix: str, default) -> Column:
     """The `prefix`_b column for the base named by `base` (default if null)."""
     out = F.lit(default)
@@ -71,14 +112,17 @@ def genotype_likelihoods(obs: DataFrame, chunks: DataFrame, heterozygosity: floa
     pl: of ref/ref, ref/alt, alt/alt; nonref_pl: of ref, alt and itself with an
     allele that no read shows.
 
-    `obs` holds aligned bases (`coverage.aligned_bases`) or their pileup
-    counts (`coverage.pileup`). alt is the most frequent non-reference base,
-    ties to the alphabetically first; null when none was seen.
+    `obs` holds reads (alignment records), or else aligned bases
+    (`coverage.aligned_bases`) or their pileup counts (`coverage.pileup`). alt is
+    the most frequent non-reference base, ties to the alphabetically first; null
+    when none was seen.
     """
-    sites = site_evidence(obs, min_base_qual)
-    with_ref = base_at(sites, chunks, chunk).withColumn("ref", F.upper("ref_base")).filter(
-        F.col("ref").isNotNull() & (F.col("ref") != "N")
-    )
+    if "cigar" in obs.columns:
+        with_ref = read_evidence(obs, chunks, min_base_qual, chunk)
+    else:
+        with_ref = base_at(site_evidence(obs, min_base_qual), chunks, chunk).withColumn("ref", F.upper("ref_base")).filter(
+            F.col("ref").isNotNull() & (F.col("ref") != "N")
+        )
     ref = F.col("ref")
     # candidate alt per base: (count, -index) so that ties go to the earlier base
     cands = [

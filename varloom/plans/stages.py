@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from varloom.functions import seq as sq
 from varloom.operators import alignments as al
 from varloom.operators import calling, intervals, joint, kmers
-from varloom.operators import coverage as cov
 from varloom.operators import reads as rd
 from varloom.operators.gvcf import on_genome
 
@@ -83,7 +82,7 @@ def call(finished: DataFrame, chunks: DataFrame, contigs: DataFrame, window_kb:
     reads = finished.filter(~F.col("is_dup"))
     if max_reads:
         reads = al.downsample_start(reads, max_reads)
-    calls = calling.genotype_likelihoods(cov.aligned_bases(reads), chunks, heterozygosity)
+    calls = calling.genotype_likelihoods(reads, chunks, heterozygosity)
     windows = intervals.tile_windows(contigs, window_kb)
     return calling.reference_confidence(calls, windows, window_kb, resolution)
 
