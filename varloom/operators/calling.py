@@ -205,10 +205,8 @@ def reference_confidence(calls: DataFrame, windows: DataFrame, window_kb: int,
          | (prev["_band"] != F.col("_band"))).cast("int"),
     )
     recs = recs.withColumn("_grp", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return recs.groupBy("sample", "tile_id", "contig", "_grp").agg(
-        F.min("pos").alias("pos"), F.max("end").alias("end"), F.min_by("ref", "pos").alias("ref"),
-        F.min_by("alt", "pos").alias("alt"), F.min_by("gt", "pos").alias("gt"), F.min("gq").alias("gq"),
-        F.min_by("dp", "pos").alias("dp"), F.min("min_dp").alias("min_dp"), F.min_by("pl", "pos").alias("pl"),
-        F.min_by("ad", "pos").alias("ad"),
-        F.first("is_block").alias("is_block"),
-    ).drop("_grp")
+    first = F.min_by(F.struct("pos", "ref", "alt", "gt", "dp", "pl", "ad", "is_block"), "pos")
+    blocks = recs.groupBy("sample", "tile_id", "contig", "_grp").agg(
+        first.alias("_first"), F.max("end").alias("end"), F.min("gq").alias("gq"), F.min("min_dp").alias("min_dp"))
+    return blocks.select("sample", "tile_id", "contig", "_first.pos", "end", "_first.ref", "_first.alt", "_first.gt", "gq",
+                         "_first.dp", "min_dp", "_first.pl", "_first.ad", "_first.is_block")
