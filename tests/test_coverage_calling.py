@@ -165,3 +165,22 @@ def test_records_have_a_value_per_allele_and_genotype(spark, sf0001):
         alleles = F.size("alt") + 1
         wrong = (F.size("ad") != alleles) | (F.size("pl") != alleles * (alleles + 1) / 2) | F.exists("pl", lambda p: p < 0)
         assert records.where(wrong).count() == 0 and records.where("size(alt) = 2").count() > 0
+
+
+def test_depth_is_summed_per_stretch_and_joined_over_edges(spark):
+    rows = [("s", 0, 25, 1), ("s", 5, 10, 2), ("s", 10, 12, 2), ("t", 8, 10, 1), ("t", 10, 14, 1), (None, 3, 4, 1), ("s", 7, 7, 9)]
+    runs = cov.interval_depth(spark.createDataFrame(rows, "sample string, start long, end long, w int"), ["sample"], block_size=10, weight="w")
+    assert {tuple(r) for r in runs.collect()} == {
+        ("s", 0, 5, 1), ("s", 5, 12, 3), ("s", 12, 25, 1), ("t", 8, 14, 1), (None, 3, 4, 1)}
+    assert "Join" not in runs._jdf.queryExecution().executedPlan().toString(), "changes of depth are not joined with sums of earlier ones"
+
+
+def test_likelihoods_round_without_decimal_numbers(spark):
+    reads = spark.createDataFrame([("s", "c", "+", 0, "4M", "ACGT", "IIII"), ("s", "c", "-", 0, "4M", "AGGA", "I5II")],
+                                  "sample string, contig string, strand string, pos long, cigar string, seq string, qual string")
+    chunks = spark.createDataFrame([("c", 0, "ARGN")], "contig string, chunk long, seq string")
+    calls = calling.genotype_likelihoods(reads, chunks)
+    assert "round(" not in calls._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted(map(tuple, calls.collect()))
+    assert got == sorted(map(tuple, calling.genotype_likelihoods(cov.aligned_bases(reads), chunks).collect()))
+    assert [(r[2], r[3], r[4], r[5]) for r in got] == [(0, "A", None, 2), (1, "R", "C", 2), (2, "G", None, 2)]
