@@ -9,6 +9,7 @@ from varloom.jobs import alignments as AJ
 from varloom.jobs import common
 from varloom.jobs import gvcf as GJ
 from varloom.operators import alignments as al
+from varloom.plans import stages
 from varloom.sinks import files
 
 
@@ -37,3 +38,11 @@ def test_mapq_filter_reaches_stored_alignments(spark, sf0001):
     plan = _plan(al.filter_mapq(spark.read.parquet(out), 20).select("name", "mapq"))
     assert "PushedFilters: [IsNotNull(mapq), GreaterThanOrEqual(mapq,20)]" in plan
     assert "ReadSchema: struct<name:string,mapq:int>" in plan
+
+
+def test_mates_are_taken_from_trimmed_pairs_in_one_pass(spark):
+    pairs = spark.createDataFrame([("s", "l", 1, 7, "n", "AC", "II", "GT", "JJ")], "sample string, library string, lane int, ordinal long, "
+                                  "r1_name string, r1_seq string, r1_qual string, r2_seq string, r2_qual string")
+    mates = stages.pair_reads_for_alignment(pairs)
+    assert [tuple(r)[3:8] for r in mates.orderBy("mate").collect()] == [(7, 1, "n", "AC", "II"), (7, 2, "n", "GT", "JJ")]
+    assert "Union" not in _plan(mates)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varloom.jobs.common import contigs
 from varloom.operators import reads as rd
 from varloom.plans import stages
+from varloom.session import stored
 from varloom.sources import fasta, fastq
 from varloom.jobs import common
 from varloom.tables import Tables
@@ -20,7 +21,7 @@ def _aligned(spark: SparkSession, root: str, skip_trimming: bool = False) -> Dat
     chunks = common.chunks(spark, root)
     return common.stage_output(
         spark, root, f"aligned_{skip_trimming}",
-        lambda: stages.align_reads(mates, rd.read_groups(lanes, t.fastq_lines), chunks),
+        lambda: stages.align_reads(stored(mates, "mates"), rd.read_groups(lanes, t.fastq_lines), chunks),
     )
 
 

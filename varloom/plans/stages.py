@@ -22,15 +22,10 @@ LANE = ["sample", "library", "lane"]
 def pair_reads_for_alignment(pairs: DataFrame) -> DataFrame:
     """Both mates of every pair as rows: sample, library, lane, ordinal, mate,
     name, seq, qual, read_id."""
-    out = None
-    for mate in (1, 2):
-        m = f"r{mate}"
-        part = pairs.select(
-            *LANE, "ordinal", F.lit(mate).alias("mate"), F.col("r1_name").alias("name"),
-            F.col(f"{m}_seq").alias("seq"), F.col(f"{m}_qual").alias("qual"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out.withColumn("read_id", F.struct(*LANE, "ordinal", "mate"))
+    mates = F.array(*[F.struct(
+        F.lit(mate).alias("mate"), F.col("r1_name").alias("name"), F.col(f"r{mate}_seq").alias("seq"), F.col(f"r{mate}_qual").alias("qual")
+    ) for mate in (1, 2)])
+    return pairs.select(*LANE, "ordinal", F.explode(mates).alias("_m")).select(*LANE, "ordinal", "_m.*").withColumn("read_id", F.struct(*LANE, "ordinal", "mate"))
 
 
 def align_reads(mates: DataFrame, read_groups: DataFrame, chunks: DataFrame) -> DataFrame:
