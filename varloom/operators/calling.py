@@ -31,6 +31,8 @@ from varloom.sources.fasta import base_at
 
 GQ_BANDS = (20, 60)  # hom-ref GQ band edges: [0,20), [20,60), [60, inf)
 BASES = "ACGT"
+#: Sums of a site's genome base and of its alternate base (see `site_evidence`).
+PAIR = ["c_ref", "g_ref", "e_ref", "c_alt", "g_alt", "e_alt"]
 
 
 def site_evidence(obs: DataFrame, min_base_qual: int = 10) -> DataFrame:
@@ -60,13 +62,12 @@ def site_evidence(obs: DataFrame, min_base_qual: int = 10) -> DataFrame:
 
 
 def read_evidence(reads: DataFrame, chunks: DataFrame, min_base_qual: int = 10, chunk: int = 4096) -> DataFrame:
-    """`site_evidence` of the aligned bases of `reads`, with the genome base (ref, upper
-    case) of each site. Sites that the genome lacks or has as N are left out."""
+    """`ref_and_alt` of the aligned bases of `reads`, each site being reduced to its two
+    bases where it is summed. Sites that the genome lacks or has as N are left out."""
     error = np.arange(256) - 33.0
     good = np.log10(1 - 10 ** (-np.maximum(error, 1e-9) / 10)) * (error > 0)
     code = np.full(256, -1)
     code[list(BASES.encode())] = range(4)
-    names = [f"{sum_}_{b}" for sum_ in "cge" for b in BASES]
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, genome = np.zeros((3, chunk * 4)), np.zeros(chunk, np.int64)
@@ -81,19 +82,26 @@ def read_evidence(reads: DataFrame, chunks: DataFrame, min_base_qual: int = 10,
         n, g, q = sums.reshape(3, chunk, 4)
         found = np.flatnonzero((n.sum(axis=1) > 0) & (genome > 0) & (genome != ord("N")))
         sample, contig, piece = key
+        n, g, e = n[found], g[found], q[found] / -10
+        letters, which = np.unique(genome[found], return_inverse=True)
+        ref, row = code[np.minimum(genome[found], 255)], np.arange(len(found))
+        others = np.where(np.arange(4) == ref[:, None], 0, n)
+        alt = np.where(others.any(axis=1), others.argmax(axis=1), -1)  # the first of equals
+        of = lambda sums, base: pa.array(np.where(base < 0, 0, sums[row, base]))
         yield pa.RecordBatch.from_arrays(
             [pa.repeat(sample.cast(pa.string()), len(found)), pa.repeat(contig.cast(pa.string()), len(found)),
-             pa.array(piece.as_py() * chunk + found), pa.array(map(chr, genome[found]), pa.string()),
-             *(pa.array(n[found, b].astype(np.int64)) for b in range(4)), *(pa.array(g[found, b]) for b in range(4)),
-             *(pa.array(q[found, b] / -10) for b in range(4))], ["sample", "contig", "pos", "ref", *names])
+             pa.array(piece.as_py() * chunk + found), pa.array([chr(c) for c in letters], pa.string()).take(pa.array(which)),
+             pa.array(list(BASES)).take(pa.array(alt, mask=alt < 0)), pa.array(n.sum(axis=1).astype(np.int64)),
+             *(of(sums, base) for base in (ref, alt) for sums in (n.astype(np.int64), g, e))],
+            ["sample", "contig", "pos", "ref", "alt", "dp", *PAIR])
 
     genome = chunks.select("contig", F.col("chunk").cast("bigint").alias("bin"), F.upper("seq").alias("_genome"))
     n = F.length("bases")
     blocks = binned_blocks(reads, chunk).join(genome, ["contig", "bin"]).select(
         "sample", "contig", "bin", "at", "bases", "quals", F.rpad(F.substring("_genome", F.col("at") + 1, n), n, F.lit("\0")).alias("genome"))
-    types = ", ".join(f"{name} {'long' if name[0] == 'c' else 'double'}" for name in names)
-    sites = blocks.groupBy("sample", "contig", "bin").applyInArrow(add_up, f"sample string, contig string, pos long, ref string, {types}")
-    return sites.withColumn("dp", sum((F.col(f"c_{b}") for b in BASES), F.lit(0)))
+    types = ", ".join(f"{name} {'long' if name[0] == 'c' else 'double'}" for name in PAIR)
+    return blocks.groupBy("sample", "contig", "bin").applyInArrow(
+        add_up, f"sample string, contig string, pos long, ref string, alt string, dp long, {types}")
 
 
 def _of(base: Column, prefix: str, default) -> Column:
@@ -104,6 +112,23 @@ def _of(base: Column, prefix: str, default) -> Column:
     return out
 
 
+def ref_and_alt(evidence: DataFrame) -> DataFrame:
+    """Sites of `site_evidence` with their genome base `ref`, reduced to two bases: sample,
+    contig, pos, ref, alt, dp and the sums (PAIR) of ref and of alt."""
+    ref, alt = F.col("ref"), F.col("alt")
+    # candidate alt per base: (count, -index) so that ties go to the earlier base
+    cands = [
+        F.when((ref != b) & (F.col(f"c_{b}") > 0), F.struct(F.col(f"c_{b}").alias("c"), F.lit(-i).alias("k")))
+        for i, b in enumerate(BASES)
+    ]
+    best = F.greatest(*cands)
+    out = evidence.withColumn(
+        "alt", F.when(best.isNotNull(), F.element_at(F.array(*[F.lit(b) for b in BASES]), 1 - best["k"]))
+    )
+    sums = [_of(ref if name.endswith("ref") else alt, name[0], 0 if name[0] == "c" else 0.0).alias(name) for name in PAIR]
+    return out.select("sample", "contig", "pos", "ref", "alt", "dp", *sums)
+
+
 def genotype_likelihoods(obs: DataFrame, chunks: DataFrame, heterozygosity: float = 0.01,
                          min_base_qual: int = 10, chunk: int = 4096) -> DataFrame:
     """sample, contig, pos, ref, alt, dp, pl, nonref_pl, ad, gq, gt for every
@@ -118,36 +143,27 @@ def genotype_likelihoods(obs: DataFrame, chunks: DataFrame, heterozygosity: floa
     when none was seen.
     """
     if "cigar" in obs.columns:
-        with_ref = read_evidence(obs, chunks, min_base_qual, chunk)
+        sites = read_evidence(obs, chunks, min_base_qual, chunk)
     else:
-        with_ref = base_at(site_evidence(obs, min_base_qual), chunks, chunk).withColumn("ref", F.upper("ref_base")).filter(
+        sites = ref_and_alt(base_at(site_evidence(obs, min_base_qual), chunks, chunk).withColumn("ref", F.upper("ref_base")).filter(
             F.col("ref").isNotNull() & (F.col("ref") != "N")
-        )
-    ref = F.col("ref")
-    # candidate alt per base: (count, -index) so that ties go to the earlier base
-    cands = [
-        F.when((ref != b) & (F.col(f"c_{b}") > 0), F.struct(F.col(f"c_{b}").alias("c"), F.lit(-i).alias("k")))
-        for i, b in enumerate(BASES)
-    ]
-    best = F.greatest(*cands)
-    out = with_ref.withColumn(
-        "alt", F.when(best.isNotNull(), F.element_at(F.array(*[F.lit(b) for b in BASES]), 1 - best["k"]))
-    )
+        ))
     alt = F.col("alt")
-    c_ref, c_alt = _of(ref, "c", 0), _of(alt, "c", 0)
+    c_ref, g_ref, e_ref, c_alt, g_alt, e_alt = map(F.col, PAIR)
     half = math.log10(0.5)
-    out = out.select(
+    out = sites.select(
         "sample", "contig", "pos", "ref", "alt", "dp",
         c_ref.alias("_cr"), c_alt.alias("_ca"),
-        (_of(ref, "g", 0.0) + _of(alt, "e", 0.0)).alias("_l0"),
+        (g_ref + e_alt).alias("_l0"),
         ((c_ref + c_alt) * half).alias("_l1"),
-        (_of(ref, "e", 0.0) + _of(alt, "g", 0.0)).alias("_l2"),
-        (c_ref * half + _of(alt, "e", 0.0)).alias("_l3"),
-        (c_alt * half + _of(ref, "e", 0.0)).alias("_l4"),
-        (_of(ref, "e", 0.0) + _of(alt, "e", 0.0)).alias("_l5"),
+        (e_ref + g_alt).alias("_l2"),
+        (c_ref * half + e_alt).alias("_l3"),
+        (c_alt * half + e_ref).alias("_l4"),
+        (e_ref + e_alt).alias("_l5"),
     )
     mx = F.greatest("_l0", "_l1", "_l2")
-    pls = [F.round(-10.0 * (F.col(f"_l{a}") - mx)).cast("int") for a in range(6)]
+    # `round` goes through decimal numbers, which takes longer than all the rest
+    pls = [F.floor(-10.0 * (F.col(f"_l{a}") - mx) + 0.5).cast("int") for a in range(6)]
     out = out.select("*", *[p.alias(f"_p{a}") for a, p in enumerate(pls)])
     h = float(heterozygosity)
     post = [F.col(f"_l{a}") + math.log10(p) for a, p in enumerate((1 - 1.5 * h, h, h / 2))]
