@@ -48,3 +48,13 @@ def test_calls_rest_on_likelihoods_of_merged_alleles(spark):
         "s": (alts, "0/2", 40, 9, [40, 70, 90, 0, 80, 60]), "t": (alts, "1/1", 30, 9, [90, 30, 0, 95, 35, 99]),
         "u": (alts, "0/0", 20, 9, [0, 20, 200, 20, 200, 200]), "v": (alts, "./.", None, 9, None),
         "w": (alts, "./.", None, 9, None), "x": (alts, "./.", None, 9, None), "y": (alts, "./.", None, None, None)}
+
+
+def test_positions_are_compared_without_sorting_them(spark):
+    likelihoods = spark.createDataFrame([("s", "c", 1, "A", "C", "0/1")], "sample string, contig string, pos long, ref string, alt string, gt string")
+    recs = spark.createDataFrame([("s", "c", 1, "A", ["C"], "0/0/1"), ("s", "c", 2, "A", ["C"], "1")],
+                                 "sample string, contig string, pos long, ref string, alt array<string>, gt string")
+    got = comparison.compared_calls(likelihoods, recs, spark.createDataFrame([("s",)], "sample string"))
+    assert [tuple(r)[:7] for r in got.collect()] == [("s", 1, 2, 0, 1, 0, 1)]
+    # the one sort left is that of the called SNVs of the gVCFs
+    assert got._jdf.queryExecution().sparkPlan().toString().count("SortAggregate") <= 2

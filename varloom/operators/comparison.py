@@ -46,11 +46,15 @@ def compared_calls(likelihoods: DataFrame, recs: DataFrame, samples: DataFrame)
     """Per sample how the calls made from reads (`calling.genotype_likelihoods`) agree
     with those of its gVCF records: see the names of the columns.
 
-    Both sides are laid together by position in one aggregation. no_depth counts
-    gVCF calls where no read tells anything."""
-    here = F.when(F.col("gt") == "0/1", F.array("ref", "alt")).when(F.col("gt") == "1/1", F.array("alt", "alt"))
-    reads = likelihoods.select(*PLACE, F.array_join(F.array_sort(here), "").alias("here"), F.lit(None).cast("string").alias("there"), F.lit(True).alias("seen"))
-    theirs = called_snvs(recs).select(*PLACE, F.lit(None).cast("string").alias("here"), F.col("genotype").alias("there"), F.lit(False).alias("seen"))
+    Both sides are laid together by position in one aggregation, with genotypes as
+    numbers, as texts would have to be sorted for it. no_depth counts gVCF calls
+    where no read tells anything."""
+    number = lambda a, b: F.ascii(F.least(a, b)) * 256 + F.ascii(F.greatest(a, b))
+    here = F.when(F.col("gt") == "0/1", number("ref", "alt")).when(F.col("gt") == "1/1", number("alt", "alt"))
+    first, second = F.substring("genotype", 1, 1), F.substring("genotype", 2, 1)
+    there = F.when(F.length("genotype") == 2, number(first, second)).otherwise(0)  # reads are called as diploid
+    reads = likelihoods.select(*PLACE, here.alias("here"), F.lit(None).cast("int").alias("there"), F.lit(True).alias("seen"))
+    theirs = called_snvs(recs).select(*PLACE, F.lit(None).cast("int").alias("here"), there.alias("there"), F.lit(False).alias("seen"))
     both = reads.unionByName(theirs).groupBy(*PLACE).agg(F.max("here").alias("here"), F.max("there").alias("there"), F.max("seen").alias("seen"))
     ours, known = F.col("here").isNotNull(), F.col("there").isNotNull()
     figures = {
