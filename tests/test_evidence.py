@@ -158,3 +158,16 @@ def test_errors_are_counted_and_qualities_corrected(spark):
             else:
                 found[ord(old) - 33].append(ord(q) - 33)
     assert abs(np.mean(found[20]) - 10) < 1 and np.mean(found[30]) > 24
+
+
+def test_errors_of_a_task_are_added_up_before_they_are_passed_on(spark):
+    reads = spark.createDataFrame([("s", "c", f"r{i}", 1, "+", 0, "4M", "ACGA", "IIII", "g") for i in range(40)], READS).coalesce(1)
+    chunks = spark.createDataFrame([("c", 0, "ACGT")], "contig string, chunk long, genome string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {tuple(r)[3:7] for r in recalibration.error_counts(reads, chunks, 64).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == {("all", "", 160, 40), *(("cycle", str(c), 40, 40 * (c == 4)) for c in range(1, 5)),
+                   ("context", "AC", 40, 0), ("context", "CG", 40, 0), ("context", "GA", 40, 40)}

@@ -25,6 +25,8 @@ CODES[list(b"ACGTacgt")] = [0, 1, 2, 3] * 2
 #: Observations that the reported quality, and a read group's overall one, count for.
 PRIOR = 100
 GROUP = ["sample", "rg_id", "qual", "covariate", "value"]
+#: Added to cycles and contexts, so that they fill the lower half of a number.
+MIDDLE = 1 << 31
 #: Reads that are corrected together.
 READS = 50_000
 
@@ -69,6 +71,8 @@ def error_counts(reads: DataFrame, genome: DataFrame, chunk: int = 4096) -> Data
     are A, C, G or T count. cycle: place in reading direction, negative for mate 2."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[str, int] = {}
+        totals = {name: np.zeros((3, 0), np.int64) for name in ("cycle", "context")}  # keys, bases, errors
         for batch in batches:
             col = dict(zip(batch.schema.names, batch.columns))
             bases = ReadBases(col["seq"], col["qual"], col["strand"], col["mate"])
@@ -85,21 +89,23 @@ def error_counts(reads: DataFrame, genome: DataFrame, chunk: int = 4096) -> Data
             row, at, theirs = row[counted], at[counted], theirs[counted]
             wrong = bases.code[at] != theirs
             groups = pc.dictionary_encode(pc.binary_join_element_wise(col["sample"], col["rg_id"], "\t"))
-            group = groups.indices.to_numpy()[row]
-            rows = []
+            number = np.array([numbers.setdefault(g, len(numbers)) for g in groups.dictionary.to_pylist()], np.int64)
+            group = number[groups.indices.to_numpy()[row]]
             for name, values in (("cycle", bases.cycle[at]), ("context", bases.context[at])):
-                low = values.min(initial=0)
-                width = values.max(initial=0) - low + 1
-                keys, where = np.unique((group * 256 + bases.qual[at] + 33) * width + values - low, return_inverse=True)
-                n = np.bincount(where, minlength=len(keys))
-                errors = np.bincount(where, wrong, len(keys)).astype(np.int64)
-                for key, value, count, bad in zip(keys // width, keys % width + low, n.tolist(), errors.tolist()):
-                    if name == "cycle" or value >= 0:
-                        text = str(value) if name == "cycle" else BASES[value // 4] + BASES[value % 4]
-                        rows.append((*groups.dictionary[key // 256].as_py().split("\t"), int(key % 256) - 33, name, text, count, bad))
-            types = (pa.string(), pa.string(), pa.int32(), pa.string(), pa.string(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types)],
-                                             [*GROUP, "n", "errors"])
+                new, where = np.unique((group * 256 + bases.qual[at] + 33 << 32) + values + MIDDLE, return_inverse=True)
+                more = np.stack((new, np.bincount(where, minlength=len(new)), np.bincount(where, wrong, len(new)).astype(np.int64)))
+                both = np.concatenate((totals[name], more), axis=1)
+                keys, where = np.unique(both[0], return_inverse=True)
+                totals[name] = np.stack((keys, *(np.bincount(where, c, len(keys)).astype(np.int64) for c in both[1:])))
+        rows, names = [], [g.split("\t") for g in numbers]
+        for name, (keys, n, errors) in totals.items():
+            for key, value, count, bad in zip((keys >> 32).tolist(), ((keys & 2 * MIDDLE - 1) - MIDDLE).tolist(), n.tolist(), errors.tolist()):
+                if name == "cycle" or value >= 0:
+                    text = str(value) if name == "cycle" else BASES[value // 4] + BASES[value % 4]
+                    rows.append((*names[key // 256], key % 256 - 33, name, text, count, bad))
+        types = (pa.string(), pa.string(), pa.int32(), pa.string(), pa.string(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types)],
+                                         [*GROUP, "n", "errors"])
 
     blocks = aligned_blocks(reads.where("sample is not null"), "rg_id", "mate").withColumn("chunk", F.explode(F.sequence(
         F.expr(f"ref_start div {chunk}"), F.expr(f"(ref_start + len - 1) div {chunk}"))))
