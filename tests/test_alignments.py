@@ -106,6 +106,31 @@ def test_pairs_are_two_mates(spark):
     assert {(r.name, r.is_dup) for r in got} == {("pair", False), ("copy", True), ("lone", True), ("best", False), ("split", False)}
 
 
+def _moved(df, column, capsys):
+    """The exchanges of a plan that move `column`."""
+    capsys.readouterr()
+    df.explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    return [n for n in nodes if ") Exchange" in n and f"{column}#" in n.split("Arguments")[0]]
+
+
+def test_whole_records_move_once(spark, capsys):
+    rows = [("s", "l", n, flag, mate, "c", pos, pos + 4, "+", "4M", "ACGT", "IIII")
+            for n in ("a", "b") for flag, mate, pos in ((67, 1, 5), (131, 2, 50))]
+    df = spark.createDataFrame(rows, "sample string, library string, name string, flag int, mate int, contig string, pos long, "
+                                     "end long, strand string, cigar string, seq string, qual string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = al.mark_duplicates(df)
+        moves = _moved(marked, "seq", capsys)
+        assert len(moves) == 1 and "rangepartitioning(sample" in moves[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {(r.name, r.mate, r.is_dup) for r in marked.collect()} == {
+        ("a", 1, False), ("b", 1, True), ("a", 2, False), ("b", 2, True)}
+
+
 def test_finished_samples_are_left_alone(spark, tmp_path):
     sam_line = lambda sample, name, pos, mapq=60: (f"{sample}.sam", f"{name}\t0\tc\t{pos}\t{mapq}\t4M\t*\t0\t0\tACGT\tIIII\tRG:Z:g")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from varloom.functions import cigar as cg
 from varloom.functions import seq as sq
 from varloom.operators.ordered import nsjoin, ranked
+from varloom.session import stored
 
 
 def bit(flag: str | Column, mask: int) -> Column:
@@ -101,18 +102,6 @@ def coordinate_rank(aln: DataFrame, contigs: DataFrame, group_cols=("sample",))
     return ranked(keyed, ["_cidx", "_p", "name", "mate"], group_cols, "rank").drop("_cidx", "_p")
 
 
-def by_coordinate(aln: DataFrame) -> DataFrame:
-    """Range-partition records by (sample, contig, pos, name), the layout of a
-    coordinate-sorted alignment file.
-
-    Per-position work downstream (pileup, site evidence, depth events) then
-    finds nearly all reads of a site in one map task, so its partial
-    aggregation shrinks rows by the read depth before the shuffle. The name
-    in the key lets range bounds split a very deep position across tasks.
-    """
-    return aln.repartitionByRange("sample", "contig", "pos", "name")
-
-
 def five_prime(aln: DataFrame) -> Column:
     """Unclipped 5' end: pos minus leading soft clip on '+', end - 1 plus trailing soft clip on '-'."""
     return F.when(F.col("strand") == "-", F.col("end") - 1 + cg.trailing_soft_clip(F.col("cigar"))).otherwise(
@@ -134,6 +123,12 @@ def mark_duplicates(kept: DataFrame) -> DataFrame:
     Winners are found with partial aggregations (min of (-score, name)) and
     joined back, so a hot signature is pre-aggregated before the shuffle; the
     join back is split by adaptive skew handling.
+
+    `kept` is read twice, so it should be stored. Its whole records are shuffled
+    once, by range of (sample, contig, pos, name): this is the layout of a
+    coordinate-sorted file, in which later work on sites finds their reads together.
+    Duplicates are sent along to the places of their records and flag them there.
+    The name in the key lets range bounds split a very deep position across tasks.
     """
     rec = kept.withColumn("_end5", five_prime(kept)).withColumn("_score", sq.quality_sum(F.col("qual"), 15))
     other = F.col("flag").bitwiseAND(256 + 2048) != 0
@@ -142,18 +137,19 @@ def mark_duplicates(kept: DataFrame) -> DataFrame:
         F.min("library").alias("library"),
         *[F.min(F.when(~other & (F.col("mate") == m), record)).alias(f"_{m}") for m in (1, 2)],
         F.min(F.struct(other.alias("other"), record.alias("r")))["r"].alias("_0"),
+        F.collect_set(F.struct("contig", "pos")).alias("_places"),
     )
     both = F.col("_1").isNotNull() & F.col("_2").isNotNull()
-    frag = frag.select(
-        "sample", "name", "library", F.when(both, 2).otherwise(1).alias("_n"),
+    frag = stored(frag.select(
+        "sample", "name", "library", "_places", F.when(both, 2).otherwise(1).alias("_n"),
         F.when(both, F.col("_1.score") + F.col("_2.score")).otherwise(F.col("_0.score")).alias("_score"),
-        F.when(both, F.array_sort(F.array("_1.end", "_2.end"))).otherwise(F.array("_0.end")).alias("_ends"))
+        F.when(both, F.array_sort(F.array("_1.end", "_2.end"))).otherwise(F.array("_0.end")).alias("_ends")), "fragments")
     rank_key = F.struct((-F.col("_score")).alias("s"), F.col("name").alias("n"))
 
     pairs = frag.filter(F.col("_n") >= 2).withColumn("_sig", F.struct(F.get("_ends", 0), F.get("_ends", 1)))
     best_pair = pairs.groupBy("sample", "library", "_sig").agg(F.min(rank_key).alias("_best"))
     pairs = nsjoin(pairs, best_pair, ["sample", "library", "_sig"], "left").select(
-        "sample", "name", (F.col("name") != F.col("_best.n")).alias("is_dup")
+        "sample", "name", "_places", (F.col("name") != F.col("_best.n")).alias("is_dup")
     )
 
     pair_ends = (
@@ -163,15 +159,20 @@ def mark_duplicates(kept: DataFrame) -> DataFrame:
     )
     singles = frag.filter(F.col("_n") == 1).withColumn("_end", F.get("_ends", 0))
     shadowed = nsjoin(singles, pair_ends, ["sample", "library", "_end"], "left_semi").select(
-        "sample", "name", F.lit(True).alias("is_dup")
+        "sample", "name", "_places", F.lit(True).alias("is_dup")
     )
     free = nsjoin(singles, pair_ends, ["sample", "library", "_end"], "left_anti")
     best_single = free.groupBy("sample", "library", "_end").agg(F.min(rank_key).alias("_best"))
     free = nsjoin(free, best_single, ["sample", "library", "_end"], "left").select(
-        "sample", "name", (F.col("name") != F.col("_best.n")).alias("is_dup")
-    )
-    flags = pairs.unionByName(shadowed).unionByName(free)
-    return nsjoin(rec.drop("_end5", "_score"), flags, ["sample", "name"], "left")
+        "sample", "name", "_places", (F.col("name") != F.col("_best.n")).alias("is_dup")
+    )
+    flags = pairs.unionByName(shadowed).unionByName(free).where("is_dup is null or is_dup").select(
+        "sample", "name", F.explode("_places").alias("_place"), "is_dup", F.lit(True).alias("_flag"))
+    place = ["sample", "contig", "pos", "name"]
+    rows = kept.unionByName(flags.select("sample", "_place.*", "name", "is_dup", "_flag"), allowMissingColumns=True)
+    here = Window.partitionBy(*place)
+    flagged = F.when(F.max("_flag").over(here), F.max("is_dup").over(here)).otherwise(False)
+    return rows.repartitionByRange(*place).withColumn("is_dup", flagged).where("_flag is null").select(*kept.columns, "is_dup")
 
 
 def downsample_start(kept: DataFrame, max_reads: int = 50) -> DataFrame:
