@@ -125,10 +125,13 @@ def test_whole_records_move_once(spark, capsys):
         marked = al.mark_duplicates(df)
         moves = _moved(marked, "seq", capsys)
         assert len(moves) == 1 and "rangepartitioning(sample" in moves[0]
+        contigs = spark.createDataFrame([("c", 0, 100)], "contig string, contig_idx int, length long")
+        ranked = al.coordinate_rank(marked, contigs)
+        assert not _moved(ranked, "seq", capsys)  # they are stored in order and ranked where they are
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    assert {(r.name, r.mate, r.is_dup) for r in marked.collect()} == {
-        ("a", 1, False), ("b", 1, True), ("a", 2, False), ("b", 2, True)}
+    assert {(r.name, r.mate, r.is_dup, r["rank"]) for r in ranked.collect()} == {
+        ("a", 1, False, 0), ("b", 1, True, 1), ("a", 2, False, 2), ("b", 2, True, 3)}
 
 
 def test_finished_samples_are_left_alone(spark, tmp_path):

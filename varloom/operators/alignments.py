@@ -99,7 +99,7 @@ def coordinate_rank(aln: DataFrame, contigs: DataFrame, group_cols=("sample",))
     """
     keyed = with_contig_idx(aln, contigs).withColumn("_cidx", F.coalesce(F.col("contig_idx"), F.lit(1 << 30)))
     keyed = keyed.withColumn("_p", F.coalesce(F.col("pos"), F.lit(-1)))
-    return ranked(keyed, ["_cidx", "_p", "name", "mate"], group_cols, "rank").drop("_cidx", "_p")
+    return ranked(keyed, ["_cidx", "_p", "name", "mate"], group_cols, "rank", few_groups=True).drop("_cidx", "_p")
 
 
 def five_prime(aln: DataFrame) -> Column:
