@@ -184,3 +184,13 @@ def test_likelihoods_round_without_decimal_numbers(spark):
     got = sorted(map(tuple, calls.collect()))
     assert got == sorted(map(tuple, calling.genotype_likelihoods(cov.aligned_bases(reads), chunks).collect()))
     assert [(r[2], r[3], r[4], r[5]) for r in got] == [(0, "A", None, 2), (1, "R", "C", 2), (2, "G", None, 2)]
+
+
+def test_codes_of_texts():
+    import pyarrow as pa
+
+    for kind in (pa.string(), pa.large_string()):
+        texts = pa.array(["xx", "AC", "", "G\0", "é\ue000", "z"], kind)
+        assert cov.codes(texts.slice(1, 3)).tolist() == [65, 67, 71, 0]
+        assert cov.codes(texts.slice(3, 2)).tolist() == [71, 0, 233, 0xe000]
+        assert cov.codes(texts.slice(0, 0)).tolist() == cov.codes(pa.array([""], kind)).tolist() == []
