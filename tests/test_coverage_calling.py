@@ -160,6 +160,21 @@ def test_reads_are_shuffled_whole(spark, sf0001):
         assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate" not in plan
 
 
+def test_calls_of_chosen_windows_come_window_by_window(spark, sf0001):
+    from varloom.jobs import common
+    from varloom.jobs.coverage import counted_reads
+
+    reads, window = counted_reads(spark, sf0001), F.expr("pos div 2000 * 2000").alias("start")
+    key, cols = ["sample", "contig", "start"], ["sample", "contig", "pos", "ref", "alt", "dp", "ad", "gt"]
+    every = calling.genotype_likelihoods(reads, common.chunks(spark, sf0001)).select(*cols, window)
+    units = every.where("start > 0 or contig = 'chr1'").select(key).distinct()
+    calls = calling.genotype_likelihoods(reads, common.chunks(spark, sf0001, 100), chunk=100, units=units, unit_size=2000)
+    got, expected = calls.select(cols), every.join(units, key, "left_semi").select(cols)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    places = calls.select("sample", "contig", window, F.spark_partition_id()).distinct()
+    assert places.count() == units.count() > 20, "a window's calls are in one partition, so that it is written as one file"
+
+
 def test_records_have_a_value_per_allele_and_genotype(spark, sf0001):
     for records in (CALL.call_sample(spark, sf0001), CALL.ref_confidence(spark, sf0001, resolution="banded")):
         alleles = F.size("alt") + 1

@@ -51,13 +51,10 @@ def gvcf_bands(spark: SparkSession, root: str, window_kb: int = 100) -> DataFram
 
 
 def call_units(spark: SparkSession, root: str, units: DataFrame, window_kb: int) -> DataFrame:
-    """gVCF records of the given (sample, window) units alone. Reads that touch
-    none of them are left out before they are taken apart into bases."""
-    size = window_kb * 1000
-    wanted = units.select("sample", "contig", F.expr(f"start div {size}").alias("_window"))
-    per_contig = wanted.groupBy("sample", "contig").agg(F.collect_set("_window").alias("_wanted"))  # bounded by the contig's windows
-    reads = counted_reads(spark, root).where("end > pos").join(per_contig, ["sample", "contig"]).where(
-        f"exists(sequence(pos div {size}, (end - 1) div {size}), w -> array_contains(_wanted, w))")
-    calls = calling.genotype_likelihoods(reads.drop("_wanted"), _chunks(spark, root))
-    calls = calls.withColumn("_window", F.expr(f"pos div {size}")).join(wanted, wanted.columns, "left_semi").drop("_window")
+    """gVCF records of the given (sample, window) units alone, those of a unit in one partition.
+    Reads that touch none of them are left out before they are taken apart into bases."""
+    chunk = 1000 * max(n for n in (1, 2, 3, 4) if window_kb % n == 0)  # windows are whole chunks
+    calls = calling.genotype_likelihoods(
+        counted_reads(spark, root), common.chunks(spark, root, chunk), chunk=chunk,
+        units=units.select("sample", "contig", "start"), unit_size=window_kb * 1000)
     return calling.reference_confidence(calls, intervals.tile_windows(contigs(spark, root), window_kb), window_kb)

@@ -33,6 +33,8 @@ GQ_BANDS = (20, 60)  # hom-ref GQ band edges: [0,20), [20,60), [60, inf)
 BASES = "ACGT"
 #: Sums of a site's genome base and of its alternate base (see `site_evidence`).
 PAIR = ["c_ref", "g_ref", "e_ref", "c_alt", "g_alt", "e_alt"]
+#: So many neighbouring chunks of the genome are summed together, as each group has a cost of its own.
+TOGETHER = 16
 
 
 def site_evidence(obs: DataFrame, min_base_qual: int = 10) -> DataFrame:
@@ -61,16 +63,21 @@ def site_evidence(obs: DataFrame, min_base_qual: int = 10) -> DataFrame:
     return per_site.withColumn("dp", sum((F.col(f"c_{b}") for b in BASES), F.lit(0)))
 
 
-def read_evidence(reads: DataFrame, chunks: DataFrame, min_base_qual: int = 10, chunk: int = 4096) -> DataFrame:
+def read_evidence(reads: DataFrame, chunks: DataFrame, min_base_qual: int = 10, chunk: int = 4096,
+                  units: DataFrame | None = None, unit_size: int | None = None) -> DataFrame:
     """`ref_and_alt` of the aligned bases of `reads`, each site being reduced to its two
-    bases where it is summed. Sites that the genome lacks or has as N are left out."""
+    bases where it is summed. Sites that the genome lacks or has as N are left out.
+
+    With `units` (sample, contig, start), only sites in these windows of `unit_size` bases, a
+    multiple of `chunk`, are summed, and all sites of a window come in one partition."""
+    size = chunk * TOGETHER
     error = np.arange(256) - 33.0
     good = np.log10(1 - 10 ** (-np.maximum(error, 1e-9) / 10)) * (error > 0)
     code = np.full(256, -1)
     code[list(BASES.encode())] = range(4)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, genome = np.zeros((3, chunk * 4)), np.zeros(chunk, np.int64)
+        sums, genome = np.zeros((3, size * 4)), np.zeros(size, np.int64)
         for batch in batches:
             at, base, qual = places(batch), np.minimum(codes(batch["bases"]), 255), codes(batch["quals"])
             qual = np.where(qual == ord(UNKNOWN), 0, np.minimum(qual, 255))
@@ -78,10 +85,10 @@ def read_evidence(reads: DataFrame, chunks: DataFrame, min_base_qual: int = 10,
             used = (code[base] >= 0) & (qual - 33 >= min_base_qual)
             cell, qual = at[used] * 4 + code[base[used]], qual[used]
             for k, weight in enumerate((None, good[qual], error[qual])):
-                sums[k] += np.bincount(cell, weight, chunk * 4)
-        n, g, q = sums.reshape(3, chunk, 4)
+                sums[k] += np.bincount(cell, weight, size * 4)
+        n, g, q = sums.reshape(3, size, 4)
         found = np.flatnonzero((n.sum(axis=1) > 0) & (genome > 0) & (genome != ord("N")))
-        sample, contig, piece = key
+        sample, contig, _, piece = key
         n, g, e = n[found], g[found], q[found] / -10
         letters, which = np.unique(genome[found], return_inverse=True)
         ref, row = code[np.minimum(genome[found], 255)], np.arange(len(found))
@@ -90,17 +97,24 @@ def read_evidence(reads: DataFrame, chunks: DataFrame, min_base_qual: int = 10,
         of = lambda sums, base: pa.array(np.where(base < 0, 0, sums[row, base]))
         yield pa.RecordBatch.from_arrays(
             [pa.repeat(sample.cast(pa.string()), len(found)), pa.repeat(contig.cast(pa.string()), len(found)),
-             pa.array(piece.as_py() * chunk + found), pa.array([chr(c) for c in letters], pa.string()).take(pa.array(which)),
+             pa.array(piece.as_py() * size + found), pa.array([chr(c) for c in letters], pa.string()).take(pa.array(which)),
              pa.array(list(BASES)).take(pa.array(alt, mask=alt < 0)), pa.array(n.sum(axis=1).astype(np.int64)),
              *(of(sums, base) for base in (ref, alt) for sums in (n.astype(np.int64), g, e))],
             ["sample", "contig", "pos", "ref", "alt", "dp", *PAIR])
 
     genome = chunks.select("contig", F.col("chunk").cast("bigint").alias("bin"), F.upper("seq").alias("_genome"))
     n = F.length("bases")
-    blocks = binned_blocks(reads, chunk).join(genome, ["contig", "bin"]).select(
-        "sample", "contig", "bin", "at", "bases", "quals", F.rpad(F.substring("_genome", F.col("at") + 1, n), n, F.lit("\0")).alias("genome"))
+    start = F.expr(f"bin * {chunk} div {unit_size or size} * {unit_size or size}")
+    blocks = binned_blocks(reads, chunk).withColumn("start", start)
+    if units is not None:
+        blocks = blocks.join(units, ["sample", "contig", "start"], "left_semi")
+    blocks = blocks.join(genome, ["contig", "bin"]).select(
+        "sample", "contig", "start", F.expr(f"bin div {TOGETHER}").alias("piece"), (F.col("bin") % TOGETHER * chunk + F.col("at")).cast("int").alias("at"),
+        "bases", "quals", F.rpad(F.substring("_genome", F.col("at") + 1, n), n, F.lit("\0")).alias("genome"))
+    # Few bytes of reads become many sites, so partitions are not to be merged by their size
+    tasks = int(reads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     types = ", ".join(f"{name} {'long' if name[0] == 'c' else 'double'}" for name in PAIR)
-    return blocks.groupBy("sample", "contig", "bin").applyInArrow(
+    return blocks.repartition(tasks, "sample", "contig", "start").groupBy("sample", "contig", "start", "piece").applyInArrow(
         add_up, f"sample string, contig string, pos long, ref string, alt string, dp long, {types}")
 
 
@@ -129,8 +143,8 @@ def ref_and_alt(evidence: DataFrame) -> DataFrame:
     return out.select("sample", "contig", "pos", "ref", "alt", "dp", *sums)
 
 
-def genotype_likelihoods(obs: DataFrame, chunks: DataFrame, heterozygosity: float = 0.01,
-                         min_base_qual: int = 10, chunk: int = 4096) -> DataFrame:
+def genotype_likelihoods(obs: DataFrame, chunks: DataFrame, heterozygosity: float = 0.01, min_base_qual: int = 10,
+                         chunk: int = 4096, units: DataFrame | None = None, unit_size: int | None = None) -> DataFrame:
     """sample, contig, pos, ref, alt, dp, pl, nonref_pl, ad, gq, gt for every
     covered position whose genome base is not N.
 
@@ -140,10 +154,10 @@ def genotype_likelihoods(obs: DataFrame, chunks: DataFrame, heterozygosity: floa
     `obs` holds reads (alignment records), or else aligned bases
     (`coverage.aligned_bases`) or their pileup counts (`coverage.pileup`). alt is
     the most frequent non-reference base, ties to the alphabetically first; null
-    when none was seen.
+    when none was seen. Reads can be called in some windows only (see `read_evidence`).
     """
     if "cigar" in obs.columns:
-        sites = read_evidence(obs, chunks, min_base_qual, chunk)
+        sites = read_evidence(obs, chunks, min_base_qual, chunk, units, unit_size)
     else:
         sites = ref_and_alt(base_at(site_evidence(obs, min_base_qual), chunks, chunk).withColumn("ref", F.upper("ref_base")).filter(
             F.col("ref").isNotNull() & (F.col("ref") != "N")

@@ -15,6 +15,7 @@ from varloom.operators import alignments as al
 from varloom.operators import calling, intervals, joint, kmers
 from varloom.operators import reads as rd
 from varloom.operators.gvcf import on_genome
+from varloom.session import stored
 
 LANE = ["sample", "library", "lane"]
 
@@ -87,7 +88,9 @@ def genotype(records: DataFrame, contigs: DataFrame, heterozygosity: float = 0.0
     QUAL and every sample's genotype."""
     recs = on_genome(records.drop("contig_idx"), contigs)
     samples = records.select("sample").distinct()
-    rows = joint.joint_calls(joint.site_join(recs, samples), heterozygosity)
+    # Most records are one base long, so they are found by their very position
+    sites = stored(joint.site_join(recs, samples, bin_size=1), "cohort-sites")
+    rows = joint.joint_calls(sites, heterozygosity)
     return rows.filter(F.exists("ac", lambda x: x > 0))
 
 

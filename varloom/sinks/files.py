@@ -84,9 +84,12 @@ def write_alignments(aln: DataFrame, contigs: DataFrame, path: str) -> None:
 
 def write_units(records: DataFrame, path: str) -> None:
     """gVCF records as Parquet, one folder per sample and window (tile_id), in
-    position order. Only the folders of windows among `records` are replaced."""
+    position order. Only the folders of windows among `records` are replaced.
+
+    Records are written by the tasks that make them: a window has one file if all
+    of its records are in one partition, as those of `calling.call_units` are."""
     unit = ["sample", "tile_id"]
-    (records.repartition(*unit).sortWithinPartitions(*unit, "pos").write.mode("overwrite")
+    (records.sortWithinPartitions(*unit, "pos").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*unit).parquet(path))
 
 
