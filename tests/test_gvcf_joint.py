@@ -206,3 +206,15 @@ def test_all_sites_hold_every_covered_position(spark, sf0001):
     got = G.genotype_cohort_all_sites(spark, sf0001).select("contig", "pos").collect()
     covered = {(r.contig, p) for r in G.genome_records(spark, sf0001).collect() for p in range(r.pos, r.end)}
     assert len(got) == len(set(got)) and set(map(tuple, got)) == covered
+
+
+def test_records_away_from_sites_can_be_left_out_before_the_join(spark):
+    schema = "sample string, contig string, contig_idx int, pos long, end long, gt string, gq int, dp int, ref string, alt array<string>, ad array<int>, pl array<int>"
+    rec = lambda sample, pos, end, gt: (sample, "c", 0, pos, end, gt, 50, 9, "A", ["C", "<NON_REF>"], [4, 5, 0], [50, 0, 50])
+    recs = spark.createDataFrame([rec("a", 7, 8, "0/1"), rec("a", 30, 31, "0/0"), rec("b", 2, 12, "0/0"), rec("b", 12, 13, "1/1"),
+                                  rec("b", 40, 90, "0/0")], schema)
+    samples = recs.select("sample").distinct()
+    rows = lambda joined: sorted(map(repr, joined.collect()))
+    near = joint.site_join(recs, samples, bin_size=1, sites=joint.variant_sites(recs))
+    assert rows(near) == rows(joint.site_join(recs, samples)) and near.count() == 4
+    assert {r.source for r in near.where("pos = 7").collect()} == {"variant", "block"}

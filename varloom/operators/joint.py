@@ -29,13 +29,17 @@ def variant_sites(recs: DataFrame) -> DataFrame:
     return recs.filter(is_variant(F.col("gt"))).select("contig", "contig_idx", "pos").distinct()
 
 
-def site_join(recs: DataFrame, samples: DataFrame, bin_size: int = SITE_BIN) -> DataFrame:
+def site_join(recs: DataFrame, samples: DataFrame, bin_size: int = SITE_BIN, sites: DataFrame | None = None) -> DataFrame:
     """One row per (variant site, sample) with the sample's covering record
     (record pos <= site pos < record end): contig, contig_idx, pos, sample,
     source ('variant', 'nocall', 'block' or 'none'), gt, gq, dp and the
     record's ref, alt, ad, pl. Where records overlap, a variant record wins,
-    then the one starting last."""
-    sites = variant_sites(recs)
+    then the one starting last.
+
+    `sites`, the stored `variant_sites` of `recs`, lets records far from any site
+    be left out before they are shuffled; this pays off if bins are small."""
+    near = sites
+    sites = variant_sites(recs) if sites is None else sites
     grid = sites.crossJoin(F.broadcast(samples.select("sample")))
     grid = grid.withColumn("_bin", F.expr(f"pos div {bin_size}"))
     r = recs.filter(F.col("end") > F.col("pos")).select(
@@ -43,6 +47,8 @@ def site_join(recs: DataFrame, samples: DataFrame, bin_size: int = SITE_BIN) ->
         F.struct("gt", "gq", "dp", "ref", "alt", "ad", "pl").alias("_rec"),
         F.explode(F.sequence(F.expr(f"pos div {bin_size}"), F.expr(f"(end - 1) div {bin_size}"))).alias("_rbin"),
     )
+    if near is not None:
+        r = r.join(near.select(F.col("contig").alias("_c"), F.expr(f"pos div {bin_size}").alias("_rbin")), ["_c", "_rbin"], "left_semi")
     cond = ((grid["sample"] == r["_s"]) & (grid["contig"] == r["_c"]) & (grid["_bin"] == r["_rbin"])
             & (r["_p"] <= grid["pos"]) & (grid["pos"] < r["_e"]))
     joined = grid.join(r, cond, "left")

@@ -89,8 +89,11 @@ def genotype(records: DataFrame, contigs: DataFrame, heterozygosity: float = 0.0
     recs = on_genome(records.drop("contig_idx"), contigs)
     samples = records.select("sample").distinct()
     # Most records are one base long, so they are found by their very position
-    sites = stored(joint.site_join(recs, samples, bin_size=1), "cohort-sites")
-    rows = joint.joint_calls(sites, heterozygosity)
+    variants = stored(joint.variant_sites(recs), "variant-sites")
+    sites = stored(joint.site_join(recs, samples, bin_size=1, sites=variants), "cohort-sites")
+    # A site of few bytes takes long to call, so partitions are not to be merged by their size
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = joint.joint_calls(sites.repartition(tasks, "contig", "pos"), heterozygosity)
     return rows.filter(F.exists("ac", lambda x: x > 0))
 
 
